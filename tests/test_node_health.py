@@ -1,0 +1,9 @@
+from nodepulse import jobs
+from nodepulse.plans import reference_sql
+from tests.conftest import assert_same_rows, duck
+
+
+def test_node_health_matches_reference_sql(spark, sf001):
+    got = jobs.node_health_snapshot(spark, sf001)
+    want = duck(sf001).execute(reference_sql.load("node_health_snapshot")).df()
+    assert_same_rows(got, want)
