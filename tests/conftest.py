@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import math
 import os
 import tempfile
 
 import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
@@ -69,27 +70,32 @@ def _norm(v):
         if math.isnan(v):
             return "NaN"
         return round(v, 6)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None).to_pydatetime() if v.tzinfo else v.to_pydatetime()
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
     return v
 
 
-def rows_of(pdf: pd.DataFrame, columns) -> list[tuple]:
-    out = []
-    for rec in pdf[list(columns)].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+def _sort_key(row):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
-def assert_same_rows(spark_df, duck_pdf: pd.DataFrame) -> None:
+def normalized(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
+
+
+def duck_rows(con, sql: str, columns) -> list[tuple]:
+    rel = con.execute(sql)
+    names = [d[0] for d in rel.description]
+    idx = [names.index(c) for c in columns]
+    return [tuple(r[i] for i in idx) for r in rel.fetchall()]
+
+
+def assert_same_rows(spark_df, con, sql: str) -> None:
     cols = spark_df.columns
-    got = rows_of(spark_df.toPandas(), cols)
-    want = rows_of(duck_pdf, cols)
+    got = normalized(tuple(r) for r in spark_df.collect())
+    want = normalized(duck_rows(con, sql, cols))
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"{g} != {w}"
