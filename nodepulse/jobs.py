@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nodepulse.config import RunConfig
-from nodepulse.plans import snapshots
+from nodepulse.plans import lookups, snapshots, status
 from nodepulse.sources.tables import Tables
 
 
@@ -36,3 +36,47 @@ def interface_error_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 def feed_counts(spark: SparkSession, base: str) -> DataFrame:
     return snapshots.feed_counts(Tables(spark, base), RunConfig())
+
+
+def latest_response_per_node(spark: SparkSession, base: str) -> DataFrame:
+    return lookups.latest_response_per_node(Tables(spark, base), RunConfig())
+
+
+def node_last_seen(spark: SparkSession, base: str) -> DataFrame:
+    return lookups.node_last_seen(Tables(spark, base), RunConfig())
+
+
+def response_cpu_band_join(spark: SparkSession, base: str) -> DataFrame:
+    return lookups.response_cpu_band_join(Tables(spark, base), RunConfig())
+
+
+def silent_nodes(spark: SparkSession, base: str) -> DataFrame:
+    return lookups.silent_nodes(Tables(spark, base), RunConfig())
+
+
+def silent_interfaces(spark: SparkSession, base: str) -> DataFrame:
+    return lookups.silent_interfaces(Tables(spark, base), RunConfig())
+
+
+def current_node_status(spark: SparkSession, base: str) -> DataFrame:
+    return status.current_node_status(Tables(spark, base).status_log)
+
+
+def node_status_changes(spark: SparkSession, base: str) -> DataFrame:
+    return status.node_status_changes(Tables(spark, base), RunConfig())
+
+
+def node_health_batch_counts(spark: SparkSession, base: str) -> DataFrame:
+    return status.node_health_batch_counts(Tables(spark, base), RunConfig())
+
+
+def purge_status_log(spark: SparkSession, base: str) -> DataFrame:
+    return status.purge_status_log(Tables(spark, base), RunConfig())
+
+
+def delete_foreign_node_status(spark: SparkSession, base: str) -> DataFrame:
+    return status.delete_foreign_node_status(Tables(spark, base), RunConfig())
+
+
+def merge_node_status_state(spark: SparkSession, base: str) -> DataFrame:
+    return status.merge_node_status_state(Tables(spark, base), RunConfig())

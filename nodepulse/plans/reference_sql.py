@@ -36,7 +36,23 @@ def parameters(cfg: RunConfig | None = None) -> dict[str, object]:
     }
 
 
+# Placeholders that stand for the whole statement of another file.
+INCLUDES = {
+    "node_health": "node_health_snapshot",
+    "status_changes": "node_status_changes",
+    "current_status": "current_node_status",
+}
+
+
 def load(name: str, cfg: RunConfig | None = None, **extra: object) -> str:
-    """The reference SQL of ``name`` with parameters substituted."""
+    """The reference SQL of ``name`` with parameters and included statements substituted."""
     text = (_HERE / f"{name}.sql").read_text()
-    return Template(text).substitute({**parameters(cfg), **extra})
+    values = {**parameters(cfg), **extra}
+    for placeholder, other in INCLUDES.items():
+        if f"${placeholder}" in text and placeholder not in values:
+            values[placeholder] = _strip_comments(load(other, cfg, **extra))
+    return Template(text).substitute(values)
+
+
+def _strip_comments(sql: str) -> str:
+    return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
