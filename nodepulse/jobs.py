@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nodepulse.config import RunConfig
-from nodepulse.plans import lookups, snapshots, status
+from nodepulse.plans import lookups, people, snapshots, status, tickets
 from nodepulse.sources.tables import Tables
 
 
@@ -80,3 +80,44 @@ def delete_foreign_node_status(spark: SparkSession, base: str) -> DataFrame:
 
 def merge_node_status_state(spark: SparkSession, base: str) -> DataFrame:
     return status.merge_node_status_state(Tables(spark, base), RunConfig())
+
+
+def ticket_facts(spark: SparkSession, base: str) -> DataFrame:
+    return tickets.ticket_facts(Tables(spark, base), RunConfig())
+
+
+def site_ids_from_descriptions(spark: SparkSession, base: str) -> DataFrame:
+    return tickets.site_ids_from_descriptions(Tables(spark, base), RunConfig())
+
+
+def tickets_without_site(spark: SparkSession, base: str) -> DataFrame:
+    return tickets.tickets_without_site(Tables(spark, base), RunConfig())
+
+
+def fault_category_counts(spark: SparkSession, base: str) -> DataFrame:
+    return tickets.fault_category_counts(Tables(spark, base), RunConfig())
+
+
+def newest_tenant_tickets(spark: SparkSession, base: str) -> DataFrame:
+    return tickets.newest_tenant_tickets(Tables(spark, base), RunConfig())
+
+
+def ticket_duration_by_fault_type(spark: SparkSession, base: str) -> DataFrame:
+    return tickets.ticket_duration_by_fault_type(Tables(spark, base), RunConfig())
+
+
+def ticket_outage_by_site(spark: SparkSession, base: str) -> DataFrame:
+    return tickets.ticket_outage_by_site(Tables(spark, base), RunConfig())
+
+
+def ticket_volume_hourly(spark: SparkSession, base: str) -> DataFrame:
+    return tickets.ticket_volume_hourly(Tables(spark, base), RunConfig())
+
+
+def clean_leads(spark: SparkSession, base: str) -> DataFrame:
+    return people.clean_leads(Tables(spark, base).leads)
+
+
+def reconcile_bp(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return people.reconcile(t.bp_records, t.bp_master)

@@ -12,6 +12,7 @@ from pathlib import Path
 from string import Template
 
 from nodepulse.config import SPAN_END, SPAN_START, RunConfig
+from nodepulse.functions.time import epoch_of_local
 
 _HERE = Path(__file__).parent
 
@@ -24,6 +25,7 @@ def parameters(cfg: RunConfig | None = None) -> dict[str, object]:
     cfg = cfg or RunConfig()
     return {
         "as_of": cfg.as_of,
+        "as_of_epoch": epoch_of_local(cfg.as_of, cfg.local_offset),
         "tenant": cfg.tenant,
         "lookback": cfg.lookback_seconds,
         "before": cfg.band_before_seconds,
