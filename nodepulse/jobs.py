@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nodepulse.config import RunConfig
-from nodepulse.plans import lookups, people, snapshots, status, tickets
+from nodepulse.plans import lookups, people, reports, sketches, snapshots, status, tickets
 from nodepulse.sources.tables import Tables
 
 
@@ -121,3 +121,67 @@ def clean_leads(spark: SparkSession, base: str) -> DataFrame:
 def reconcile_bp(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return people.reconcile(t.bp_records, t.bp_master)
+
+
+def interface_traffic_hourly(spark: SparkSession, base: str) -> DataFrame:
+    return reports.interface_traffic_hourly(Tables(spark, base), RunConfig())
+
+
+def top_talker_interfaces(spark: SparkSession, base: str) -> DataFrame:
+    return reports.top_talker_interfaces(Tables(spark, base), RunConfig())
+
+
+def interface_errors_hourly(spark: SparkSession, base: str) -> DataFrame:
+    return reports.interface_errors_hourly(Tables(spark, base), RunConfig())
+
+
+def interface_utilization_peaks(spark: SparkSession, base: str) -> DataFrame:
+    return reports.interface_utilization_peaks(Tables(spark, base), RunConfig())
+
+
+def tenant_health_hourly(spark: SparkSession, base: str) -> DataFrame:
+    return reports.tenant_health_hourly(Tables(spark, base), RunConfig())
+
+
+def node_availability_daily(spark: SparkSession, base: str) -> DataFrame:
+    return reports.node_availability_daily(Tables(spark, base), RunConfig())
+
+
+def node_outage_intervals(spark: SparkSession, base: str) -> DataFrame:
+    return reports.node_outage_intervals(Tables(spark, base), RunConfig())
+
+
+def node_reporting_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return reports.node_reporting_gaps(Tables(spark, base), RunConfig())
+
+
+def memory_pressure_nodes(spark: SparkSession, base: str) -> DataFrame:
+    return reports.memory_pressure_nodes(Tables(spark, base), RunConfig())
+
+
+def response_time_outliers(spark: SparkSession, base: str) -> DataFrame:
+    return reports.response_time_outliers(Tables(spark, base), RunConfig())
+
+
+def sample_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    return reports.sample_quality_report(Tables(spark, base), RunConfig())
+
+
+def approx_reporting_nodes_hourly(spark: SparkSession, base: str) -> DataFrame:
+    return sketches.approx_reporting_nodes_hourly(Tables(spark, base), RunConfig())
+
+
+def approx_interfaces_per_node(spark: SparkSession, base: str) -> DataFrame:
+    return sketches.approx_interfaces_per_node(Tables(spark, base), RunConfig())
+
+
+def approx_response_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return sketches.approx_response_time_quantiles(Tables(spark, base), RunConfig())
+
+
+def interface_p95_bps_daily(spark: SparkSession, base: str) -> DataFrame:
+    return sketches.interface_p95_bps_daily(Tables(spark, base), RunConfig())
+
+
+def approx_heavy_interfaces(spark: SparkSession, base: str) -> DataFrame:
+    return sketches.approx_heavy_interfaces(Tables(spark, base), RunConfig())

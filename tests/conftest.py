@@ -78,16 +78,29 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return v
     if isinstance(v, datetime.datetime) and v.tzinfo is not None:
         return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     return v
 
 
 def _sort_key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    def part(x):
+        if isinstance(x, float):
+            return (False, "num", round(x, 4))
+        if isinstance(x, int) and not isinstance(x, bool):
+            return (False, "num", float(x))
+        return (x is None, str(type(x)), x if x is not None else 0)
+
+    return tuple(part(x) for x in row)
+
+
+def same_value(a, b) -> bool:
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def normalized(rows) -> list[tuple]:
@@ -107,4 +120,4 @@ def assert_same_rows(spark_df, con, sql: str) -> None:
     want = normalized(duck_rows(con, sql, cols))
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert len(g) == len(w) and all(same_value(a, b) for a, b in zip(g, w)), f"{g} != {w}"
