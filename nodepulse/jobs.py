@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nodepulse.config import RunConfig
-from nodepulse.plans import lookups, people, reports, sketches, snapshots, status, tickets
+from nodepulse.plans import history, lookups, people, reports, sketches, snapshots, status, tickets
 from nodepulse.sources.tables import Tables
 
 
@@ -185,3 +185,23 @@ def interface_p95_bps_daily(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_heavy_interfaces(spark: SparkSession, base: str) -> DataFrame:
     return sketches.approx_heavy_interfaces(Tables(spark, base), RunConfig())
+
+
+def backfill_node_health(spark: SparkSession, base: str) -> DataFrame:
+    return history.backfill_node_health(Tables(spark, base), RunConfig())
+
+
+def backfill_interface_traffic(spark: SparkSession, base: str) -> DataFrame:
+    return history.backfill_interface_traffic(Tables(spark, base), RunConfig())
+
+
+def history_retention_sweep(spark: SparkSession, base: str) -> DataFrame:
+    return history.history_retention_sweep(Tables(spark, base), RunConfig(as_of=history.NODE_HEALTH_SCHEDULE.last_tick))
+
+
+def replay_status_changes(spark: SparkSession, base: str) -> DataFrame:
+    return history.replay_status_changes(Tables(spark, base), RunConfig())
+
+
+def flapping_nodes(spark: SparkSession, base: str) -> DataFrame:
+    return history.flapping_nodes(Tables(spark, base), RunConfig())

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pathlib import Path
 from string import Template
 
-from nodepulse.config import SPAN_END, SPAN_START, RunConfig
+from nodepulse.config import INTERFACE_TICKS, NODE_HEALTH_TICKS, SPAN_END, SPAN_START, RunConfig
 from nodepulse.functions.time import epoch_of_local
 
 _HERE = Path(__file__).parent
@@ -33,6 +33,13 @@ def parameters(cfg: RunConfig | None = None) -> dict[str, object]:
         "ttl": cfg.ttl_seconds,
         "ticket_lookback": cfg.ticket_lookback_seconds,
         "orgs": ", ".join("'" + o.replace("'", "''") + "'" for o in cfg.organizations),
+        "nh_first": NODE_HEALTH_TICKS[0],
+        "nh_last": NODE_HEALTH_TICKS[1],
+        "nh_step": NODE_HEALTH_TICKS[2],
+        "if_first": INTERFACE_TICKS[0],
+        "if_last": INTERFACE_TICKS[1],
+        "if_step": INTERFACE_TICKS[2],
+        "sweep_first": _sweep_first(),
         "span_start": SPAN_START,
         "span_end": SPAN_END,
     }
@@ -46,6 +53,12 @@ INCLUDES = {
 }
 
 
+def _sweep_first() -> str:
+    from nodepulse.plans.history import NODE_HEALTH_SCHEDULE, retained_ticks
+
+    return retained_ticks(NODE_HEALTH_SCHEDULE, NODE_HEALTH_SCHEDULE.last_tick, RunConfig().ttl_seconds).first
+
+
 def load(name: str, cfg: RunConfig | None = None, **extra: object) -> str:
     """The reference SQL of ``name`` with parameters and included statements substituted."""
     text = (_HERE / f"{name}.sql").read_text()

@@ -1,0 +1,169 @@
+"""Run-partitioned tables with atomic, append-only commits.
+
+Plain Parquet folders cannot replace a run's rows, expire old rows or swap
+a whole result atomically without deleting files in place.  A
+:class:`RunTable` never deletes or rewrites a file: every write goes to a
+fresh folder, and a commit writes a new *listing* version naming the live
+folders.  Readers use the newest complete listing, so they see either the
+previous state or the new one in full.
+
+- a rerun of a run writes a new folder and re-points the run to it;
+- expiry drops runs whose rows are all older than the cut-off from the
+  listing and rewrites (to a new folder) only runs that straddle it;
+- a failed write never reaches a commit, so the previous state stays.
+
+Unlisted folders are garbage for the storage's own lifecycle rules.  On a
+cluster with a transactional table format (Delta Lake, Apache Iceberg) the
+same operations map to ``MERGE``/``DELETE``/``INSERT OVERWRITE``.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+import uuid
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+_LISTING_SCHEMA = "version long, run string, path string, rows long, min_ts timestamp_ntz, max_ts timestamp_ntz, null_ts long"
+
+
+@dataclass(frozen=True)
+class RunEntry:
+    run: str
+    path: str
+    rows: int
+    min_ts: _dt.datetime | None
+    max_ts: _dt.datetime | None
+    null_ts: int
+
+
+def run_id(ts: str) -> str:
+    """Sortable run id of a wall-clock time string (``yyyyMMddTHHmmss``)."""
+    return ts.replace("-", "").replace(":", "").replace(" ", "T")
+
+
+class RunTable:
+    """A table of runs under ``root``; see the module docstring."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, ts_column: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.ts_column = ts_column
+
+    # ------------------------------------------------------------------ listing
+
+    def _listing(self) -> tuple[int, dict[str, RunEntry]]:
+        try:
+            log = self.spark.read.schema(_LISTING_SCHEMA).json(f"{self.root}/_listing/*")
+        except AnalysisException:
+            return 0, {}
+        newest = log.agg(F.max("version")).first()[0]
+        if newest is None:
+            return 0, {}
+        rows = log.where(F.col("version") == newest).collect()
+        entries = {r.run: RunEntry(r.run, r.path, r.rows, r.min_ts, r.max_ts, r.null_ts) for r in rows if r.run}
+        return int(newest), entries
+
+    def _commit(self, base_version: int, entries: dict[str, RunEntry]) -> None:
+        version = base_version + 1
+        rows = [(version, e.run, e.path, e.rows, e.min_ts, e.max_ts, e.null_ts) for e in entries.values()]
+        if not rows:
+            rows = [(version, None, None, None, None, None, None)]
+        listing = self.spark.createDataFrame(rows, _LISTING_SCHEMA).coalesce(1)
+        # errorifexists: a concurrent commit of the same version fails instead of overwriting.
+        listing.write.mode("errorifexists").json(f"{self.root}/_listing/{version:012d}")
+
+    def runs(self) -> dict[str, RunEntry]:
+        return self._listing()[1]
+
+    # ------------------------------------------------------------------ reads
+
+    def read(self) -> DataFrame:
+        entries = self.runs()
+        if not entries:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[e.path for e in entries.values()])
+
+    # ------------------------------------------------------------------ writes
+
+    def _stage(self, df: DataFrame, run: str) -> RunEntry:
+        path = f"{self.root}/runs/run={run}/{uuid.uuid4().hex}"
+        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
+        staged = self.spark.read.schema(self.schema).parquet(path)
+        if self.ts_column:
+            ts = F.col(self.ts_column)
+            stats = staged.agg(F.count(F.lit(1)), F.min(ts), F.max(ts), F.count_if(ts.isNull())).first()
+            return RunEntry(run, path, stats[0], stats[1], stats[2], stats[3])
+        return RunEntry(run, path, staged.count(), None, None, 0)
+
+    def write_run(self, df: DataFrame, run: str) -> RunEntry:
+        """Write (or replace) the rows of one run."""
+        entry = self._stage(df, run)
+        version, entries = self._listing()
+        entries[run] = entry
+        self._commit(version, entries)
+        return entry
+
+    def write_runs(self, df: DataFrame, run_column: str) -> dict[str, RunEntry]:
+        """Write many runs in one job (one partition folder per run) and commit them together.
+
+        Each run present in ``df`` replaces that run only; other runs stay.
+        """
+        folder = f"{self.root}/runs/batch-{uuid.uuid4().hex}"
+        rid = F.date_format(F.col(run_column), "yyyyMMdd'T'HHmmss")
+        df.select(*self.schema.fieldNames()).withColumn("_run", rid).write.mode("errorifexists").partitionBy("_run").parquet(folder)
+        staged = self.spark.read.parquet(folder)
+        ts = F.col(self.ts_column) if self.ts_column else F.lit(None).cast("timestamp_ntz")
+        stats = staged.groupBy("_run").agg(
+            F.count(F.lit(1)).alias("n"), F.min(ts).alias("lo"), F.max(ts).alias("hi"), F.count_if(ts.isNull()).alias("nulls")
+        ).collect()
+        new = {
+            str(r["_run"]): RunEntry(str(r["_run"]), f"{folder}/_run={r['_run']}", r["n"], r["lo"], r["hi"], r["nulls"])
+            for r in stats
+        }
+        version, entries = self._listing()
+        entries.update(new)
+        self._commit(version, entries)
+        return new
+
+    def replace_all(self, df: DataFrame, run: str = "all") -> RunEntry:
+        """Swap in ``df`` as the whole table; readers never see a mix."""
+        entry = self._stage(df, run)
+        version, _ = self._listing()
+        self._commit(version, {run: entry})
+        return entry
+
+    def expire_before(self, cutoff: _dt.datetime) -> dict[str, RunEntry]:
+        """Drop rows with ``ts < cutoff`` (NULL times stay).
+
+        Runs entirely older than the cut-off leave the listing, so emptied
+        partitions disappear; only runs straddling it are rewritten.
+        """
+        if not self.ts_column:
+            raise ValueError("expiry needs a time column")
+        version, entries = self._listing()
+        kept: dict[str, RunEntry] = {}
+        for run, e in entries.items():
+            if e.rows == 0:
+                continue
+            if e.min_ts is not None and e.min_ts >= cutoff:
+                kept[run] = e
+            elif e.max_ts is not None and e.max_ts < cutoff and e.null_ts == 0:
+                continue
+            elif e.min_ts is None:
+                kept[run] = e
+            else:
+                ts = F.col(self.ts_column)
+                part = self.spark.read.schema(self.schema).parquet(e.path)
+                rest = part.where(ts.isNull() | (ts >= F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")))
+                staged = self._stage(rest, run)
+                if staged.rows:
+                    kept[run] = staged
+        if kept.keys() != entries.keys() or any(kept[r] is not entries[r] for r in kept):
+            self._commit(version, kept)
+        return kept
