@@ -8,9 +8,12 @@ the default :class:`~nodepulse.config.RunConfig`; call the functions in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from nodepulse import schemas
 from nodepulse.config import RunConfig
-from nodepulse.plans import history, lookups, people, reports, sketches, snapshots, status, tickets
+from nodepulse.plans import history, lookups, people, pipelines, reports, sketches, snapshots, status, tickets
+from nodepulse.session import scratch_path
 from nodepulse.sources.tables import Tables
 
 
@@ -205,3 +208,31 @@ def replay_status_changes(spark: SparkSession, base: str) -> DataFrame:
 
 def flapping_nodes(spark: SparkSession, base: str) -> DataFrame:
     return history.flapping_nodes(Tables(spark, base), RunConfig())
+
+
+def refresh_node_health_view(spark: SparkSession, base: str) -> DataFrame:
+    """Refresh the stored node health result in a fresh warehouse and read it back."""
+    t, cfg = Tables(spark, base), RunConfig()
+    wh = pipelines.Warehouse(spark, scratch_path(spark, "refresh-node-health"))
+    view = wh.table("view", "node_health", schemas.NODE_HEALTH_COLUMNS, "ingested_at")
+    return pipelines.refresh_view(view, lambda: snapshots.node_health_snapshot(t, cfg))
+
+
+def batch_audit_copy(spark: SparkSession, base: str) -> DataFrame:
+    """Run the four snapshot jobs into a fresh warehouse and count each audit copy."""
+    t, cfg = Tables(spark, base), RunConfig()
+    wh = pipelines.Warehouse(spark, scratch_path(spark, "batch-audit"))
+    counts = None
+    for name in pipelines.SNAPSHOTS:
+        pipelines.run_snapshot_job(t, cfg, wh, name)
+        c = wh.audit(name).read().agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("target"), "rows")
+        counts = c if counts is None else counts.unionByName(c)
+    return counts
+
+
+def ingest_response_samples(spark: SparkSession, base: str) -> DataFrame:
+    """Load the response feed into a typed table in a fresh folder and read it back."""
+    out = scratch_path(spark, "ingest-response")
+    pipelines.ingest_response_samples(spark, base, out)
+    typed = pipelines.ingest_response_samples(spark, base).schema
+    return spark.read.parquet(out).select(*typed.fieldNames())

@@ -50,6 +50,9 @@ INCLUDES = {
     "node_health": "node_health_snapshot",
     "status_changes": "node_status_changes",
     "current_status": "current_node_status",
+    "cpu_snapshot": "cpu_snapshot",
+    "traffic_snapshot": "interface_traffic_snapshot",
+    "error_snapshot": "interface_error_snapshot",
 }
 
 
