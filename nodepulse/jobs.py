@@ -14,6 +14,7 @@ from nodepulse import schemas
 from nodepulse.config import RunConfig
 from nodepulse.plans import history, lookups, people, pipelines, reports, sketches, snapshots, status, tickets
 from nodepulse.session import scratch_path
+from nodepulse.streaming import continuous, ticked
 from nodepulse.sources.tables import Tables
 
 
@@ -236,3 +237,50 @@ def ingest_response_samples(spark: SparkSession, base: str) -> DataFrame:
     pipelines.ingest_response_samples(spark, base, out)
     typed = pipelines.ingest_response_samples(spark, base).schema
     return spark.read.parquet(out).select(*typed.fieldNames())
+
+
+def _ticked(spark: SparkSession, base: str, job: str, log_status: bool = False) -> ticked.TickedStream:
+    root = scratch_path(spark, f"stream-{job}")
+    stream = ticked.TickedStream(spark, Tables(spark, base), job, root, log_status=log_status)
+    stream.run(base, f"{root}/_checkpoint")
+    return stream
+
+
+def stream_node_health(spark: SparkSession, base: str) -> DataFrame:
+    return _ticked(spark, base, "node_health").result()
+
+
+def stream_cpu_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    return _ticked(spark, base, "cpu").result()
+
+
+def stream_traffic_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    return _ticked(spark, base, "traffic").result()
+
+
+def stream_error_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    return _ticked(spark, base, "errors").result()
+
+
+def stream_status_changes(spark: SparkSession, base: str) -> DataFrame:
+    return _ticked(spark, base, "node_health", log_status=True).emitted.read()
+
+
+def stream_response_cpu_pairs(spark: SparkSession, base: str) -> DataFrame:
+    root = scratch_path(spark, "stream-pairs")
+    return continuous.PairStream(spark, root).run(base, f"{root}/_checkpoint")
+
+
+def stream_ticket_facts(spark: SparkSession, base: str) -> DataFrame:
+    root = scratch_path(spark, "stream-tickets")
+    return continuous.stream_ticket_facts(spark, base, f"{root}/facts", f"{root}/_checkpoint")
+
+
+def stream_node_sessions(spark: SparkSession, base: str) -> DataFrame:
+    root = scratch_path(spark, "stream-sessions")
+    return continuous.SessionStream(spark, root).run(base, f"{root}/_checkpoint")
+
+
+def stream_error_bursts(spark: SparkSession, base: str) -> DataFrame:
+    root = scratch_path(spark, "stream-bursts")
+    return continuous.ErrorBurstStream(spark, root).run(base, f"{root}/_checkpoint")

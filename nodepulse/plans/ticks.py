@@ -79,8 +79,8 @@ def visible_ticks(df: DataFrame, ts: str, ticks: TickSpec, lookback_seconds: int
     k_max = F.least(F.ceil((d + F.lit(lookback_seconds * _MICROS)) / F.lit(step)) - 1, F.lit(ticks.count - 1))
     k_min, k_max = k_min.cast("long"), k_max.cast("long")
     seen_by = F.when(k_min <= k_max, F.sequence(k_min, k_max)).otherwise(F.array().cast("array<bigint>"))
-    exploded = bounded.withColumn("_tick", F.explode(seen_by))
-    return exploded.withColumn(name, ticks.tick_at(F.col("_tick"))).drop("_tick")
+    exploded = bounded.withColumn("_tick_index", F.explode(seen_by))
+    return exploded.withColumn(name, ticks.tick_at(F.col("_tick_index"))).drop("_tick_index")
 
 
 def entity_ticks(entities: DataFrame, ticks: TickSpec, name: str = "ingested_at") -> DataFrame:
@@ -88,4 +88,4 @@ def entity_ticks(entities: DataFrame, ticks: TickSpec, name: str = "ingested_at"
     if ticks.count == 1:
         return entities.withColumn(name, ntz(ticks.first))
     idx = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ticks.count - 1).cast("long")))
-    return entities.withColumn("_tick", idx).withColumn(name, ticks.tick_at(F.col("_tick"))).drop("_tick")
+    return entities.withColumn("_tick_index", idx).withColumn(name, ticks.tick_at(F.col("_tick_index"))).drop("_tick_index")

@@ -20,15 +20,23 @@ same operations map to ``MERGE``/``DELETE``/``INSERT OVERWRITE``.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_LISTING_SCHEMA = "version long, run string, path string, rows long, min_ts timestamp_ntz, max_ts timestamp_ntz, null_ts long"
+
+
+def _fmt_ts(ts: _dt.datetime | None) -> str | None:
+    return None if ts is None else ts.strftime("%Y-%m-%d %H:%M:%S.%f")
+
+
+def _parse_ts(text: str | None) -> _dt.datetime | None:
+    return None if text is None else _dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S.%f")
 
 
 @dataclass(frozen=True)
@@ -57,26 +65,52 @@ class RunTable:
 
     # ------------------------------------------------------------------ listing
 
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        return jvm, jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def _listing(self) -> tuple[int, dict[str, RunEntry]]:
-        try:
-            log = self.spark.read.schema(_LISTING_SCHEMA).json(f"{self.root}/_listing/*")
-        except AnalysisException:
+        jvm, fs = self._fs()
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_listing")
+        if not fs.exists(folder):
             return 0, {}
-        newest = log.agg(F.max("version")).first()[0]
-        if newest is None:
+        names = [st.getPath().getName() for st in fs.listStatus(folder)]
+        versions = sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
+        if not versions:
             return 0, {}
-        rows = log.where(F.col("version") == newest).collect()
-        entries = {r.run: RunEntry(r.run, r.path, r.rows, r.min_ts, r.max_ts, r.null_ts) for r in rows if r.run}
-        return int(newest), entries
+        version = versions[-1]
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{self.root}/_listing/{version:012d}.json"))
+        try:
+            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        entries = {}
+        for item in json.loads(text):
+            entries[item["run"]] = RunEntry(
+                item["run"], item["path"], item["rows"], _parse_ts(item["min_ts"]), _parse_ts(item["max_ts"]), item["null_ts"]
+            )
+        return version, entries
 
     def _commit(self, base_version: int, entries: dict[str, RunEntry]) -> None:
-        version = base_version + 1
-        rows = [(version, e.run, e.path, e.rows, e.min_ts, e.max_ts, e.null_ts) for e in entries.values()]
-        if not rows:
-            rows = [(version, None, None, None, None, None, None)]
-        listing = self.spark.createDataFrame(rows, _LISTING_SCHEMA).coalesce(1)
-        # errorifexists: a concurrent commit of the same version fails instead of overwriting.
-        listing.write.mode("errorifexists").json(f"{self.root}/_listing/{version:012d}")
+        """Publish a new listing version; fails if another writer published it first."""
+        jvm, fs = self._fs()
+        body = json.dumps(
+            [
+                {"run": e.run, "path": e.path, "rows": e.rows, "min_ts": _fmt_ts(e.min_ts), "max_ts": _fmt_ts(e.max_ts), "null_ts": e.null_ts}
+                for e in entries.values()
+            ]
+        ).encode("utf-8")
+        Path = jvm.org.apache.hadoop.fs.Path
+        tmp = Path(f"{self.root}/_listing/.pending-{uuid.uuid4().hex}")
+        final = Path(f"{self.root}/_listing/{base_version + 1:012d}.json")
+        out = fs.create(tmp, False)
+        try:
+            out.write(bytearray(body))
+        finally:
+            out.close()
+        if fs.exists(final) or not fs.rename(tmp, final):
+            fs.delete(tmp, False)  # our own pending file from this call
+            raise RuntimeError(f"concurrent commit to {self.root}; retry the run")
 
     def runs(self) -> dict[str, RunEntry]:
         return self._listing()[1]
@@ -109,24 +143,33 @@ class RunTable:
         self._commit(version, entries)
         return entry
 
-    def write_runs(self, df: DataFrame, run_column: str) -> dict[str, RunEntry]:
+    def write_runs(self, df: DataFrame, run_column: str, replace: set[str] | None = None) -> dict[str, RunEntry]:
         """Write many runs in one job (one partition folder per run) and commit them together.
 
-        Each run present in ``df`` replaces that run only; other runs stay.
+        Each run present in ``df`` replaces that run only; other runs stay,
+        except those named in ``replace``, which are dropped when ``df`` has
+        no rows for them.
         """
         folder = f"{self.root}/runs/batch-{uuid.uuid4().hex}"
         rid = F.date_format(F.col(run_column), "yyyyMMdd'T'HHmmss")
-        df.select(*self.schema.fieldNames()).withColumn("_run", rid).write.mode("errorifexists").partitionBy("_run").parquet(folder)
-        staged = self.spark.read.parquet(folder)
-        ts = F.col(self.ts_column) if self.ts_column else F.lit(None).cast("timestamp_ntz")
-        stats = staged.groupBy("_run").agg(
-            F.count(F.lit(1)).alias("n"), F.min(ts).alias("lo"), F.max(ts).alias("hi"), F.count_if(ts.isNull()).alias("nulls")
-        ).collect()
+        staged = df.select(*self.schema.fieldNames()).withColumn("_run", rid)
+        # One task per run writes that run's files: few, large files per run.
+        staged = staged.repartition("_run").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            staged.write.mode("errorifexists").partitionBy("_run").parquet(folder)
+            ts = F.col(self.ts_column) if self.ts_column else F.lit(None).cast("timestamp_ntz")
+            stats = staged.groupBy("_run").agg(
+                F.count(F.lit(1)).alias("n"), F.min(ts).alias("lo"), F.max(ts).alias("hi"), F.count_if(ts.isNull()).alias("nulls")
+            ).collect()
+        finally:
+            staged.unpersist()
         new = {
             str(r["_run"]): RunEntry(str(r["_run"]), f"{folder}/_run={r['_run']}", r["n"], r["lo"], r["hi"], r["nulls"])
             for r in stats
         }
         version, entries = self._listing()
+        for run in replace or ():
+            entries.pop(run, None)
         entries.update(new)
         self._commit(version, entries)
         return new
