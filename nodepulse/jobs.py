@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nodepulse import schemas
 from nodepulse.config import RunConfig
-from nodepulse.plans import history, lookups, people, pipelines, reports, sketches, snapshots, status, tickets
+from nodepulse.plans import history, learning, lookups, people, pipelines, reports, sketches, snapshots, status, tickets
 from nodepulse.session import scratch_path
 from nodepulse.streaming import continuous, ticked
 from nodepulse.sources.tables import Tables
@@ -284,3 +284,19 @@ def stream_node_sessions(spark: SparkSession, base: str) -> DataFrame:
 def stream_error_bursts(spark: SparkSession, base: str) -> DataFrame:
     root = scratch_path(spark, "stream-bursts")
     return continuous.ErrorBurstStream(spark, root).run(base, f"{root}/_checkpoint")
+
+
+def traffic_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return learning.traffic_forecast(Tables(spark, base), RunConfig())
+
+
+def traffic_anomaly_detector(spark: SparkSession, base: str) -> DataFrame:
+    return learning.traffic_anomaly_detector(Tables(spark, base), RunConfig())
+
+
+def ticket_fault_classifier(spark: SparkSession, base: str) -> DataFrame:
+    return learning.ticket_fault_classifier(Tables(spark, base), RunConfig())
+
+
+def node_outage_predictor(spark: SparkSession, base: str) -> DataFrame:
+    return learning.node_outage_predictor(Tables(spark, base), RunConfig())
