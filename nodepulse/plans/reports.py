@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from nodepulse.config import SPAN_END, SPAN_START, RunConfig
 from nodepulse.functions.scalars import nan_to_null
-from nodepulse.functions.time import ntz
+from nodepulse.functions.time import ntz, to_local_time
 from nodepulse.operators.sequences import consecutive_gaps, islands
 from nodepulse.plans.snapshots import local_traffic
 from nodepulse.schemas import CPU_MEASURES, ERROR_MEASURES, RESPONSE_MEASURES, TRAFFIC_MEASURES
@@ -42,7 +42,12 @@ def _skip_bad(c: str) -> Column:
 
 
 def _traffic(t: Tables, cfg: RunConfig) -> DataFrame:
-    return in_span(local_traffic(t, cfg))
+    """In-span traffic rows in local time; the span also bounds the raw UTC column so it is pushed down."""
+    lo = F.convert_timezone(F.lit(cfg.local_offset), F.lit("UTC"), ntz(SPAN_START)).cast("timestamp")
+    hi = F.convert_timezone(F.lit(cfg.local_offset), F.lit("UTC"), ntz(SPAN_END)).cast("timestamp")
+    raw = t.traffic_samples.where((F.col("sampled_at_utc") >= lo) & (F.col("sampled_at_utc") <= hi))
+    local = raw.withColumn("sampled_at", to_local_time(F.col("sampled_at_utc"), cfg.local_offset)).drop("sampled_at_utc")
+    return in_span(local)
 
 
 # --------------------------------------------------------------------------- traffic and errors
@@ -184,27 +189,39 @@ _FEEDS = {
 
 
 def _quality(feed: str, df: DataFrame, entity: list[str], measures, known: DataFrame, known_key: str) -> DataFrame:
-    rows = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        sum(F.count_if(F.col(m).isNull()) for m in measures).alias("null_cells"),
-        sum(F.count_if(F.isnan(F.col(m))) for m in measures).alias("nan_cells"),
-        F.count_if((F.col("sampled_at") < ntz(SPAN_START)) | (F.col("sampled_at") > ntz(SPAN_END))).alias("off_span"),
+    """Quality counters of one feed in one chain of aggregations over a single scan.
+
+    1. group on every column: the distinct rows with their multiplicity;
+    2. group those by entity and time: rows, distinct rows and weighted cell
+       counts per key;
+    3. mark keys whose entity is not catalogued, then sum everything.
+    Each step shuffles only the (partially aggregated) output of the previous one.
+    """
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    n = F.col("_n")
+    ts = F.col("sampled_at")
+    off = (ts < ntz(SPAN_START)) | (ts > ntz(SPAN_END))
+    per_key = per_row.groupBy(*entity, "sampled_at").agg(
+        F.sum(n).alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        sum(F.sum(F.when(F.col(m).isNull(), n).otherwise(0)) for m in measures).alias("null_cells"),
+        sum(F.sum(F.when(F.isnan(F.col(m)), n).otherwise(0)) for m in measures).alias("nan_cells"),
+        F.sum(F.when(off, n).otherwise(0)).alias("off_span"),
     )
-    distinct_rows = df.dropDuplicates().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    distinct_keys = df.select(*entity, "sampled_at").distinct().agg(F.count(F.lit(1)).alias("distinct_keys"))
-    unknown = (
-        df.select(known_key)
-        .join(known.select(known_key).distinct(), known_key, "left_anti")
-        .agg(F.count(F.lit(1)).alias("unknown_entity"))
+    catalogued = known.select(known_key).distinct().withColumn("_known", F.lit(True))
+    marked = per_key.join(catalogued, known_key, "left")
+    totals = marked.agg(
+        F.sum("rows").alias("rows"),
+        F.sum("distinct_rows").alias("distinct_rows"),
+        F.count(F.lit(1)).alias("distinct_keys"),
+        F.sum("null_cells").alias("null_cells"),
+        F.sum("nan_cells").alias("nan_cells"),
+        F.sum("off_span").alias("off_span"),
+        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("rows"))), F.lit(0)).alias("unknown_entity"),
     )
-    parts = [rows, distinct_rows, distinct_keys, unknown]
-    tagged = [p.withColumn("feed", F.lit(feed)) for p in parts]
-    joined = tagged[0]
-    for p in tagged[1:]:
-        joined = joined.join(p, "feed")
-    return joined.select(
-        "feed",
-        "rows",
+    return totals.select(
+        F.lit(feed).alias("feed"),
+        F.coalesce("rows", F.lit(0)).alias("rows"),
         (F.col("rows") - F.col("distinct_rows")).alias("repeated"),
         (F.col("distinct_rows") - F.col("distinct_keys")).alias("tied"),
         "null_cells",
