@@ -85,7 +85,7 @@ def run_snapshot_job(t: Tables, cfg: RunConfig, wh: Warehouse, name: str) -> dic
     batch = compute(t, cfg).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fact = wh.fact(name).write_run(batch, run)
-        wh.history(name).write_run(batch, run)
+        wh.history(name).adopt({run: fact})
         wh.history(name).expire_before(_cutoff(cfg))
         wh.audit(name).replace_all(batch, run)
         result = {"rows": fact.rows}

@@ -174,6 +174,18 @@ class RunTable:
         self._commit(version, entries)
         return new
 
+    def adopt(self, entries: dict[str, RunEntry], replace: set[str] | None = None) -> None:
+        """List runs already written by another table (same schema); files are shared, never copied.
+
+        Run folders are immutable, so a fact table and its history can list
+        the same folders; expiring a run from one listing leaves the other intact.
+        """
+        version, current = self._listing()
+        for run in replace or ():
+            current.pop(run, None)
+        current.update(entries)
+        self._commit(version, current)
+
     def replace_all(self, df: DataFrame, run: str = "all") -> RunEntry:
         """Swap in ``df`` as the whole table; readers never see a mix."""
         entry = self._stage(df, run)

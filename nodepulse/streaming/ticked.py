@@ -160,8 +160,8 @@ class TickedStream:
         wanted = self.spark.createDataFrame([(t,) for t in ticks], "ingested_at timestamp_ntz")
         rows = self.plan(BronzeTables(self.static, self.bronze), self.cfg, span).join(wanted, "ingested_at", "left_semi")
         names = {run_id(t.strftime(fmt)) for t in ticks}
-        self.fact.write_runs(rows, "ingested_at", replace=names)
-        self.history.write_runs(rows, "ingested_at", replace=names)
+        written = self.fact.write_runs(rows, "ingested_at", replace=names)
+        self.history.adopt(written, replace=names)
         newest = max(_dt.datetime.strptime(r, "%Y%m%dT%H%M%S") for r in self.fact.runs())
         self.history.expire_before(newest - _dt.timedelta(seconds=self.cfg.ttl_seconds))
         if self.log_status:
