@@ -300,3 +300,9 @@ def ticket_fault_classifier(spark: SparkSession, base: str) -> DataFrame:
 
 def node_outage_predictor(spark: SparkSession, base: str) -> DataFrame:
     return learning.node_outage_predictor(Tables(spark, base), RunConfig())
+
+
+def final_status_log(spark: SparkSession, base: str) -> DataFrame:
+    """The status log kept after replaying the status job over the node health schedule."""
+    t, cfg = Tables(spark, base), RunConfig()
+    return history.final_status_log(t, cfg, history.replay_status_changes(t, cfg))

@@ -53,6 +53,9 @@ INCLUDES = {
     "cpu_snapshot": "cpu_snapshot",
     "traffic_snapshot": "interface_traffic_snapshot",
     "error_snapshot": "interface_error_snapshot",
+    "backfill_node_health": "backfill_node_health",
+    "backfill_interface_traffic": "backfill_interface_traffic",
+    "band_join": "response_cpu_band_join",
 }
 
 
