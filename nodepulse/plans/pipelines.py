@@ -30,6 +30,7 @@ from nodepulse.schemas import (
 )
 from nodepulse.sources.files import write_csv
 from nodepulse.sources.runtable import RunTable, run_id
+from nodepulse.sources.sinks import dual_write, write_batch_audit
 from nodepulse.sources.tables import Tables, read_table
 
 SNAPSHOTS = {
@@ -84,10 +85,9 @@ def run_snapshot_job(t: Tables, cfg: RunConfig, wh: Warehouse, name: str) -> dic
     run = run_id(cfg.as_of)
     batch = compute(t, cfg).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fact = wh.fact(name).write_run(batch, run)
-        wh.history(name).adopt({run: fact})
+        fact = dual_write(batch, wh.fact(name), wh.history(name), run)
         wh.history(name).expire_before(_cutoff(cfg))
-        wh.audit(name).replace_all(batch, run)
+        write_batch_audit(batch, wh.audit(name), run)
         result = {"rows": fact.rows}
         if name == "node_health":
             log_table = wh.status_log()

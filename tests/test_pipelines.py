@@ -119,3 +119,24 @@ def test_ticket_job_rejects_short_lookback(spark, sf0001, warehouse):
         pipelines.run_ticket_job(t, RunConfig(ticket_lookback_seconds=300, ticket_cadence_seconds=3600), warehouse)
     out = pipelines.run_ticket_job(t, RunConfig(as_of="2026-03-02 12:00:00", ticket_lookback_seconds=3600, ticket_cadence_seconds=3600), warehouse)
     assert out["rows"] >= out["without_site"] >= 0
+
+
+def test_append_rows_adds_and_empty_batch_adds_nothing(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="nodepulse-append-"), "t")
+    from nodepulse.sources.sinks import append_rows
+
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string")
+    append_rows(rows, path)
+    append_rows(rows.limit(0), path)
+    append_rows(rows, path, fields=["id", "v"])
+    assert spark.read.parquet(path).count() == 4
+
+
+def test_empty_batch_replaces_audit_copy(spark, warehouse):
+    from nodepulse.sources.sinks import write_batch_audit
+
+    schema = spark.createDataFrame([], "id long, ingested_at timestamp_ntz").schema
+    audit = RunTable(spark, f"{warehouse.root}/audit/x", schema, "ingested_at")
+    write_batch_audit(spark.createDataFrame([(1, dt.datetime(2026, 3, 2))], schema), audit, "r1")
+    write_batch_audit(spark.createDataFrame([], schema), audit, "r2")
+    assert audit.read().count() == 0 and list(audit.runs()) == ["r2"]
