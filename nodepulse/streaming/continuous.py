@@ -116,11 +116,12 @@ def sessions(df: DataFrame, gap_seconds: int) -> DataFrame:
 
 
 class SessionStream:
-    """Sessions kept current as samples arrive: nodes touched by a batch get their sessions recomputed.
+    """Sessions kept current as samples arrive.
 
     Each batch writes the complete session list of the nodes it touched,
-    tagged with its batch number; the result keeps, per node, the list of
-    its newest batch, so sessions closed before a stop are never emitted twice.
+    tagged with its batch number (only the stretch near the new rows is
+    recomputed from bronze); the result keeps, per node, the list of its
+    newest batch, so sessions closed before a stop are never emitted twice.
     """
 
     def __init__(self, spark: SparkSession, root: str, cfg: RunConfig | None = None):
@@ -135,11 +136,45 @@ class SessionStream:
         return stream_table(self.spark, base, "response_samples", max_files).where((ts >= lo) & (ts <= hi))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Recompute only the stretch of each touched node's history that new rows can change.
+
+        New rows at times ``x0..x1`` can only merge with or split sessions
+        that come within the gap of that range; every row outside the
+        stretch from the first such session's start to the last one's end is
+        more than a gap away, so sessions there are carried over unchanged.
+        """
         run = _batch_run(batch_id)
+        gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(self.cfg.lookback_seconds))
         self.bronze.write_run(batch, run)
-        touched = batch.select("node_id").distinct()
-        rows = self.bronze.read().join(touched, "node_id", "left_semi")
-        self.out.write_run(sessions(rows, self.cfg.lookback_seconds).withColumn("batch", F.lit(batch_id).cast("long")), run)
+        bounds = batch.groupBy("node_id").agg(F.min("sampled_at").alias("x0"), F.max("sampled_at").alias("x1"))
+        previous = self._current(before=batch_id).join(bounds.select("node_id"), "node_id", "left_semi")
+        near = (F.col("session_start") <= F.col("x1") + gap) & (F.col("session_end") >= F.col("x0") - gap)
+        tagged = previous.join(bounds, "node_id").withColumn("_near", near)
+        stretch = (
+            tagged.where(F.col("_near"))
+            .groupBy("node_id")
+            .agg(F.min("session_start").alias("s0"), F.max("session_end").alias("s1"))
+            .join(bounds, "node_id", "right")
+            .select(
+                "node_id",
+                F.least(F.col("x0"), F.coalesce(F.col("s0"), F.col("x0"))).alias("lo"),
+                F.greatest(F.col("x1"), F.coalesce(F.col("s1"), F.col("x1"))).alias("hi"),
+            )
+        )
+        rows = self.bronze.read().join(stretch, "node_id").where(
+            (F.col("sampled_at") >= F.col("lo")) & (F.col("sampled_at") <= F.col("hi"))
+        )
+        rebuilt = sessions(rows.drop("lo", "hi"), self.cfg.lookback_seconds)
+        kept = tagged.where(~F.col("_near")).select(*rebuilt.columns)
+        out = rebuilt.unionByName(kept).withColumn("batch", F.lit(batch_id).cast("long"))
+        self.out.write_run(out, run)
+
+    def _current(self, before: int | None = None) -> DataFrame:
+        rows = self.out.read()
+        if before is not None:
+            rows = rows.where(F.col("batch") < before)
+        newest = F.max("batch").over(Window.partitionBy("node_id"))
+        return rows.withColumn("_newest", newest).where(F.col("batch") == F.col("_newest")).drop("batch", "_newest")
 
     def run(self, base: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
         q = self.source(base, max_files).writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
@@ -147,9 +182,7 @@ class SessionStream:
         return self.result()
 
     def result(self) -> DataFrame:
-        rows = self.out.read()
-        newest = F.max("batch").over(Window.partitionBy("node_id"))
-        return rows.withColumn("_newest", newest).where(F.col("batch") == F.col("_newest")).drop("batch", "_newest")
+        return self._current()
 
 
 class ErrorBurstStream:

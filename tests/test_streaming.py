@@ -106,3 +106,29 @@ def _batch_bursts(t, threshold):
     start = F.window(F.col("sampled_at").cast("timestamp"), "300 seconds").start.cast("timestamp_ntz")
     agg = rows.groupBy("interface_id", start.alias("window_start")).agg(F.sum(errs).alias("errors"), F.count(F.lit(1)).alias("samples"))
     return agg.where(F.col("errors") >= threshold)
+
+
+def test_late_rows_extend_and_bridge_sessions(spark):
+    # Made-up response rows: two sessions, then late rows that first extend and then join them.
+    import datetime as dt
+
+    from nodepulse.schemas import INPUT_SCHEMAS
+
+    t0 = dt.datetime(2026, 3, 2, 1, 0, 0)
+
+    def rows(*offsets, node=7):
+        return spark.createDataFrame(
+            [(node, t0 + dt.timedelta(seconds=o), 1.0, 2.0, 1.5, 0.0, 100.0, 1.0) for o in offsets],
+            INPUT_SCHEMAS["response_samples"],
+        )
+
+    stream = continuous.SessionStream(spark, tempfile.mkdtemp(prefix="nodepulse-sessions-"))
+    stream.process(rows(0, 100, 1000, 1100, node=7).unionByName(rows(0, node=8)), 0)
+    assert sorted((r.node_id, r.samples) for r in stream.result().collect()) == [(7, 2), (7, 2), (8, 1)]
+    stream.process(rows(400), 1)
+    got = sorted((r.session_start, r.session_end, r.samples) for r in stream.result().where("node_id = 7").collect())
+    assert got == [(t0, t0 + dt.timedelta(seconds=400), 3), (t0 + dt.timedelta(seconds=1000), t0 + dt.timedelta(seconds=1100), 2)]
+    stream.process(rows(700), 2)
+    got = [(r.session_start, r.session_end, r.samples) for r in stream.result().where("node_id = 7").collect()]
+    assert got == [(t0, t0 + dt.timedelta(seconds=1100), 6)]
+    assert stream.result().where("node_id = 8").count() == 1
