@@ -31,6 +31,9 @@ from pyspark.sql.types import StructType
 
 
 
+_SHARD = 1000
+
+
 def _fmt_ts(ts: _dt.datetime | None) -> str | None:
     return None if ts is None else ts.strftime("%Y-%m-%d %H:%M:%S.%f")
 
@@ -69,17 +72,27 @@ class RunTable:
         jvm = self.spark.sparkContext._jvm
         return jvm, jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
+    def _version_path(self, version: int) -> str:
+        # Listing versions are sharded by thousands so finding the newest lists two small folders.
+        return f"{self.root}/_listing/{version // _SHARD:09d}/{version:012d}.json"
+
     def _listing(self) -> tuple[int, dict[str, RunEntry]]:
         jvm, fs = self._fs()
-        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_listing")
+        Path = jvm.org.apache.hadoop.fs.Path
+        folder = Path(f"{self.root}/_listing")
         if not fs.exists(folder):
             return 0, {}
-        names = [st.getPath().getName() for st in fs.listStatus(folder)]
-        versions = sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
-        if not versions:
+        shards = sorted((st.getPath().getName() for st in fs.listStatus(folder) if st.isDirectory()), reverse=True)
+        version = 0
+        for shard in shards:
+            names = [st.getPath().getName() for st in fs.listStatus(Path(f"{self.root}/_listing/{shard}"))]
+            versions = [int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit()]
+            if versions:
+                version = max(versions)
+                break
+        if not version:
             return 0, {}
-        version = versions[-1]
-        stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{self.root}/_listing/{version:012d}.json"))
+        stream = fs.open(Path(self._version_path(version)))
         try:
             text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
@@ -101,8 +114,8 @@ class RunTable:
             ]
         ).encode("utf-8")
         Path = jvm.org.apache.hadoop.fs.Path
-        tmp = Path(f"{self.root}/_listing/.pending-{uuid.uuid4().hex}")
-        final = Path(f"{self.root}/_listing/{base_version + 1:012d}.json")
+        final = Path(self._version_path(base_version + 1))
+        tmp = Path(f"{final.getParent().toString()}/.pending-{uuid.uuid4().hex}")
         out = fs.create(tmp, False)
         try:
             out.write(bytearray(body))
