@@ -50,6 +50,7 @@ class RunEntry:
     min_ts: _dt.datetime | None
     max_ts: _dt.datetime | None
     null_ts: int
+    parts: tuple[str, ...] = ()
 
 
 def run_id(ts: str) -> str:
@@ -60,11 +61,21 @@ def run_id(ts: str) -> str:
 class RunTable:
     """A table of runs under ``root``; see the module docstring."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, ts_column: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        ts_column: str | None = None,
+        partition_column: str | None = None,
+    ):
+        """``partition_column``, when given, is an extra column of written frames (not in
+        ``schema``) whose values partition each run's folder; see :meth:`read_parts`."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.ts_column = ts_column
+        self.partition_column = partition_column
 
     # ------------------------------------------------------------------ listing
 
@@ -100,7 +111,8 @@ class RunTable:
         entries = {}
         for item in json.loads(text):
             entries[item["run"]] = RunEntry(
-                item["run"], item["path"], item["rows"], _parse_ts(item["min_ts"]), _parse_ts(item["max_ts"]), item["null_ts"]
+                item["run"], item["path"], item["rows"], _parse_ts(item["min_ts"]), _parse_ts(item["max_ts"]), item["null_ts"],
+                tuple(item.get("parts", ())),
             )
         return version, entries
 
@@ -109,7 +121,10 @@ class RunTable:
         jvm, fs = self._fs()
         body = json.dumps(
             [
-                {"run": e.run, "path": e.path, "rows": e.rows, "min_ts": _fmt_ts(e.min_ts), "max_ts": _fmt_ts(e.max_ts), "null_ts": e.null_ts}
+                {
+                    "run": e.run, "path": e.path, "rows": e.rows, "min_ts": _fmt_ts(e.min_ts),
+                    "max_ts": _fmt_ts(e.max_ts), "null_ts": e.null_ts, "parts": list(e.parts),
+                }
                 for e in entries.values()
             ]
         ).encode("utf-8")
@@ -140,13 +155,36 @@ class RunTable:
 
     def _stage(self, df: DataFrame, run: str) -> RunEntry:
         path = f"{self.root}/runs/run={run}/{uuid.uuid4().hex}"
-        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
+        parts: tuple[str, ...] = ()
+        if self.partition_column:
+            pc = self.partition_column
+            df.select(*self.schema.fieldNames(), pc).write.mode("errorifexists").partitionBy(pc).parquet(path)
+            discovered = self.spark.read.parquet(path)
+            if pc in discovered.columns:
+                parts = tuple(sorted(str(r[0]) for r in discovered.select(pc).distinct().collect()))
+        else:
+            df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
         staged = self.spark.read.schema(self.schema).parquet(path)
-        if self.ts_column:
-            ts = F.col(self.ts_column)
-            stats = staged.agg(F.count(F.lit(1)), F.min(ts), F.max(ts), F.count_if(ts.isNull())).first()
-            return RunEntry(run, path, stats[0], stats[1], stats[2], stats[3])
-        return RunEntry(run, path, staged.count(), None, None, 0)
+        ts = F.col(self.ts_column) if self.ts_column else F.lit(None).cast("timestamp_ntz")
+        stats = staged.agg(F.count(F.lit(1)), F.min(ts), F.max(ts), F.count_if(ts.isNull())).first()
+        return RunEntry(run, path, stats[0], stats[1], stats[2], stats[3], parts)
+
+    def read_parts(self, values: set[str], before_run: str | None = None) -> DataFrame:
+        """Rows of the given partition values only (optionally of runs before ``before_run``).
+
+        Only the matching partition folders recorded in the listing are read,
+        so the scan covers those values and nothing else.
+        """
+        paths = [
+            f"{e.path}/{self.partition_column}={v}"
+            for r, e in self.runs().items()
+            if before_run is None or r < before_run
+            for v in e.parts
+            if v in values
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def write_run(self, df: DataFrame, run: str) -> RunEntry:
         """Write (or replace) the rows of one run."""

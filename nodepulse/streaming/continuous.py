@@ -33,8 +33,16 @@ class PairStream:
 
     def __init__(self, spark: SparkSession, root: str, cfg: RunConfig | None = None):
         self.spark, self.root, self.cfg = spark, root.rstrip("/"), cfg or RunConfig()
-        self.resp = RunTable(spark, f"{self.root}/bronze/response", _schema(spark, "node_id long, sampled_at timestamp_ntz, avg_response_time double, availability double"))
-        self.cpu = RunTable(spark, f"{self.root}/bronze/cpu", _schema(spark, "node_id long, cpu_sampled_at timestamp_ntz, avg_load double, percent_memory_used double"))
+        self.resp = RunTable(
+            spark, f"{self.root}/bronze/response",
+            _schema(spark, "node_id long, sampled_at timestamp_ntz, avg_response_time double, availability double"),
+            partition_column="_day",
+        )
+        self.cpu = RunTable(
+            spark, f"{self.root}/bronze/cpu",
+            _schema(spark, "node_id long, cpu_sampled_at timestamp_ntz, avg_load double, percent_memory_used double"),
+            partition_column="_day",
+        )
         out = "node_id long, sampled_at timestamp_ntz, cpu_sampled_at timestamp_ntz, avg_response_time double, availability double, avg_load double, percent_memory_used double"
         self.pairs = RunTable(spark, f"{self.root}/pairs", _schema(spark, out))
 
@@ -47,25 +55,32 @@ class PairStream:
         )
         return r.unionByName(c, allowMissingColumns=True)
 
-    def _before(self, table: RunTable, run: str) -> DataFrame:
-        older = [e.path for r, e in table.runs().items() if r < run]
-        if not older:
-            return self.spark.createDataFrame([], table.schema)
-        return self.spark.read.schema(table.schema).parquet(*older)
+    def _days(self, rows: DataFrame, ts: str) -> set[str]:
+        """Sample days a batch's rows can pair into: each row's day one band before and after."""
+        band = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(max(self.cfg.band_before_seconds, self.cfg.band_after_seconds)))
+        days = rows.select(F.explode(F.array(F.to_date(F.col(ts) - band), F.to_date(F.col(ts) + band))).alias("d")).distinct()
+        return {str(r.d) for r in days.collect() if r.d is not None}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Pair this batch's rows with each other and with the earlier rows of the days they touch.
+
+        Bronze is partitioned by sample day and each run records its days, so
+        the earlier rows read per batch are only those of the touched days
+        (a bounded set even with clock skew), not the whole history.
+        """
         run = _batch_run(batch_id)
         batch = batch.persist()
         try:
             new_r = batch.where(F.col("_feed") == "r").select(*self.resp.schema.fieldNames())
             new_c = batch.where(F.col("_feed") == "c").select(*self.cpu.schema.fieldNames())
-            old_r, old_c = self._before(self.resp, run), self._before(self.cpu, run)
+            old_c = self.cpu.read_parts(self._days(new_r, "sampled_at"), before_run=run)
+            old_r = self.resp.read_parts(self._days(new_c, "cpu_sampled_at"), before_run=run)
             b, a = self.cfg.band_before_seconds, self.cfg.band_after_seconds
             fresh = band_join(new_r, old_c.unionByName(new_c), ["node_id"], "sampled_at", "cpu_sampled_at", b, a)
             late = band_join(old_r, new_c, ["node_id"], "sampled_at", "cpu_sampled_at", b, a)
             self.pairs.write_run(fresh.unionByName(late).select(*PAIR_COLUMNS), run)
-            self.resp.write_run(new_r, run)
-            self.cpu.write_run(new_c, run)
+            self.resp.write_run(new_r.withColumn("_day", F.to_date("sampled_at")), run)
+            self.cpu.write_run(new_c.withColumn("_day", F.to_date("cpu_sampled_at")), run)
         finally:
             batch.unpersist()
 
