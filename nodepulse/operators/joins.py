@@ -49,6 +49,8 @@ def band_join(
     before_seconds: int,
     after_seconds: int,
     how: str = "inner",
+    extra: Column | None = None,
+    left_group: Sequence[str] = (),
 ) -> DataFrame:
     """Interval join: equal keys and ``left_ts - before <= right_ts <= left_ts + after``.
 
@@ -58,32 +60,40 @@ def band_join(
     touches, so the equi-join runs on ``keys + bucket`` and a busy key is
     split across many join groups instead of being compared all-pairs.
 
-    ``how="left"`` also keeps each left row without any match once, with the
-    right columns NULL.  Right column names must not clash with left ones.
+    ``extra`` is a further join condition.  ``how="left"`` also keeps each
+    left row without any match once, with the right columns NULL; it is one
+    left join plus a window over the rows sharing ``keys``, ``left_ts`` and
+    ``left_group`` (the columns ``extra`` reads from the left), which all
+    have the same matches.  Right column names must not clash with left ones.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     width = max(before_seconds + after_seconds, 1) * 1_000_000
     lo = F.floor((_micros(F.col(left_ts)) - F.lit(before_seconds * 1_000_000)) / F.lit(width))
     hi = F.floor((_micros(F.col(left_ts)) + F.lit(after_seconds * 1_000_000)) / F.lit(width))
-    probes = left.withColumn("_bucket", F.explode(F.sequence(lo, hi)))
+    probes = left.withColumn("_first_bucket", lo).withColumn("_bucket", F.explode(F.sequence(lo, hi)))
     rkeys = [f"_r_{k}" for k in keys]
-    targets = right.withColumnsRenamed(dict(zip(keys, rkeys))).withColumn(
-        "_bucket", F.floor(_micros(F.col(right_ts)) / F.lit(width))
+    targets = (
+        right.withColumnsRenamed(dict(zip(keys, rkeys)))
+        .withColumn("_r_bucket", F.floor(_micros(F.col(right_ts)) / F.lit(width)))
+        .withColumn("_matched", F.lit(True))
     )
     lt, rt = F.col(left_ts), F.col(right_ts)
     band = (rt >= lt - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(before_seconds))) & (
         rt <= lt + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(after_seconds))
     )
-    cond = [probes["_bucket"] == targets["_bucket"], band] + [
-        probes[k] == targets[r] for k, r in zip(keys, rkeys)
-    ]
-    pairs = probes.join(targets, cond, "inner").drop("_bucket").drop(*rkeys)
-    if how == "inner":
-        return pairs
-    matched_points = pairs.select(*keys, left_ts).distinct()
-    unmatched = left.join(matched_points, [*keys, left_ts], "left_anti")
-    return pairs.unionByName(unmatched, allowMissingColumns=True)
+    cond = (probes["_bucket"] == targets["_r_bucket"]) & band
+    for k, r in zip(keys, rkeys):
+        cond = cond & (probes[k] == targets[r])
+    if extra is not None:
+        cond = cond & extra
+    joined = probes.join(targets, cond, how)
+    if how == "left":
+        same_matches = Window.partitionBy(*keys, left_ts, *left_group)
+        joined = joined.withColumn("_any", F.max(F.col("_matched").isNotNull().cast("int")).over(same_matches))
+        keep = F.col("_matched").isNotNull() | ((F.col("_any") == 0) & (F.col("_bucket") == F.col("_first_bucket")))
+        joined = joined.where(keep).drop("_any")
+    return joined.drop("_bucket", "_first_bucket", "_r_bucket", "_matched", *rkeys)
 
 
 def missing_entities(catalog: DataFrame, observed: DataFrame, key: str | Sequence[str]) -> DataFrame:

@@ -72,15 +72,21 @@ def _cpu_candidates(t: Tables, cfg: RunConfig, ticks: TickSpec) -> DataFrame:
     )
 
 
-def node_health_pairs(t: Tables, cfg: RunConfig, ticks: TickSpec | None = None) -> DataFrame:
-    """Latest response rows paired with every CPU row within the band and not after the tick."""
+def node_health_pairs(t: Tables, cfg: RunConfig, ticks: TickSpec | None = None, keep_unpaired: bool = False) -> DataFrame:
+    """Latest response rows paired with every CPU row within the band and not after the tick.
+
+    With ``keep_unpaired``, a latest row without any such CPU row is kept
+    once with NULL CPU columns (one left band join, no second pass).
+    """
     ticks = _ticks(cfg, ticks)
     latest = latest_responses(t, cfg, ticks)
     cpu = _cpu_candidates(t, cfg, ticks)
-    pairs = band_join(
-        latest, cpu, ["node_id"], "sampled_at", "cpu_sampled_at", cfg.band_before_seconds, cfg.band_after_seconds
+    return band_join(
+        latest, cpu, ["node_id"], "sampled_at", "cpu_sampled_at", cfg.band_before_seconds, cfg.band_after_seconds,
+        how="left" if keep_unpaired else "inner",
+        extra=F.col("cpu_sampled_at") <= F.col(TICK),
+        left_group=[TICK],
     )
-    return pairs.where(F.col("cpu_sampled_at") <= F.col(TICK))
 
 
 def _node_health_values(df: DataFrame) -> DataFrame:
@@ -110,13 +116,7 @@ def node_health_snapshot(
     case they are kept once with NULL CPU columns.
     """
     ticks = _ticks(cfg, ticks)
-    pairs = node_health_pairs(t, cfg, ticks)
-    batch = pairs
-    if keep_unpaired:
-        latest = latest_responses(t, cfg, ticks)
-        unpaired = latest.join(pairs.select(TICK, "node_id").distinct(), [TICK, "node_id"], "left_anti")
-        batch = pairs.unionByName(unpaired, allowMissingColumns=True)
-    batch = _node_health_values(batch)
+    batch = _node_health_values(node_health_pairs(t, cfg, ticks, keep_unpaired))
     grid = _grid(t.node_catalog, ["node_id"], ticks)
     rows = gap_fill(batch, grid, ["node_id", TICK], _node_health_defaults())
     return conform_columns(rows, as_struct(NODE_HEALTH_COLUMNS))
