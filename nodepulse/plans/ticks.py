@@ -27,6 +27,18 @@ class TickSpec:
     first: str
     last: str
     step_seconds: int
+    only: tuple[int, ...] | None = None
+
+    def restricted(self, wanted: list[str]) -> "TickSpec":
+        """The same schedule limited to the given ticks (which must lie on it)."""
+        first = parse_local(self.first)
+        idx = []
+        for w in wanted:
+            offset = (parse_local(w) - first).total_seconds()
+            if offset % self.step_seconds:
+                raise ValueError(f"{w} is not on the schedule")
+            idx.append(int(offset // self.step_seconds))
+        return TickSpec(self.first, self.last, self.step_seconds, tuple(sorted(set(idx))))
 
     @classmethod
     def single(cls, as_of: str) -> "TickSpec":
@@ -80,6 +92,8 @@ def visible_ticks(df: DataFrame, ts: str, ticks: TickSpec, lookback_seconds: int
     k_min, k_max = k_min.cast("long"), k_max.cast("long")
     seen_by = F.when(k_min <= k_max, F.sequence(k_min, k_max)).otherwise(F.array().cast("array<bigint>"))
     exploded = bounded.withColumn("_tick_index", F.explode(seen_by))
+    if ticks.only is not None:
+        exploded = exploded.where(F.col("_tick_index").isin(list(ticks.only)))
     return exploded.withColumn(name, ticks.tick_at(F.col("_tick_index"))).drop("_tick_index")
 
 
@@ -87,5 +101,8 @@ def entity_ticks(entities: DataFrame, ticks: TickSpec, name: str = "ingested_at"
     """Every entity row once per tick: the expected (entity, run) grid for gap filling."""
     if ticks.count == 1:
         return entities.withColumn(name, ntz(ticks.first))
-    idx = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ticks.count - 1).cast("long")))
+    if ticks.only is not None:
+        idx = F.explode(F.array(*[F.lit(i).cast("long") for i in ticks.only]))
+    else:
+        idx = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(ticks.count - 1).cast("long")))
     return entities.withColumn("_tick_index", idx).withColumn(name, ticks.tick_at(F.col("_tick_index"))).drop("_tick_index")

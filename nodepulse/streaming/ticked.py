@@ -157,8 +157,8 @@ class TickedStream:
     def recompute(self, ticks: list[_dt.datetime]) -> None:
         fmt = "%Y-%m-%d %H:%M:%S"
         span = TickSpec(ticks[0].strftime(fmt), ticks[-1].strftime(fmt), self.schedule.step_seconds)
-        wanted = self.spark.createDataFrame([(t,) for t in ticks], "ingested_at timestamp_ntz")
-        rows = self.plan(BronzeTables(self.static, self.bronze), self.cfg, span).join(wanted, "ingested_at", "left_semi")
+        span = span.restricted([t.strftime(fmt) for t in ticks])
+        rows = self.plan(BronzeTables(self.static, self.bronze), self.cfg, span)
         names = {run_id(t.strftime(fmt)) for t in ticks}
         written = self.fact.write_runs(rows, "ingested_at", replace=names)
         self.history.adopt(written, replace=names)

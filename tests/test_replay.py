@@ -57,3 +57,19 @@ def test_replay_expiry_reemits_stable_nodes(spark):
     # purge after it removes the row, so the second tick logs the node again.
     assert rows == [(1, 100, "2026-03-02 10:04:00")]
     assert t.base == "unused"
+
+
+def test_restricted_schedule_equals_full_backfill_rows(spark, sf0001):
+    from nodepulse.plans.history import backfill_interface_traffic, backfill_node_health
+
+    t = Tables(spark, sf0001)
+    cfg = RunConfig()
+    full = TickSpec("2026-03-02 00:04:00", "2026-03-02 12:00:00", 240)
+    wanted = ["2026-03-02 00:08:00", "2026-03-02 06:00:00", "2026-03-02 11:56:00"]
+    marks = [F.lit(w).cast("timestamp_ntz") for w in wanted]
+    for plan, spec in ((backfill_node_health, full), (backfill_interface_traffic, TickSpec("2026-03-02 00:05:00", "2026-03-02 12:00:00", 300))):
+        picks = wanted if plan is backfill_node_health else ["2026-03-02 00:10:00", "2026-03-02 06:00:00", "2026-03-02 11:55:00"]
+        marks = [F.lit(w).cast("timestamp_ntz") for w in picks]
+        got = sorted(map(str, plan(t, cfg, spec.restricted(picks)).collect()))
+        want = sorted(map(str, plan(t, cfg, spec).where(F.col("ingested_at").isin(*marks)).collect()))
+        assert got == want and got
