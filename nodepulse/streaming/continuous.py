@@ -141,7 +141,7 @@ class SessionStream:
 
     def __init__(self, spark: SparkSession, root: str, cfg: RunConfig | None = None):
         self.spark, self.root, self.cfg = spark, root.rstrip("/"), cfg or RunConfig()
-        self.bronze = RunTable(spark, f"{self.root}/bronze/response", INPUT_SCHEMAS["response_samples"])
+        self.bronze = RunTable(spark, f"{self.root}/bronze/response", INPUT_SCHEMAS["response_samples"], partition_column="_day")
         ddl = "node_id long, session_start timestamp_ntz, session_end timestamp_ntz, samples long, avg_availability double, batch long"
         self.out = RunTable(spark, f"{self.root}/sessions", _schema(spark, ddl))
 
@@ -157,10 +157,11 @@ class SessionStream:
         that come within the gap of that range; every row outside the
         stretch from the first such session's start to the last one's end is
         more than a gap away, so sessions there are carried over unchanged.
+        Bronze is partitioned by sample day and only the stretch's days are read.
         """
         run = _batch_run(batch_id)
         gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(self.cfg.lookback_seconds))
-        self.bronze.write_run(batch, run)
+        self.bronze.write_run(batch.withColumn("_day", F.to_date("sampled_at")), run)
         bounds = batch.groupBy("node_id").agg(F.min("sampled_at").alias("x0"), F.max("sampled_at").alias("x1"))
         previous = self._current(before=batch_id).join(bounds.select("node_id"), "node_id", "left_semi")
         near = (F.col("session_start") <= F.col("x1") + gap) & (F.col("session_end") >= F.col("x0") - gap)
@@ -176,13 +177,17 @@ class SessionStream:
                 F.greatest(F.col("x1"), F.coalesce(F.col("s1"), F.col("x1"))).alias("hi"),
             )
         )
-        rows = self.bronze.read().join(stretch, "node_id").where(
+        stretch = stretch.persist()
+        days = stretch.select(F.explode(F.sequence(F.to_date("lo"), F.to_date("hi"))).alias("d")).distinct()
+        wanted = {str(r.d) for r in days.collect()}
+        rows = self.bronze.read_parts(wanted).join(stretch, "node_id").where(
             (F.col("sampled_at") >= F.col("lo")) & (F.col("sampled_at") <= F.col("hi"))
         )
         rebuilt = sessions(rows.drop("lo", "hi"), self.cfg.lookback_seconds)
         kept = tagged.where(~F.col("_near")).select(*rebuilt.columns)
         out = rebuilt.unionByName(kept).withColumn("batch", F.lit(batch_id).cast("long"))
         self.out.write_run(out, run)
+        stretch.unpersist()
 
     def _current(self, before: int | None = None) -> DataFrame:
         rows = self.out.read()
