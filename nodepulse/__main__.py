@@ -1,5 +1,9 @@
-"""Command line: run one report or job over a folder of input tables and write the result.
+"""Command line: run one report or scheduled job over a folder of input tables.
 
+A report writes its result to a new folder.  A scheduled job adds one run to the
+tables of a warehouse folder, at a chosen time and for a chosen tenant:
+
+    python -m nodepulse run-node_health /data/monitoring /data/warehouse --as-of "2026-03-02 12:00:00"
     spark-submit -m nodepulse node_health_snapshot /data/monitoring /data/out/node_health
     python -m nodepulse --list
 """
@@ -10,7 +14,18 @@ import argparse
 import inspect
 
 from nodepulse import jobs
+from nodepulse.config import RunConfig
+from nodepulse.plans.pipelines import SNAPSHOTS, Warehouse, run_snapshot_job, run_ticket_job
 from nodepulse.session import build_session, configure
+from nodepulse.sources.tables import Tables
+
+SCHEDULED = {f"run-{name}": name for name in (*SNAPSHOTS, "tickets")}
+
+
+def run_scheduled(spark, name: str, tables: str, warehouse: str, cfg: RunConfig) -> dict[str, int]:
+    """One run of a scheduled job; returns its counters."""
+    t, wh = Tables(spark, tables), Warehouse(spark, warehouse)
+    return run_ticket_job(t, cfg, wh) if name == "tickets" else run_snapshot_job(t, cfg, wh, name)
 
 
 def available() -> dict:
@@ -27,14 +42,19 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables", nargs="?", help="folder with one Parquet dataset per input table")
     parser.add_argument("output", nargs="?", help="folder to write the result to (Parquet)")
     parser.add_argument("--list", action="store_true", help="list the available names")
+    parser.add_argument("--as-of", default=RunConfig.as_of, help="run time of a scheduled job, local wall clock")
+    parser.add_argument("--tenant", default=RunConfig.tenant, help="tenant of a scheduled job")
     args = parser.parse_args(argv)
     names = available()
     if args.list or not args.job:
-        print("\n".join(sorted(names)))
+        print("\n".join(sorted([*names, *SCHEDULED])))
         return
-    if args.job not in names or not args.tables or not args.output:
+    if args.job not in {*names, *SCHEDULED} or not args.tables or not args.output:
         parser.error("give a known job name, an input folder and an output folder")
     spark = configure(build_session(app=f"nodepulse-{args.job}"))
+    if args.job in SCHEDULED:
+        print(run_scheduled(spark, SCHEDULED[args.job], args.tables, args.output, RunConfig(as_of=args.as_of, tenant=args.tenant)))
+        return
     names[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.output)
 
 

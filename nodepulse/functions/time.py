@@ -3,7 +3,7 @@
 The sample tables carry local wall-clock times (fixed offset UTC-06:00) as
 ``TIMESTAMP_NTZ``; the traffic feed carries zoned UTC instants and the
 help-desk feed epoch seconds.  Every conversion here uses an explicit fixed
-offset and assumes the session zone is UTC (see :mod:`nodepulse.session`).
+offset and gives the same result in every session zone.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from nodepulse.config import LOCAL_OFFSET
 
 __all__ = [
-    "ntz", "to_local_time", "local_to_epoch_seconds", "epoch_to_local", "format_epoch",
+    "ntz", "to_local_time", "instant_of_local", "epoch_to_local", "format_epoch",
     "shift_time", "stamp_now", "epoch_of_local", "parse_local",
 ]
 
@@ -47,14 +47,15 @@ def _offset_seconds(offset: str) -> int:
 
 
 def to_local_time(utc: Column, offset: str = LOCAL_OFFSET) -> Column:
-    """Zoned UTC instant to wall-clock ``TIMESTAMP_NTZ`` at a fixed offset."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(offset), utc.cast("timestamp_ntz"))
+    """Instant to wall-clock ``TIMESTAMP_NTZ`` at a fixed offset, whatever the session zone."""
+    micros = F.unix_micros(utc) + F.lit(_offset_seconds(offset) * 1_000_000)
+    seconds = (micros.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return ntz("1970-01-01 00:00:00") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
 
-def local_to_epoch_seconds(local: Column, offset: str = LOCAL_OFFSET) -> Column:
-    """Wall-clock ``TIMESTAMP_NTZ`` at a fixed offset to epoch seconds."""
-    utc = F.convert_timezone(F.lit(offset), F.lit("UTC"), local)
-    return F.unix_seconds(utc.cast("timestamp"))
+def instant_of_local(ts: str, offset: str = LOCAL_OFFSET) -> Column:
+    """The instant of a wall-clock time string as a ``TIMESTAMP`` literal."""
+    return F.timestamp_seconds(F.lit(epoch_of_local(ts, offset)))
 
 
 def epoch_to_local(seconds: Column, offset: str = LOCAL_OFFSET) -> Column:

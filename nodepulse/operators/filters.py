@@ -2,25 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
+from pyspark.sql.types import StringType, StructType
 
 from nodepulse.functions.scalars import blank_to_null as _blank
 from nodepulse.functions.time import ntz, shift_time
 
 
-def rename_columns(df: DataFrame, names: Sequence[str] | Mapping[str, str]) -> DataFrame:
-    """Rename by position (a list, whose length must match) or by name (a mapping)."""
-    if isinstance(names, Mapping):
-        return df.withColumnsRenamed(dict(names))
-    if len(names) != len(df.columns):
-        raise ValueError(f"{len(names)} names for {len(df.columns)} columns")
-    return df.toDF(*names)
-
-
 def conform_columns(df: DataFrame, schema: StructType) -> DataFrame:
     """Select exactly the schema's columns, in its order and types; absent ones are NULL."""
     present = set(df.columns)
@@ -32,11 +23,6 @@ def conform_columns(df: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    """Add or replace columns by expression (aliases, copies, constants)."""
-    return df.withColumns(dict(exprs))
-
-
 def filter_tenant(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
     """Rows whose ``column`` equals one of ``values`` exactly."""
     return df.where(F.col(column).isin(list(values)))
@@ -57,53 +43,8 @@ def filter_lookback(
     return df.where(low & (c <= upper))
 
 
-def filter_null_or_empty(df: DataFrame, column: str) -> DataFrame:
-    """Rows where ``column`` is NULL or the empty string."""
-    c = F.col(column)
-    return df.where(c.isNull() | (c == F.lit("")))
-
-
-def fill_missing(df: DataFrame, value, columns: Sequence[str] | None = None, empty: bool = False) -> DataFrame:
-    """Replace NULL (and, with ``empty``, ``''``) by ``value`` in the given columns."""
-    cols = list(columns) if columns is not None else df.columns
-    out = {}
-    for c in cols:
-        col = F.col(c)
-        if empty:
-            col = F.nullif(col, F.lit(""))
-        out[c] = F.coalesce(col, F.lit(value).cast(df.schema[c].dataType))
-    return df.withColumns(out)
-
-
 def blank_to_null(df: DataFrame) -> DataFrame:
     """Empty or white-space-only strings become NULL in every string column."""
     return df.withColumns(
         {f.name: _blank(F.col(f.name)) for f in df.schema.fields if isinstance(f.dataType, StringType)}
     )
-
-
-def normalize_nulls(df: DataFrame, tokens: Sequence[str] = ()) -> DataFrame:
-    """One missing-value marker: NaN doubles and the given string tokens become NULL."""
-    out = {}
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, (DoubleType, FloatType)):
-            out[f.name] = F.nanvl(c, F.lit(None).cast(f.dataType))
-        elif tokens and isinstance(f.dataType, StringType):
-            out[f.name] = F.when(c.isin(list(tokens)), F.lit(None).cast("string")).otherwise(c)
-    return df.withColumns(out) if out else df
-
-
-def newest_first(df: DataFrame, ts: str, *tiebreak: str) -> DataFrame:
-    """Sort by ``ts`` descending, then by the tie-break columns."""
-    return df.orderBy(F.col(ts).desc(), *[F.col(c) for c in tiebreak])
-
-
-def preview(df: DataFrame, n: int, *order_by: Column) -> DataFrame:
-    """Top ``n`` rows by the given order (a distributed top-k, not a driver loop)."""
-    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
-
-
-def union_aligned(a: DataFrame, b: DataFrame) -> DataFrame:
-    """``UNION ALL`` by name; a column on one side only is NULL on the other."""
-    return a.unionByName(b, allowMissingColumns=True)

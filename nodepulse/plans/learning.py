@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from nodepulse.config import RunConfig
 from nodepulse.functions.scalars import FAULT_TYPE_CODES, fault_type_id, nan_to_null
-from nodepulse.plans.reports import _traffic, dedupe_by_group, hour_of, in_span
+from nodepulse.plans.reports import dedupe_by_group, hour_of
+from nodepulse.plans.snapshots import local_traffic
 from nodepulse.sources.tables import Tables
 
 # Fault categories the classifier learns; every other value (spelling
@@ -26,13 +27,33 @@ CANONICAL_FAULTS = (*FAULT_TYPE_CODES, "Otro")
 OUTAGE_FEATURES = ("avg_response_time", "full_loss_share", "avg_loss", "polls", "avg_load", "max_load", "max_memory_pct")
 
 
+# An hour is believed when the whole feed sent at least this share of its busiest hour's rows.
+BELIEVED_SHARE = 0.05
+# Variance of the hours (in squared hours) at which a trend counts for half.
+TREND_PRIOR = 12.0
+
+
+def with_believed_hours(feed: DataFrame) -> DataFrame:
+    """Rows of a feed with their ``hour``, without those of skewed clocks.
+
+    Skewed clocks spread a few rows over far-off hours in which nearly no other
+    node reports, so such hours show in the feed itself, whatever its period.
+    """
+    rows = feed.withColumn("hour", hour_of())
+    hours = rows.groupBy("hour").agg(F.count(F.lit(1)).alias("_rows"))
+    busiest = hours.agg(F.max("_rows")).first()[0] or 0
+    return rows.join(hours.where(F.col("_rows") >= BELIEVED_SHARE * busiest).select("hour"), "hour", "left_semi")
+
+
 def _hour_index(c):
-    return F.floor(F.unix_seconds(c.cast("timestamp")) / F.lit(3600)).cast("long")
+    """Hours since 1970 of a wall-clock time, whatever the session zone."""
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date"))
+    return (days * 24 + F.hour(c)).cast("long")
 
 
 def hourly_bytes(t: Tables, cfg: RunConfig) -> DataFrame:
-    """Distinct in-span traffic rows summed to bytes per interface and local hour."""
-    rows = _traffic(t, cfg).withColumn("hour", hour_of())
+    """Distinct traffic rows summed to bytes per interface and local hour, over the whole history."""
+    rows = with_believed_hours(local_traffic(t, cfg))
     rows = dedupe_by_group(rows, ["interface_id", "hour"])
     zero = F.lit(0.0)
     b = F.coalesce(nan_to_null(F.col("in_total_bytes")), zero) + F.coalesce(nan_to_null(F.col("out_total_bytes")), zero)
@@ -43,32 +64,33 @@ def hourly_bytes(t: Tables, cfg: RunConfig) -> DataFrame:
 
 
 def trend_models(hourly: DataFrame) -> DataFrame:
-    """Least-squares line ``bytes ~ a + b * hour`` per interface, from five sums per interface."""
+    """A line ``bytes ~ a + b * hour`` per interface, from its means, variance and covariance.
+
+    The slope is shrunk towards zero where the history is too short to show a trend.
+    """
     x = _hour_index(F.col("hour")).cast("double")
     y = F.col("bytes")
     stats = hourly.groupBy("interface_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-        F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"), F.max(x).alias("last_x"),
+        F.count(F.lit(1)).alias("n"), F.avg(x).alias("mx"), F.avg(y).alias("my"),
+        F.var_pop(x).alias("vx"), F.covar_pop(x, y).alias("cxy"), F.max(x).alias("last_x"),
     )
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when((F.col("n") >= 3) & (denom != 0), (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
+    slope = F.col("cxy") / (F.col("vx") + F.lit(TREND_PRIOR))
     return stats.select(
         "interface_id", "n", "last_x",
         slope.alias("slope"),
-        ((F.col("sy") - slope * F.col("sx")) / F.col("n")).alias("intercept"),
+        (F.col("my") - slope * F.col("mx")).alias("intercept"),
     )
 
 
 def traffic_forecast(t: Tables, cfg: RunConfig, horizon_hours: int = 6) -> DataFrame:
     """Bytes per interface for each of the next ``horizon_hours`` hours after its last hour.
 
-    A per-interface trend line (flat mean with fewer than three hours of
-    history), clipped at zero.
+    A per-interface trend line, clipped at zero; every interface gets one.
     """
     models = trend_models(hourly_bytes(t, cfg))
     ahead = models.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))))
     x = F.col("last_x") + F.col("horizon")
-    hour = F.timestamp_seconds(x * F.lit(3600)).cast("timestamp_ntz")
+    hour = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), x.cast("int"), F.lit(0), F.lit(0))
     return ahead.select(
         "interface_id",
         hour.alias("hour"),
@@ -81,19 +103,27 @@ def traffic_forecast(t: Tables, cfg: RunConfig, horizon_hours: int = 6) -> DataF
 # --------------------------------------------------------------------------- anomalies
 
 
-def traffic_anomaly_detector(t: Tables, cfg: RunConfig, threshold: float = 3.0, min_hours: int = 6) -> DataFrame:
-    """Hours whose bytes depart from the interface's normal hourly profile by more than ``threshold`` deviations.
+def traffic_anomaly_detector(t: Tables, cfg: RunConfig, threshold: float = 3.0) -> DataFrame:
+    """Hours whose bytes depart from the interface's other hours by more than ``threshold`` deviations.
 
-    The profile is the interface's mean and population standard deviation of
-    hourly bytes; interfaces with fewer than ``min_hours`` hours are not judged.
+    Each hour is judged against the mean and standard deviation of the others,
+    so that it cannot hide in its own profile.  With fewer than two differing
+    others there is nothing to depart from.
     """
     hourly = hourly_bytes(t, cfg)
     profile = hourly.groupBy("interface_id").agg(
-        F.avg("bytes").alias("expected_bytes"), F.stddev_pop("bytes").alias("_sd"), F.count(F.lit(1)).alias("_n")
+        F.avg("bytes").alias("_mean"), F.var_pop("bytes").alias("_var"), F.count(F.lit(1)).alias("_n")
+    )
+    # Mean and variance without the hour itself, from those of all hours.
+    n, off = F.col("_n"), F.col("bytes") - F.col("_mean")
+    scored = hourly.join(profile.where("_n > 2"), "interface_id").select(
+        "interface_id", "hour", "bytes",
+        (F.col("_mean") - off / (n - 1)).alias("expected_bytes"),
+        (n / (n - 1) * (F.col("_var") - off * off / (n - 1))).alias("_others"),
+        (F.col("_var") * 1e-9).alias("_least"),
     )
-    scored = hourly.join(profile, "interface_id").where((F.col("_n") >= min_hours) & (F.col("_sd") > 0))
-    z = (F.col("bytes") - F.col("expected_bytes")) / F.col("_sd")
-    return scored.select("interface_id", "hour", "bytes", "expected_bytes", z.alias("z")).where(F.abs(F.col("z")) > threshold)
+    z = (F.col("bytes") - F.col("expected_bytes")) / F.sqrt("_others")
+    return scored.where("_others > _least").select("interface_id", "hour", "bytes", "expected_bytes", z.alias("z")).where(F.abs(F.col("z")) > threshold)
 
 
 # --------------------------------------------------------------------------- tickets
@@ -129,6 +159,20 @@ def fit_fault_classifier(help_desk: DataFrame):
     return _fault_pipeline().fit(indexer.transform(labelled)), list(indexer.labels)
 
 
+def beats_most_common(help_desk: DataFrame) -> bool:
+    """Whether the classifier, fitted on four fifths of the incidents, beats the most common category on the rest."""
+    rows = help_desk.where(F.col("fault_category").isin(list(CANONICAL_FAULTS))).dropDuplicates(["incident_number"])
+    held_out = F.pmod(F.xxhash64("incident_number"), F.lit(5)) == 0
+    if rows.where(~held_out).select("fault_category").distinct().count() < 2:
+        return False
+    model, labels = fit_fault_classifier(rows.where(~held_out))
+    scored = model.transform(_ticket_features(rows.where(held_out)))
+    named = IndexToString(inputCol="prediction", outputCol="guess", labels=labels).transform(scored)
+    # Labels are sorted by frequency: the first is the most common.
+    right = named.agg(F.count_if(F.col("guess") == F.col("fault_category")), F.count_if(F.col("fault_category") == labels[0])).first()
+    return right[0] > right[1]
+
+
 def spelling_key(c):
     """Category text compared without case, accents or surrounding spaces."""
     return F.translate(F.lower(F.trim(c)), "áéíóúü", "aeiouu")
@@ -140,7 +184,9 @@ def ticket_fault_classifier(t: Tables, cfg: RunConfig) -> DataFrame:
     A variant whose spelling key equals a canonical category's takes that
     category (``method = 'spelling'``); the rest (NULL, unknown text) take the
     prediction of a classifier trained on the canonical rows from the
-    description and the impact, priority and status codes (``method = 'model'``).
+    description and the impact, priority and status codes (``method = 'model'``),
+    or the most common category (``method = 'most_common'``) unless the classifier
+    is right more often than that on incidents it has not seen.
     """
     model, labels = fit_fault_classifier(t.help_desk)
     canon = t.spark.createDataFrame([(c,) for c in CANONICAL_FAULTS], "canonical string").select(
@@ -156,9 +202,13 @@ def ticket_fault_classifier(t: Tables, cfg: RunConfig) -> DataFrame:
     )
     unknown = keyed.where(F.col("canonical").isNull()).drop("_key", "canonical")
     scored = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels).transform(model.transform(unknown))
+    probability = vector_to_array("probability")
     by_model = scored.select(
         "incident_number", "fault_category", "predicted_category",
-        F.lit("model").alias("method"), F.array_max(vector_to_array("probability")).alias("confidence"),
+        F.lit("model").alias("method"), F.array_max(probability).alias("confidence"),
+    ) if beats_most_common(t.help_desk) else scored.select(
+        "incident_number", "fault_category", F.lit(labels[0]).alias("predicted_category"),
+        F.lit("most_common").alias("method"), probability[0].alias("confidence"),
     )
     out = by_spelling.unionByName(by_model)
     return out.select(
@@ -171,9 +221,11 @@ def ticket_fault_classifier(t: Tables, cfg: RunConfig) -> DataFrame:
 
 
 def node_hour_features(t: Tables) -> DataFrame:
-    """Per node and local hour: CPU, memory and response features, and whether the next hour had total loss."""
-    resp = in_span(t.response_samples).withColumn("hour", hour_of())
-    cpu = in_span(t.cpu_samples).withColumn("hour", hour_of())
+    """Per node and local hour: CPU, memory and response features, and whether the next hour had total loss.
+
+    The label is NULL where the node sent no response sample in the next hour.
+    """
+    resp, cpu = with_believed_hours(t.response_samples), with_believed_hours(t.cpu_samples)
     loss = nan_to_null(F.col("percent_loss"))
     r = resp.groupBy("node_id", "hour").agg(
         F.avg(nan_to_null(F.col("avg_response_time"))).alias("avg_response_time"),
@@ -191,7 +243,7 @@ def node_hour_features(t: Tables) -> DataFrame:
     nxt = F.lead("had_outage").over(Window.partitionBy("node_id").orderBy("hour"))
     nxt_hour = F.lead("hour").over(Window.partitionBy("node_id").orderBy("hour"))
     one_hour = F.make_dt_interval(F.lit(0), F.lit(1), F.lit(0), F.lit(0))
-    label = F.when(nxt_hour == F.col("hour") + one_hour, F.coalesce(nxt.cast("double"), F.lit(0.0))).otherwise(F.lit(0.0))
+    label = F.when(nxt_hour == F.col("hour") + one_hour, nxt.cast("double"))
     return joined.select(
         "node_id", "hour", *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in OUTAGE_FEATURES], label.alias("label")
     )
@@ -200,7 +252,7 @@ def node_hour_features(t: Tables) -> DataFrame:
 def fit_outage_model(features: DataFrame):
     assembler = VectorAssembler(inputCols=list(OUTAGE_FEATURES), outputCol="features")
     lr = LogisticRegression(maxIter=50, regParam=0.01)
-    return Pipeline(stages=[assembler, lr]).fit(features)
+    return Pipeline(stages=[assembler, lr]).fit(features.where("label is not null"))
 
 
 def node_outage_predictor(t: Tables, cfg: RunConfig, threshold: float = 0.5) -> DataFrame:

@@ -77,29 +77,27 @@ def seed_status_log(wh: Warehouse, log: DataFrame) -> None:
 def run_snapshot_job(t: Tables, cfg: RunConfig, wh: Warehouse, name: str) -> dict[str, int]:
     """One run of a snapshot job: fact append, history append and purge, audit copy.
 
-    For node health, status changes are logged against the warehouse status
-    log (excluding rows of this same run, so a retry emits the same rows)
-    and the log is purged at 24 h.
+    For node health, status changes are logged against the warehouse status log,
+    which is purged at 24 h once everything else is stored.  A run that was
+    already stored logs nothing new: the log it compared with is purged by then.
     """
     compute, _ = SNAPSHOTS[name]
     run = run_id(cfg.as_of)
     batch = compute(t, cfg).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        result = {}
+        if name == "node_health":
+            log_table = wh.status_log()
+            logged = log_table.runs().get(run)
+            if logged is None and run not in wh.fact(name).runs():
+                logged = log_table.write_run(status.status_changes(batch, log_table.read(), cfg.as_of), run)
+            result["changed"] = logged.rows if logged else 0
         fact = dual_write(batch, wh.fact(name), wh.history(name), run)
         wh.history(name).expire_before(_cutoff(cfg))
         write_batch_audit(batch, wh.audit(name), run)
-        result = {"rows": fact.rows}
         if name == "node_health":
-            log_table = wh.status_log()
-            prior = {r: e for r, e in log_table.runs().items() if r != run}
-            log = t.spark.read.schema(log_table.schema).parquet(*[e.path for e in prior.values()]) if prior else (
-                t.spark.createDataFrame([], log_table.schema)
-            )
-            changes = status.status_changes(batch, log, cfg.as_of)
-            entry = log_table.write_run(changes, run)
             log_table.expire_before(_cutoff(cfg))
-            result["changed"] = entry.rows
-        return result
+        return {"rows": fact.rows, **result}
     finally:
         batch.unpersist()
 

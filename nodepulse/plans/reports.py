@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from nodepulse.config import SPAN_END, SPAN_START, RunConfig
 from nodepulse.functions.scalars import nan_to_null
-from nodepulse.functions.time import ntz, to_local_time
+from nodepulse.functions.time import instant_of_local, ntz, to_local_time
 from nodepulse.operators.sequences import consecutive_gaps, islands
 from nodepulse.plans.snapshots import local_traffic
 from nodepulse.schemas import CPU_MEASURES, ERROR_MEASURES, RESPONSE_MEASURES, TRAFFIC_MEASURES
@@ -43,8 +43,7 @@ def _skip_bad(c: str) -> Column:
 
 def _traffic(t: Tables, cfg: RunConfig) -> DataFrame:
     """In-span traffic rows in local time; the span also bounds the raw UTC column so it is pushed down."""
-    lo = F.convert_timezone(F.lit(cfg.local_offset), F.lit("UTC"), ntz(SPAN_START)).cast("timestamp")
-    hi = F.convert_timezone(F.lit(cfg.local_offset), F.lit("UTC"), ntz(SPAN_END)).cast("timestamp")
+    lo, hi = instant_of_local(SPAN_START, cfg.local_offset), instant_of_local(SPAN_END, cfg.local_offset)
     raw = t.traffic_samples.where((F.col("sampled_at_utc") >= lo) & (F.col("sampled_at_utc") <= hi))
     local = raw.withColumn("sampled_at", to_local_time(F.col("sampled_at_utc"), cfg.local_offset)).drop("sampled_at_utc")
     return in_span(local)

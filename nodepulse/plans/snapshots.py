@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from nodepulse.config import RunConfig
 from nodepulse.functions.scalars import nan_to_null, truncate_to_long
-from nodepulse.functions.time import ntz, shift_time, to_local_time
+from nodepulse.functions.time import instant_of_local, ntz, shift_time, to_local_time
 from nodepulse.operators.filters import conform_columns
 from nodepulse.operators.gapfill import gap_fill
 from nodepulse.operators.joins import band_join, interface_catalog, latest_per_key, scope_to_tenant
@@ -149,10 +149,6 @@ def cpu_snapshot(t: Tables, cfg: RunConfig, ticks: TickSpec | None = None) -> Da
 # --------------------------------------------------------------------------- interfaces
 
 
-def _utc_instant(cfg: RunConfig, local):
-    return F.convert_timezone(F.lit(cfg.local_offset), F.lit("UTC"), local).cast("timestamp")
-
-
 def local_traffic(t: Tables, cfg: RunConfig, ticks: TickSpec | None = None) -> DataFrame:
     """Traffic rows with ``sampled_at`` in local wall-clock time.
 
@@ -161,8 +157,8 @@ def local_traffic(t: Tables, cfg: RunConfig, ticks: TickSpec | None = None) -> D
     """
     tr = t.traffic_samples
     if ticks is not None:
-        lower = _utc_instant(cfg, shift_time(ntz(ticks.first), -cfg.lookback_seconds))
-        upper = _utc_instant(cfg, ntz(ticks.last_tick))
+        lower = shift_time(instant_of_local(ticks.first, cfg.local_offset), -cfg.lookback_seconds)
+        upper = instant_of_local(ticks.last_tick, cfg.local_offset)
         tr = tr.where((F.col("sampled_at_utc") > lower) & (F.col("sampled_at_utc") <= upper))
     return tr.withColumn("sampled_at", to_local_time(F.col("sampled_at_utc"), cfg.local_offset)).drop("sampled_at_utc")
 

@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 
@@ -159,9 +159,9 @@ class RunTable:
         if self.partition_column:
             pc = self.partition_column
             df.select(*self.schema.fieldNames(), pc).write.mode("errorifexists").partitionBy(pc).parquet(path)
-            discovered = self.spark.read.parquet(path)
-            if pc in discovered.columns:
-                parts = tuple(sorted(str(r[0]) for r in discovered.select(pc).distinct().collect()))
+            # The schema is given, not discovered, so that an empty batch can be read too.
+            written = self.spark.read.schema(StructType([*self.schema.fields, StructField(pc, StringType())])).parquet(path)
+            parts = tuple(sorted(str(r[0]) for r in written.select(pc).distinct().collect()))
         else:
             df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
         staged = self.spark.read.schema(self.schema).parquet(path)

@@ -1,6 +1,5 @@
 """Learned reports: closed-form models against brute force, classifiers on held-out rows."""
 
-import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -21,14 +20,13 @@ def _hourly(t):
     return pdf
 
 
-def test_forecast_follows_least_squares_line(t):
+def test_forecast_follows_shrunk_line(t):
     pdf = _hourly(t)
     got = learning.traffic_forecast(t, RunConfig(), horizon_hours=2).toPandas()
     for iface, g in list(pdf.groupby("interface_id"))[:25]:
-        if len(g) >= 3:
-            slope, intercept = np.polyfit(g["x"], g["bytes"], 1)
-        else:
-            slope, intercept = 0.0, g["bytes"].mean()
+        together = ((g["x"] - g["x"].mean()) * (g["bytes"] - g["bytes"].mean())).mean()
+        slope = together / (g["x"].var(ddof=0) + learning.TREND_PRIOR)
+        intercept = g["bytes"].mean() - slope * g["x"].mean()
         for _, row in got[got.interface_id == iface].iterrows():
             x = g["x"].max() + row["horizon"]
             assert row["forecast_bytes"] == pytest.approx(max(intercept + slope * x, 0.0), rel=1e-6, abs=1e-3)
@@ -38,10 +36,10 @@ def test_anomalies_match_brute_force(t):
     pdf = _hourly(t)
     want = set()
     for iface, g in pdf.groupby("interface_id"):
-        sd = g["bytes"].std(ddof=0)
-        if len(g) >= 6 and sd > 0:
-            z = (g["bytes"] - g["bytes"].mean()) / sd
-            want |= {(iface, h) for h, zz in zip(g["hour"], z) if abs(zz) > 3}
+        for i, row in g.iterrows():
+            others = g["bytes"].drop(i)
+            if len(others) > 1 and others.std(ddof=0) > 0 and abs(row["bytes"] - others.mean()) > 3 * others.std(ddof=0):
+                want.add((iface, row["hour"]))
     got = {(r.interface_id, r.hour) for r in learning.traffic_anomaly_detector(t, RunConfig()).collect()}
     assert got == {(i, h.to_pydatetime()) for i, h in want}
 
@@ -68,7 +66,7 @@ def test_fault_fill_recovers_respelled_held_out_categories(spark, t):
 def test_fault_model_predicts_canonical_categories(spark, t):
     got = learning.ticket_fault_classifier(t, RunConfig()).collect()
     nulls = [r for r in got if r.fault_category is None]
-    assert nulls and all(r.method == "model" and r.predicted_category in learning.CANONICAL_FAULTS for r in nulls)
+    assert nulls and all(r.method in ("model", "most_common") and r.predicted_category in learning.CANONICAL_FAULTS for r in nulls)
     again = {r.incident_number: r.predicted_category for r in learning.ticket_fault_classifier(t, RunConfig()).collect()}
     assert again == {r.incident_number: r.predicted_category for r in got}
 
@@ -83,5 +81,20 @@ def test_outage_predictor_beats_no_skill_on_held_out_hours(spark):
     split = F.lit(last).cast("timestamp_ntz") - F.make_dt_interval(F.lit(0), F.lit(8), F.lit(0), F.lit(0))
     model = learning.fit_outage_model(feats.where(F.col("hour") < split))
     scored = model.transform(feats.where(F.col("hour") >= split))
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(scored)
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(scored.where("label is not null"))
     assert auc > 0.5
+
+
+def test_other_weeks_are_learned_from_too(t):
+    """The same rows a month later give the same models, a month later."""
+
+    class Later:
+        def __getattr__(self, name):
+            rows = getattr(t, name)
+            late = {c: F.expr(f"{c} + interval 28 days") for c in ("sampled_at", "sampled_at_utc") if c in rows.columns}
+            return rows.withColumns(late)
+
+    for report in (learning.traffic_forecast, learning.traffic_anomaly_detector, learning.node_outage_predictor):
+        now, later = report(t, RunConfig()), report(Later(), RunConfig())
+        assert later.count() == now.count() > 0
+        assert (later.agg(F.min("hour")).first()[0] - now.agg(F.min("hour")).first()[0]).days == 28

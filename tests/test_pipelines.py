@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nodepulse.config import RunConfig
-from nodepulse.plans import people, pipelines, snapshots
+from nodepulse.plans import people, pipelines, snapshots, status
 from nodepulse.plans.pipelines import Warehouse
 from nodepulse.schemas import INPUT_SCHEMAS, NODE_HEALTH_COLUMNS
 from nodepulse.sources.files import read_csv_back
@@ -140,3 +140,14 @@ def test_empty_batch_replaces_audit_copy(spark, warehouse):
     write_batch_audit(spark.createDataFrame([(1, dt.datetime(2026, 3, 2))], schema), audit, "r1")
     write_batch_audit(spark.createDataFrame([], schema), audit, "r2")
     assert audit.read().count() == 0 and list(audit.runs()) == ["r2"]
+
+
+def test_rerun_of_status_job_logs_nothing_new(spark, sf0001, warehouse):
+    """Nodes last logged over a day ago are purged by the run, and a rerun must not take them for new."""
+    t, cfg = Tables(spark, sf0001), RunConfig()
+    health = pipelines.SNAPSHOTS["node_health"][0](t, cfg)
+    old = status.new_statuses(health).withColumn("changed_at", F.expr("timestamp_ntz '2026-03-01 11:00:00'"))
+    pipelines.seed_status_log(warehouse, old)
+    assert pipelines.run_snapshot_job(t, cfg, warehouse, "node_health")["changed"] == 0
+    assert pipelines.run_snapshot_job(t, cfg, warehouse, "node_health")["changed"] == 0
+    assert warehouse.status_log().read().count() == 0

@@ -1,5 +1,6 @@
 """Each stream, fed in arrival order over several files and restarted midway, equals its batch job."""
 
+import datetime
 import os
 import tempfile
 import time
@@ -132,3 +133,14 @@ def test_late_rows_extend_and_bridge_sessions(spark):
     got = [(r.session_start, r.session_end, r.samples) for r in stream.result().where("node_id = 7").collect()]
     assert got == [(t0, t0 + dt.timedelta(seconds=1100), 6)]
     assert stream.result().where("node_id = 8").count() == 1
+
+
+def test_pairs_survive_batches_of_one_feed_and_empty_ones(spark):
+    """Made-up rows: the responses of a node arrive first, nothing next, and its CPU rows last."""
+    stream = continuous.PairStream(spark, tempfile.mkdtemp(prefix="nodepulse-pairs-"))
+    columns = "_feed string, node_id long, sampled_at timestamp_ntz, avg_response_time double, availability double, cpu_sampled_at timestamp_ntz, avg_load double, percent_memory_used double"
+    first, later = datetime.datetime(2026, 3, 2, 23, 59, 0), datetime.datetime(2026, 3, 3, 0, 1, 0)
+    stream.process(spark.createDataFrame([("r", 1, first, 5.0, 100.0, None, None, None)], columns), 0)
+    stream.process(spark.createDataFrame([], columns), 1)
+    stream.process(spark.createDataFrame([("c", 1, None, None, None, later, 7.0, 8.0)], columns), 2)
+    assert [tuple(r) for r in stream.pairs.read().collect()] == [(1, first, later, 5.0, 100.0, 7.0, 8.0)]
