@@ -133,8 +133,8 @@ def fingerprint_links(distinct: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(values[rows])], ["key", "value"])
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if table.num_rows:
+        if found := list(batches):
+            table = pa.Table.from_batches(found)
             groups = table["group"].to_numpy()
             a, b = _spanning_links(table["value"].to_numpy().view(np.uint64), groups)
             yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
