@@ -173,7 +173,9 @@ def repeated_spans(docs: DataFrame, span: int = SPAN, doc_id: str = "doc_id", te
     keys = anchors.groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), (F.min("context") == F.max("context")).alias("whole")
     )
-    shared = written(anchors.join(keys.where("n > 1").select("key", "whole"), "key"), "anchors")
+    # Written first, so that both sides of the join are shuffled for it and Spark can split a hot key.
+    keys = written(keys.where("n > 1").select("key", "whole"), "keys")
+    shared = written(anchors.join(keys, "key"), "anchors")
     covered = [F.col("doc_id"), F.col("start"), (F.col("start") + F.col("windows") - 1 + span).alias("end")]
 
     # Different contexts of one anchor: one of each is compared with the others.
