@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nodepulse.llm.tables import small_batches, written
-from nodepulse.llm.word_ids import WordEncoder
+from nodepulse.llm.word_ids import worker_encoder
 
 
 @dataclass
@@ -72,7 +72,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int, doc_i
     small_batches(docs.sparkSession)
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen, task = WordEncoder(tokenizer), defaultdict(int), TaskContext.get().partitionId()
+        encoder, seen, task = worker_encoder(tokenizer), defaultdict(int), TaskContext.get().partitionId()
         for batch in batches:
             rows = []
             for key, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nodepulse.llm.tables import small_batches
-from nodepulse.llm.word_ids import WordEncoder
+from nodepulse.llm.word_ids import worker_encoder
 
 SHARD_TOKENS = 2_000_000
 # Each round counts all pairs once and replaces up to this many.
@@ -145,7 +145,7 @@ def write_token_shards(
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, shard = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, shard = worker_encoder(tokenizer), TaskContext.get().partitionId(), 0
         vocabulary = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
         end, keys, ids, size, schema = np.array([end_id], np.uint32), [], [], 0, None
         for batch in batches:

@@ -2,7 +2,7 @@
 
 A tokenizer's split pattern never joins a word to the white space after it, so a
 text's ids are those of its pieces: white space with the word that follows.
-Texts are made of few distinct words, and encoding those once per task saves
+Texts are made of few distinct words, and encoding those once per worker saves
 most of the work.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer
 # space: texts with these are encoded in one piece.
 UNUSUAL_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200b\u2028\u2029\u202f\u205f\u3000]")
 PIECE = re.compile(r"[ \t\n\r\f\v]*[^ \t\n\r\f\v]+|[ \t\n\r\f\v]+")
-# Distinct words kept by one task before it starts afresh.
+# Distinct words kept by one worker before it starts afresh.
 MAX_WORDS = 1_000_000
 
 
@@ -83,3 +84,9 @@ class WordEncoder:
             total = int(ends[-1]) if len(ends) else 0
             out.append(self.ids[np.arange(total) + np.repeat(starts - (ends - sizes), sizes)])
         return out
+
+
+@cache
+def worker_encoder(path: str) -> WordEncoder:
+    """The encoder that all tasks of one Python worker share, with the words they have met."""
+    return WordEncoder(path)
