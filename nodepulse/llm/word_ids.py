@@ -34,6 +34,7 @@ class WordEncoder:
         self.separator = "\n" if newline else " \x01 "
         self.mark = (newline or self._encode(["\x01"])[0])[-1]
         self.keeps_space = bool(newline)
+        self._find_letters()
         self._forget()
 
     def _encode(self, texts: Sequence[str]) -> list[list[int]]:
@@ -44,25 +45,58 @@ class WordEncoder:
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words in long strings, and one by one where that is ambiguous."""
+    def _find_letters(self) -> None:
+        """Find the letters whose runs the tokenizer always takes for one word, and how its model spells them."""
+        normalize = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+
+        def split(text: str) -> list[str]:
+            whole = self.tokenizer.pre_tokenizer
+            return [part for part, _ in whole.pre_tokenize_str(normalize(text))] if whole else []
+
+        spelled = {c: split(c) for c in map(chr, range(ord("A"), 0x250)) if c.isalpha()}
+        letters = "".join(c for c, parts in spelled.items() if len(parts) == 1)
+        self.spelling = {ord(c): spelled[c][0] for c in letters}
+        # A run may also end before these.
+        ends = "".join(c for c in map(chr, range(0x21, 0x7F)) if not c.isalpha() and split("a" + c) == split("a") + split(c))
+        run = letters.translate(self.spelling)
+        if not ends or split(letters) != [run]:
+            self.letters_first = re.compile(r"(?!)")
+            return
+        space = split(" " + letters)[0].removesuffix(run)
+        self.spelling[ord(" ")] = space
+        self.letters_first = re.compile(f"({' ?' if space else ''}[{letters}]+)((?:[{re.escape(ends)}].*)?)", re.DOTALL)
+
+    def _encode_apart(self, words: list[str]) -> dict[str, list[int]]:
+        """Encode words in long strings, and one by one where that is ambiguous."""
         plain = [w for w in words if self.separator.strip(" ") not in w]
         ids = dict.fromkeys(words)
         for i in range(0, len(plain), 1000):
             some = plain[i : i + 1000]
             [joined] = self._encode([self.separator.join(some) + self.separator])
-            joined = np.array(joined, np.uint32)
-            ends = np.flatnonzero(joined == self.mark)
+            ends = np.flatnonzero(np.array(joined, np.uint32) == self.mark).tolist()
             if len(ends) == len(some):
-                for word, a, b in zip(some, [0, *(ends[:-1] + 1).tolist()], ends.tolist()):
+                for word, a, b in zip(some, [0, *(e + 1 for e in ends[:-1])], ends):
                     ids[word] = joined[a:b]
         rest = [w for w in words if ids[w] is None]
-        ids.update(zip(rest, (np.array(x, np.uint32) for x in self._encode(rest))))
+        ids.update(zip(rest, self._encode(rest)))
+        return ids
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words: leading letters with the model alone, which is much faster, and what follows apart."""
+        found = [self.letters_first.fullmatch(w) for w in words]
+        parts = [m.groups() if m else ("", w) for m, w in zip(found, words)]
+        others = self._encode_apart(sorted({rest for _, rest in parts if rest}))
+        others[""] = []
+        tokenize, flat, ends = self.tokenizer.model.tokenize, [], []
+        for letters, rest in parts:
+            if letters:
+                flat += [token.id for token in tokenize(letters.translate(self.spelling))]
+            flat += others[rest]
+            ends.append(len(flat))
         known = len(self.places)
         self.places.update(zip(words, range(known, known + len(words))))
-        sizes = np.array([len(ids[w]) for w in words], np.int64)
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-        self.ids = np.concatenate([self.ids, *(ids[w] for w in words)])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.array(ends, np.int64)])
+        self.ids = np.concatenate([self.ids, np.array(flat, np.uint32)])
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; a NULL text has none."""
