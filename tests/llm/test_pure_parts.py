@@ -20,6 +20,8 @@ def test_word_by_word_ids_equal_those_of_whole_texts(name):
     whole.encode_special_tokens = True
     pick = random.Random(1)
     texts = ["", "<|endoftext|> a", "日本語 テ　ス", "\x1c x\x01 \x01", *("".join(pick.choices(" \n\tab'st.,1é\xa0\x01", k=n)) for n in range(400))]
+    # Accents as own characters, letters that change their length in lower case, and marks that follow letters.
+    texts += ["".join(pick.choices(["a", "Zé", "e\u0301", "İ", "Σ", "ß", "д", "'ll", "=\u0338", "…", ".", "7", "_", " ", "\n"], k=n)) for n in range(200)]
     assert [x.tolist() for x in WordEncoder(path).encode(texts)] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
 
 
