@@ -10,10 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodepulse.llm.byte_network import ByteNetwork, probabilities, train
+from nodepulse.llm.tables import small_batches
 
 UNDETERMINED = "und"
 SEGMENT = 128
@@ -101,6 +102,7 @@ def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], l
 
 def language_of(model: LanguageModel, text: Column) -> Column:
     """A struct ``lang, score`` for each text: ``und`` with score 0 if it is NULL or has no letter."""
+    small_batches(SparkSession.active())
 
     @F.pandas_udf("lang string, score double")
     def label(texts: pd.Series) -> pd.DataFrame:
