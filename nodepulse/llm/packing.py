@@ -86,6 +86,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int, doc_i
                 yield pa.RecordBatch.from_arrays(
                     columns, ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "task", "task_rank"]
                 )
+        # The worker lives on and runs other steps, which need the memory.
+        encoder.forget()
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()

@@ -35,12 +35,13 @@ class WordEncoder:
         self.mark = (newline or self._encode(["\x01"])[0])[-1]
         self.keeps_space = bool(newline)
         self._find_letters()
-        self._forget()
+        self.forget()
 
     def _encode(self, texts: Sequence[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Give back the memory of the words met so far."""
         self.places: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
@@ -101,7 +102,7 @@ class WordEncoder:
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; a NULL text has none."""
         if len(self.places) > MAX_WORDS:
-            self._forget()
+            self.forget()
         find = PIECE.findall if self.keeps_space else str.split
         pieces = [None if UNUSUAL_SPACE.search(t or "") else find(t or "") for t in texts]
         new = {w for p in pieces if p for w in p}.difference(self.places)
