@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nodepulse import schemas
 from nodepulse.config import RunConfig
-from nodepulse.plans import history, learning, lookups, people, pipelines, reports, sketches, snapshots, status, tickets
+from nodepulse.plans import capacity, history, inventory, learning, lookups, people, pipelines, reports, service_levels, sketches, snapshots, status, tickets
 from nodepulse.session import scratch_path
 from nodepulse.streaming import continuous, ticked
 from nodepulse.sources.tables import Tables
@@ -306,3 +306,24 @@ def final_status_log(spark: SparkSession, base: str) -> DataFrame:
     """The status log kept after replaying the status job over the node health schedule."""
     t, cfg = Tables(spark, base), RunConfig()
     return history.final_status_log(t, cfg, history.replay_status_changes(t, cfg))
+
+
+def interface_traffic_daily(spark: SparkSession, base: str) -> DataFrame:
+    return capacity.interface_traffic_daily(Tables(spark, base), RunConfig())
+
+
+def link_capacity_outlook(spark: SparkSession, base: str) -> DataFrame:
+    return capacity.link_capacity_outlook(Tables(spark, base))
+
+
+def tenant_sla_report(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return service_levels.tenant_sla_report(t.status_log, t.node_props)
+
+
+def inventory_audit(spark: SparkSession, base: str) -> DataFrame:
+    return inventory.inventory_audit(Tables(spark, base))
+
+
+def ticket_backlog_by_age(spark: SparkSession, base: str) -> DataFrame:
+    return tickets.ticket_backlog_by_age(Tables(spark, base), RunConfig())

@@ -126,7 +126,7 @@ def newest_tenant_tickets(t: Tables, cfg: RunConfig, n: int = 5) -> DataFrame:
 
 def ticket_duration_by_fault_type(t: Tables, cfg: RunConfig) -> DataFrame:
     """Per fault type code: incidents, closed incidents, mean and max resolution hours of closed ones."""
-    rows = tenant_tickets(t.help_desk, cfg).distinct()
+    rows = tenant_tickets(t.help_desk, cfg).dropDuplicates(["incident_number"])
     closed = F.col("closed_date").isNotNull()
     hours = F.when(closed, duration_hours(F.col("submit_date"), F.col("closed_date")))
     return rows.groupBy(fault_type_id(F.col("fault_category")).alias("fault_type_id")).agg(
@@ -157,3 +157,21 @@ def ticket_volume_hourly(t: Tables, cfg: RunConfig) -> DataFrame:
         F.count(F.lit(1)).alias("submitted"),
         F.count_if(F.col("closed_date").isNull()).alias("open"),
     )
+
+
+def ticket_backlog_by_age(t: Tables, cfg: RunConfig, min_age_hours: tuple[int, ...] = (0, 4, 24, 168, 720)) -> DataFrame:
+    """Tenant incidents open at the run time per age bucket, empty buckets included."""
+    end = epoch_of_local(cfg.as_of, cfg.local_offset)
+    rows = tenant_tickets(t.help_desk, cfg).select("incident_number", "submit_date", "closed_date")
+    closed = F.col("closed_date")
+    still_open = rows.dropDuplicates(["incident_number"]).where((F.col("submit_date") <= end) & (closed.isNull() | (closed > end)))
+    hours = (F.lit(end) - F.col("submit_date")) / 3600
+    bounds = F.array(*[F.lit(h) for h in min_age_hours])
+    bucket = F.array_max(F.filter(bounds, lambda bound: bound <= F.col("hours")))
+    counted = still_open.select(hours.alias("hours")).groupBy(bucket.alias("min_age_hours")).agg(
+        F.count(F.lit(1)).alias("tickets"), F.max("hours").alias("oldest_hours")
+    )
+    every = t.spark.range(1).select(F.explode(bounds).alias("min_age_hours"))
+    return every.join(counted, "min_age_hours", "left").select(
+        "min_age_hours", F.coalesce("tickets", F.lit(0)).alias("tickets"), "oldest_hours"
+    )

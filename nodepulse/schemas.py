@@ -59,6 +59,10 @@ INPUT_SCHEMAS: dict[str, StructType] = {
     "error_samples": _struct(
         ("node_id", L), ("sampled_at", NTZ), ("interface_id", L), *[(m, D) for m in ERROR_MEASURES], ("weight", D)
     ),
+    "traffic_archive": _struct(
+        ("interface_id", L), ("hour", NTZ), ("in_bytes", D), ("out_bytes", D), ("in_pkts", D), ("out_pkts", D),
+        ("peak_in_bps", D), ("peak_out_bps", D), ("samples", L),
+    ),
     "status_log": _struct(("node_id", L), ("status", L), ("changed_at", NTZ)),
     "help_desk": _struct(
         ("incident_number", S), ("submitter", S), ("responsible_party", S), ("assignee", S),
