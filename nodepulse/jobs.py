@@ -18,6 +18,11 @@ from nodepulse.streaming import continuous, ticked
 from nodepulse.sources.tables import Tables
 
 
+def _warehouse(spark: SparkSession, label: str) -> pipelines.Warehouse:
+    """A fresh warehouse for one run's tables."""
+    return pipelines.Warehouse(spark, scratch_path(spark, label))
+
+
 def node_health_snapshot(spark: SparkSession, base: str) -> DataFrame:
     return snapshots.node_health_snapshot(Tables(spark, base), RunConfig())
 
@@ -75,15 +80,27 @@ def node_health_batch_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def purge_status_log(spark: SparkSession, base: str) -> DataFrame:
-    return status.purge_status_log(Tables(spark, base), RunConfig())
+    """Rewrite the stored status log without rows older than a day."""
+    t, cfg, wh = Tables(spark, base), RunConfig(), _warehouse(spark, "purge-status-log")
+    pipelines.seed_status_log(wh, t.status_log)
+    return pipelines.rewrite_status_log(
+        wh.status_log(), lambda log: status.purge_expired(log, "changed_at", cfg.ttl_seconds, cfg.as_of)
+    )
 
 
 def delete_foreign_node_status(spark: SparkSession, base: str) -> DataFrame:
-    return status.delete_foreign_node_status(Tables(spark, base), RunConfig())
+    """Rewrite the stored status log without nodes of other tenants."""
+    t, cfg, wh = Tables(spark, base), RunConfig(), _warehouse(spark, "delete-foreign-status")
+    pipelines.seed_status_log(wh, t.status_log)
+    return pipelines.rewrite_status_log(wh.status_log(), lambda log: status.delete_foreign_status(log, t.node_props, cfg.tenant))
 
 
 def merge_node_status_state(spark: SparkSession, base: str) -> DataFrame:
-    return status.merge_node_status_state(Tables(spark, base), RunConfig())
+    """Store each node's current status, then merge a run's changes into it."""
+    t, cfg, wh = Tables(spark, base), RunConfig(), _warehouse(spark, "merge-status-state")
+    state = wh.table("state", "node_status", schemas.STATUS_COLUMNS, "changed_at")
+    state.replace_all(status.current_node_status(t.status_log))
+    return pipelines.merge_status_state_job(state, status.node_status_changes(t, cfg), cfg.as_of)
 
 
 def ticket_facts(spark: SparkSession, base: str) -> DataFrame:
@@ -192,19 +209,29 @@ def approx_heavy_interfaces(spark: SparkSession, base: str) -> DataFrame:
 
 
 def backfill_node_health(spark: SparkSession, base: str) -> DataFrame:
-    return history.backfill_node_health(Tables(spark, base), RunConfig())
+    rows = history.backfill_node_health(Tables(spark, base), RunConfig())
+    return pipelines.backfill_history(_warehouse(spark, "backfill-node-health"), "node_health", rows).read()
 
 
 def backfill_interface_traffic(spark: SparkSession, base: str) -> DataFrame:
-    return history.backfill_interface_traffic(Tables(spark, base), RunConfig())
+    rows = history.backfill_interface_traffic(Tables(spark, base), RunConfig())
+    return pipelines.backfill_history(_warehouse(spark, "backfill-traffic"), "traffic", rows).read()
 
 
 def history_retention_sweep(spark: SparkSession, base: str) -> DataFrame:
-    return history.history_retention_sweep(Tables(spark, base), RunConfig(as_of=history.NODE_HEALTH_SCHEDULE.last_tick))
+    """Build the node health history of the whole schedule, then drop run times over a day before its end."""
+    cfg = RunConfig(as_of=history.NODE_HEALTH_SCHEDULE.last_tick)
+    rows = history.backfill_node_health(Tables(spark, base), cfg)
+    table = pipelines.backfill_history(_warehouse(spark, "retention-sweep"), "node_health", rows)
+    table.expire_before(pipelines.expiry_cutoff(cfg))
+    return table.read()
 
 
 def replay_status_changes(spark: SparkSession, base: str) -> DataFrame:
-    return history.replay_status_changes(Tables(spark, base), RunConfig())
+    """Status changes of every run time; the log that they leave is stored beside them."""
+    t, cfg, wh = Tables(spark, base), RunConfig(), _warehouse(spark, "replay-status")
+    emitted = history.replay_status_changes(t, cfg)
+    return pipelines.replay_status_job(wh, t.status_log, emitted, history.NODE_HEALTH_SCHEDULE.last_tick, cfg.ttl_seconds)
 
 
 def flapping_nodes(spark: SparkSession, base: str) -> DataFrame:
@@ -235,8 +262,7 @@ def ingest_response_samples(spark: SparkSession, base: str) -> DataFrame:
     """Load the response feed into a typed table in a fresh folder and read it back."""
     out = scratch_path(spark, "ingest-response")
     pipelines.ingest_response_samples(spark, base, out)
-    typed = pipelines.ingest_response_samples(spark, base).schema
-    return spark.read.parquet(out).select(*typed.fieldNames())
+    return spark.read.parquet(out).select(*schemas.INPUT_SCHEMAS["response_samples"].fieldNames())
 
 
 def _ticked(spark: SparkSession, base: str, job: str, log_status: bool = False) -> ticked.TickedStream:

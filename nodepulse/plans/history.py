@@ -40,11 +40,6 @@ def retained_ticks(schedule: TickSpec, as_of: str, ttl_seconds: int) -> TickSpec
     return TickSpec(start.strftime("%Y-%m-%d %H:%M:%S"), as_of, step)
 
 
-def history_retention_sweep(t: Tables, cfg: RunConfig, schedule: TickSpec = NODE_HEALTH_SCHEDULE) -> DataFrame:
-    """The 24 h node health history at ``as_of``: runs older than ``as_of - ttl`` are gone."""
-    return node_health_snapshot(t, cfg, retained_ticks(schedule, cfg.as_of, cfg.ttl_seconds))
-
-
 # --------------------------------------------------------------------------- status replay
 
 

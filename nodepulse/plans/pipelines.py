@@ -22,6 +22,7 @@ from nodepulse.plans import people, snapshots, status, tickets
 from nodepulse.schemas import (
     CPU_COLUMNS,
     ERROR_COLUMNS,
+    INPUT_SCHEMAS,
     NODE_HEALTH_COLUMNS,
     STATUS_COLUMNS,
     TICKET_COLUMNS,
@@ -31,7 +32,7 @@ from nodepulse.schemas import (
 from nodepulse.sources.files import write_csv
 from nodepulse.sources.runtable import RunTable, run_id
 from nodepulse.sources.sinks import dual_write, write_batch_audit
-from nodepulse.sources.tables import Tables, read_table
+from nodepulse.sources.tables import Tables, check_every_file, read_table, table_path
 
 SNAPSHOTS = {
     "node_health": (snapshots.node_health_snapshot, NODE_HEALTH_COLUMNS),
@@ -64,7 +65,7 @@ class Warehouse:
         return self.table("state", "status_log", STATUS_COLUMNS, "changed_at")
 
 
-def _cutoff(cfg: RunConfig) -> _dt.datetime:
+def expiry_cutoff(cfg: RunConfig) -> _dt.datetime:
     return parse_local(cfg.as_of) - _dt.timedelta(seconds=cfg.ttl_seconds)
 
 
@@ -93,15 +94,31 @@ def run_snapshot_job(t: Tables, cfg: RunConfig, wh: Warehouse, name: str) -> dic
                 logged = log_table.write_run(status.status_changes(batch, log_table.read(), cfg.as_of), run)
             result["changed"] = logged.rows if logged else 0
         fact = dual_write(batch, wh.fact(name), wh.history(name), run)
-        wh.history(name).expire_before(_cutoff(cfg))
+        wh.history(name).expire_before(expiry_cutoff(cfg))
         write_batch_audit(batch, wh.audit(name), run)
         if name == "node_health":
-            log_table.expire_before(_cutoff(cfg))
+            log_table.expire_before(expiry_cutoff(cfg))
         return {"rows": fact.rows, **result}
     finally:
         batch.unpersist()
 
 
+def backfill_history(wh: Warehouse, name: str, rows: DataFrame) -> RunTable:
+    """Store snapshots of many run times in a job's history, each run time replacing only its own rows."""
+    table = wh.history(name)
+    table.write_runs(rows, "ingested_at")
+    return table
+
+
+def replay_status_job(wh: Warehouse, log: DataFrame, emitted: DataFrame, last_run: str, ttl_seconds: int) -> DataFrame:
+    """Store the status changes of a replay, and the log that it leaves; returns the changes."""
+    changes = wh.table("state", "status_changes", STATUS_COLUMNS, "changed_at")
+    changes.replace_all(emitted)
+    emitted = changes.read()
+    wh.status_log().replace_all(status.purge_expired(log.unionByName(emitted), "changed_at", ttl_seconds, last_run))
+    return emitted
+
+
 def run_ticket_job(t: Tables, cfg: RunConfig, wh: Warehouse) -> dict[str, int]:
     """Append the run's ticket facts; report how many had no site id before defaulting."""
     tickets.check_cadence(cfg)
@@ -134,9 +151,10 @@ def run_reconcile_job(t: Tables, out_path: str) -> DataFrame:
 def ingest_response_samples(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
     """Typed response feed with NaN measures as NULL, optionally written partitioned by local sample date.
 
-    The read validates the file schema and fails on a mismatch.
+    A renamed or retyped column in any file fails the job before anything is written.
     """
-    raw = read_table(spark, base, "response_samples", validate=True)
+    check_every_file(spark, table_path(base, "response_samples"), INPUT_SCHEMAS["response_samples"])
+    raw = read_table(spark, base, "response_samples", validate=False)
     typed = raw.withColumns({c: nan_to_null(F.col(c)) for c in raw.columns if c not in ("node_id", "sampled_at")})
     if out_path is not None:
         typed.withColumn("sample_date", F.to_date("sampled_at")).write.mode("errorifexists").partitionBy(

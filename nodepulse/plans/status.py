@@ -69,19 +69,15 @@ def purge_expired(df: DataFrame, ts: str, ttl_seconds: int, as_of: str) -> DataF
     return df.where(c.isNull() | (c >= shift_time(ntz(as_of), -ttl_seconds)))
 
 
-def purge_status_log(t: Tables, cfg: RunConfig) -> DataFrame:
-    return purge_expired(t.status_log, "changed_at", cfg.ttl_seconds, cfg.as_of)
-
-
 def delete_by_keys(target: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Target rows whose ``key`` is not among ``keys`` (repeats kept)."""
     return target.join(keys.select(key), key, "left_anti")
 
 
-def delete_foreign_node_status(t: Tables, cfg: RunConfig) -> DataFrame:
+def delete_foreign_status(log: DataFrame, props: DataFrame, tenant: str) -> DataFrame:
     """Status rows of nodes not known to belong to another tenant."""
-    foreign = t.node_props.where(F.col("tenant").isNotNull() & (F.col("tenant") != F.lit(cfg.tenant)))
-    return delete_by_keys(t.status_log, foreign, "node_id")
+    foreign = props.where(F.col("tenant").isNotNull() & (F.col("tenant") != F.lit(tenant)))
+    return delete_by_keys(log, foreign, "node_id")
 
 
 def merge_status_state(state: DataFrame, changes: DataFrame, as_of: str) -> DataFrame:
@@ -96,11 +92,6 @@ def merge_status_state(state: DataFrame, changes: DataFrame, as_of: str) -> Data
     )
 
 
-def merge_node_status_state(t: Tables, cfg: RunConfig) -> DataFrame:
-    state = current_node_status(t.status_log)
-    return merge_status_state(state, node_status_changes(t, cfg), cfg.as_of)
-
-
 def node_health_batch_counts(t: Tables, cfg: RunConfig) -> DataFrame:
     """Counters of one node health run: extracted, missing, total and status changes."""
     batch = node_health_snapshot(t, cfg)

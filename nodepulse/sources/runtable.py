@@ -24,7 +24,6 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -204,16 +203,13 @@ class RunTable:
         folder = f"{self.root}/runs/batch-{uuid.uuid4().hex}"
         rid = F.date_format(F.col(run_column), "yyyyMMdd'T'HHmmss")
         staged = df.select(*self.schema.fieldNames()).withColumn("_run", rid)
-        # One task per run writes that run's files: few, large files per run.
-        staged = staged.repartition("_run").persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            staged.write.mode("errorifexists").partitionBy("_run").parquet(folder)
-            ts = F.col(self.ts_column) if self.ts_column else F.lit(None).cast("timestamp_ntz")
-            stats = staged.groupBy("_run").agg(
-                F.count(F.lit(1)).alias("n"), F.min(ts).alias("lo"), F.max(ts).alias("hi"), F.count_if(ts.isNull()).alias("nulls")
-            ).collect()
-        finally:
-            staged.unpersist()
+        # Rows of a run are brought together, and Spark splits runs that are large.
+        staged.hint("rebalance", F.col("_run")).write.mode("errorifexists").partitionBy("_run").parquet(folder)
+        ts = F.col(self.ts_column) if self.ts_column else F.lit(None).cast("timestamp_ntz")
+        written = self.spark.read.schema(StructType([*self.schema.fields, StructField("_run", StringType())])).parquet(folder)
+        stats = written.groupBy("_run").agg(
+            F.count(F.lit(1)).alias("n"), F.min(ts).alias("lo"), F.max(ts).alias("hi"), F.count_if(ts.isNull()).alias("nulls")
+        ).collect()
         new = {
             str(r["_run"]): RunEntry(str(r["_run"]), f"{folder}/_run={r['_run']}", r["n"], r["lo"], r["hi"], r["nulls"])
             for r in stats

@@ -8,6 +8,7 @@ turning into NULLs.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -31,6 +32,22 @@ def check_schema(actual: StructType, expected: StructType, what: str) -> None:
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
+def check_every_file(spark: SparkSession, path: str, expected: StructType) -> None:
+    """Raise :class:`SchemaMismatch` if any file below ``path`` has a column that isn't expected, or another type.
+
+    Spark reads the footers of all files in a distributed job and merges their schemas.
+    """
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise SchemaMismatch(f"{path}: files disagree on a column's type") from error
+    check_schema(merged, expected, path)
+    if unknown := set(merged.fieldNames()) - set(expected.fieldNames()):
+        raise SchemaMismatch(f"{path}: unexpected " + ", ".join(sorted(unknown)))
+
+
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 

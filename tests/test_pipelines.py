@@ -6,14 +6,15 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, TimestampNTZType
 
 from nodepulse.config import RunConfig
 from nodepulse.plans import people, pipelines, snapshots, status
 from nodepulse.plans.pipelines import Warehouse
-from nodepulse.schemas import INPUT_SCHEMAS, NODE_HEALTH_COLUMNS
+from nodepulse.schemas import INPUT_SCHEMAS, NODE_HEALTH_COLUMNS, as_struct
 from nodepulse.sources.files import read_csv_back
 from nodepulse.sources.runtable import RunTable
-from nodepulse.sources.tables import Tables
+from nodepulse.sources.tables import SchemaMismatch, Tables
 
 
 @pytest.fixture()
@@ -151,3 +152,68 @@ def test_rerun_of_status_job_logs_nothing_new(spark, sf0001, warehouse):
     assert pipelines.run_snapshot_job(t, cfg, warehouse, "node_health")["changed"] == 0
     assert pipelines.run_snapshot_job(t, cfg, warehouse, "node_health")["changed"] == 0
     assert warehouse.status_log().read().count() == 0
+
+
+def _health(spark, *rows):
+    """Made-up node health rows of some run times; other columns are NULL."""
+    schema = as_struct(NODE_HEALTH_COLUMNS)
+    return spark.createDataFrame([tuple({"node_id": n, "ingested_at": at}.get(f.name) for f in schema) for n, at in rows], schema)
+
+
+def test_backfill_rerun_replaces_only_its_run_times(spark, warehouse):
+    early, late = dt.datetime(2026, 3, 2, 0, 4), dt.datetime(2026, 3, 3, 0, 8)
+    table = pipelines.backfill_history(warehouse, "node_health", _health(spark, (1, early), (2, early), (1, late)))
+    assert len(table.runs()) == 2
+    pipelines.backfill_history(warehouse, "node_health", _health(spark, (3, late), (4, late)))
+    assert sorted(r.node_id for r in table.read().collect()) == [1, 2, 3, 4]
+    table.expire_before(pipelines.expiry_cutoff(RunConfig(as_of="2026-03-03 00:08:00")))
+    assert sorted(r.node_id for r in table.read().collect()) == [3, 4]
+    assert len(table.runs()) == 1
+
+
+def test_large_run_is_written_by_several_tasks(spark, warehouse):
+    at = F.lit("2026-03-02 00:04:00").cast("timestamp_ntz")
+    schema = as_struct((("v", LongType()), ("ingested_at", TimestampNTZType())))
+    table = RunTable(spark, f"{warehouse.root}/large", schema, "ingested_at")
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    try:
+        table.write_runs(spark.range(200_000, numPartitions=8).select(F.xxhash64("id").alias("v"), at.alias("ingested_at")), "ingested_at")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
+    assert table.read().count() == 200_000 and len(table.read().inputFiles()) > 1
+
+
+def test_replay_stores_changes_and_log(spark, warehouse):
+    def log(*rows):
+        return spark.createDataFrame(rows, INPUT_SCHEMAS["status_log"])
+
+    old, new = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2, 12)
+    for _ in range(2):
+        emitted = pipelines.replay_status_job(warehouse, log((1, 100, old), (2, 0, None)), log((1, 0, new)), "2026-03-02 12:00:00", 86400)
+        assert [tuple(r) for r in emitted.collect()] == [(1, 0, new)]
+        assert sorted(r.node_id for r in warehouse.status_log().read().collect()) == [1, 2]
+
+
+def test_merging_the_same_changes_again_alters_nothing(spark, warehouse):
+    columns = INPUT_SCHEMAS["status_log"]
+    old, now = dt.datetime(2026, 3, 1), "2026-03-02 12:00:00"
+    state = RunTable(spark, f"{warehouse.root}/state/node_status", columns, "changed_at")
+    state.replace_all(spark.createDataFrame([(1, 100, old), (2, None, old)], columns))
+    changes = spark.createDataFrame([(1, 0, None), (1, 50, None), (3, 100, None)], columns)
+    once = sorted(map(tuple, pipelines.merge_status_state_job(state, changes, now).collect()))
+    at = dt.datetime(2026, 3, 2, 12)
+    assert once == [(1, 50, at), (2, None, old), (3, 100, at)]
+    assert sorted(map(tuple, pipelines.merge_status_state_job(state, changes, now).collect())) == once
+
+
+@pytest.mark.parametrize("change", [("avg_response_time", "mean_response_time", "double"), ("weight", "weight", "string")])
+def test_ingest_fails_if_one_of_several_files_differs(spark, change):
+    base = tempfile.mkdtemp(prefix="nodepulse-raw-")
+    good = spark.createDataFrame([(1, dt.datetime(2026, 3, 2), *[1.0] * 6)], INPUT_SCHEMAS["response_samples"]).coalesce(1)
+    old, new, kind = change
+    for part in (good, good.withColumn(old, F.col(old).cast(kind)).withColumnRenamed(old, new)):
+        part.write.mode("append").parquet(f"{base}/response_samples.parquet")
+    with pytest.raises(SchemaMismatch):
+        pipelines.ingest_response_samples(spark, base, f"{base}/typed")
+    assert not os.path.exists(f"{base}/typed")
