@@ -27,22 +27,40 @@ CANONICAL_FAULTS = (*FAULT_TYPE_CODES, "Otro")
 OUTAGE_FEATURES = ("avg_response_time", "full_loss_share", "avg_loss", "polls", "avg_load", "max_load", "max_memory_pct")
 
 
-# An hour is believed when the whole feed sent at least this share of its busiest hour's rows.
+# Least share of the usual reports that a believed hour has around it.
 BELIEVED_SHARE = 0.05
+# Hours on either side in which a sender's reports count as around an hour.
+HOURS_AROUND = 12
+# Clocks that run ahead do so by at most this many hours.
+HOURS_AHEAD = 48
 # Variance of the hours (in squared hours) at which a trend counts for half.
 TREND_PRIOR = 12.0
 
 
-def with_believed_hours(feed: DataFrame) -> DataFrame:
+def with_believed_hours(feed: DataFrame, sender: str) -> DataFrame:
     """Rows of a feed with their ``hour``, without those of skewed clocks.
 
-    Skewed clocks spread a few rows over far-off hours in which nearly no other
-    node reports, so such hours show in the feed itself, whatever its period.
+    Reports of a clock that was reset lie alone, far from the sender's others.
+    Those of clocks that run ahead fill hours with far fewer reports than the
+    hours before, and their senders don't go on reporting from there.  Senders
+    are measured by their own usual reports and hours by those shortly before, so
+    neither a growing network nor a changed polling rate costs an hour.  Rows sent
+    again count once.
     """
     rows = feed.withColumn("hour", hour_of())
-    hours = rows.groupBy("hour").agg(F.count(F.lit(1)).alias("_rows"))
-    busiest = hours.agg(F.max("_rows")).first()[0] or 0
-    return rows.join(hours.where(F.col("_rows") >= BELIEVED_SHARE * busiest).select("hour"), "hour", "left_semi")
+    own = Window.partitionBy(sender).orderBy("_x")
+    sent = rows.groupBy(sender, "hour").agg(F.count_distinct("sampled_at").alias("_n")).withColumn("_x", _hour_index(F.col("hour")))
+    sent = sent.select(
+        "hour", "_x", "_n", sender,
+        F.sum("_n").over(own.rangeBetween(-HOURS_AROUND, HOURS_AROUND)).alias("_near"),
+        F.coalesce(F.sum("_n").over(own.rangeBetween(1, HOURS_AROUND)), F.lit(0)).alias("_after"),
+    ).withColumn("_usual", F.avg("_near").over(Window.partitionBy(sender)))
+    hours = sent.groupBy("hour", "_x").agg(*[F.sum(c).alias(c) for c in ("_n", "_near", "_after", "_usual")])
+    later = F.explode(F.sequence(F.col("_x"), F.col("_x") + HOURS_AHEAD))
+    busiest = hours.select(later.alias("_x"), "_n").groupBy("_x").agg(F.max("_n").alias("_busiest"))
+    alone = F.col("_near") < BELIEVED_SHARE * F.col("_usual")
+    ahead = (F.col("_n") < BELIEVED_SHARE * F.col("_busiest")) & (F.col("_after") < BELIEVED_SHARE * F.col("_usual"))
+    return rows.join(hours.join(busiest, "_x").where(~alone & ~ahead).select("hour"), "hour", "left_semi")
 
 
 def _hour_index(c):
@@ -53,7 +71,7 @@ def _hour_index(c):
 
 def hourly_bytes(t: Tables, cfg: RunConfig) -> DataFrame:
     """Distinct traffic rows summed to bytes per interface and local hour, over the whole history."""
-    rows = with_believed_hours(local_traffic(t, cfg))
+    rows = with_believed_hours(local_traffic(t, cfg), "interface_id")
     rows = dedupe_by_group(rows, ["interface_id", "hour"])
     zero = F.lit(0.0)
     b = F.coalesce(nan_to_null(F.col("in_total_bytes")), zero) + F.coalesce(nan_to_null(F.col("out_total_bytes")), zero)
@@ -225,7 +243,7 @@ def node_hour_features(t: Tables) -> DataFrame:
 
     The label is NULL where the node sent no response sample in the next hour.
     """
-    resp, cpu = with_believed_hours(t.response_samples), with_believed_hours(t.cpu_samples)
+    resp, cpu = with_believed_hours(t.response_samples, "node_id"), with_believed_hours(t.cpu_samples, "node_id")
     loss = nan_to_null(F.col("percent_loss"))
     r = resp.groupBy("node_id", "hour").agg(
         F.avg(nan_to_null(F.col("avg_response_time"))).alias("avg_response_time"),

@@ -98,3 +98,20 @@ def test_other_weeks_are_learned_from_too(t):
         now, later = report(t, RunConfig()), report(Later(), RunConfig())
         assert later.count() == now.count() > 0
         assert (later.agg(F.min("hour")).first()[0] - now.agg(F.min("hour")).first()[0]).days == 28
+
+
+def test_every_hour_of_a_growing_network_is_learned_from(spark):
+    """Made-up polls: an interface more each hour, one that soon left, an hour sent 30 times and two skewed clocks."""
+    start = "timestamp'2026-05-01 00:00:00'"
+    polls = spark.range(60).selectExpr("id interface_id", "explode(sequence(id * 4, 80 * 4 - 1)) quarter")
+    polls = polls.union(spark.sql("select 60L, explode(sequence(0L, 11L))"))
+    again = polls.where("quarter div 4 = 70").crossJoin(spark.range(29)).drop("id")
+    sent = polls.union(again).selectExpr("interface_id", f"{start} + make_dt_interval(0, 0, cast(quarter * 15 as int)) sampled_at_utc")
+    skewed = spark.sql(f"select 5L, timestamp'2000-01-01 03:00:00' union all select 7L, {start} + interval 100 hours")
+
+    class Growing:
+        traffic_samples = sent.union(skewed).selectExpr("*", "1D in_total_bytes", "0D out_total_bytes")
+
+    got = learning.hourly_bytes(Growing, RunConfig()).groupBy("interface_id").agg(F.count("*"), F.sum("bytes")).collect()
+    assert {tuple(r) for r in got} == {(i, 80 - i, 4.0 * (80 - i)) for i in range(60)} | {(60, 3, 12.0)}
+    assert learning.traffic_forecast(Growing, RunConfig(), horizon_hours=1).count() == 61
