@@ -109,7 +109,7 @@ def judge_urls(
         parsed.groupBy("host")
         .agg(F.count("rule").alias("n"), F.count(F.when(F.col("rule").isNotNull() & bad, 1)).alias("bad"))
         .withColumn("domain", registered_domain(F.col("host")))
-        .withColumn("suffix", F.regexp_replace("domain", r"^[^.]*\\.", "")),
+        .withColumn("suffix", F.regexp_replace("domain", r"^[^.]*\.", "")),
         "hosts",
     )
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))

@@ -145,6 +145,15 @@ def test_url_rules_and_reputation(spark):
     assert url_reputation.judge_urls(pages.limit(0), ["com/"], []).count() == 0
 
 
+def test_new_domains_take_after_their_suffix(spark):
+    """Made-up hosts: all pages with a rule are blocked under net, and allowed under com and co.uk."""
+    known = [f"http://{name}{i}.{suffix}/x/" for i in range(5) for name in ("a", "b") for suffix in ("net", "com", "co.uk")]
+    new = ["http://new.net/", "http://www.new.net/", "http://new.com/", "http://new.co.uk/"]
+    pages = spark.createDataFrame(list(enumerate(new + known * 5)), "page_id long, url string")
+    got = {r.page_id: r for r in url_reputation.judge_urls(pages, ["com/x/", "co.uk/x/"], ["net/x/"]).collect()}
+    assert [(got[i].rule, got[i].verdict) for i in range(4)] == [(None, "block")] * 2 + [(None, "allow")] * 2
+
+
 def test_preference_pairs(spark):
     """Made-up chat turns."""
     kind = "conv_id long, turn long, role string, text string"
