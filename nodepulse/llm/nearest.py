@@ -63,11 +63,11 @@ def _best_pairs(query_ids: np.ndarray, queries: Rounded, ids: np.ndarray, candid
 
 
 def usable_vectors(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    """Rows with an id and a finite vector that isn't zero, of the most dimensions any has."""
+    """Rows with an id and a finite vector that isn't zero, with the ``width`` of the vector."""
     rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    return rows
+    return rows.withColumn("width", F.size("vector"))
 
 
 def nearest_neighbours(
@@ -75,21 +75,19 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the k vectors with the largest inner product for each query.
 
-    A query's own id is no candidate; equal scores go to the smaller id; with
-    fewer than k candidates all are returned.  Vectors that are NULL, empty or
-    zero, or hold a NULL or non-finite number, take no part, nor do those
-    without an id or shorter than the longest vector.  Ids are expected once;
-    repeated rows are candidates of their own.  Other columns are not read.
+    Candidates are the vectors as long as the query, but for its own id; equal
+    scores go to the smaller id; with fewer than k candidates all are returned.
+    Vectors that are NULL, empty or zero, or hold a NULL or non-finite number,
+    take no part, nor do those without an id.  Ids are expected once; repeated
+    rows are candidates of their own.  Other columns are not read.
     """
     candidates, wanted = usable_vectors(vectors, vec_id, vector), usable_vectors(queries, vec_id, vector)
-    [row] = candidates.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vector")).alias("width")).collect()
-    n_queries, width = wanted.count(), row["width"] or 0
-    across, down = max(1, -(-row["n"] // CANDIDATE_ROWS)), max(1, -(-n_queries // QUERY_ROWS))
+    across, down = max(1, -(-candidates.count() // CANDIDATE_ROWS)), max(1, -(-wanted.count() // QUERY_ROWS))
     own_column = F.pmod(F.xxhash64("vec_id"), F.lit(across)).cast("int")
     own_row = F.pmod(F.xxhash64("vec_id"), F.lit(down)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    wanted = wanted.where(F.size("vector") == width).select("vec_id", "vector", own_row.alias("down"), every(across).alias("across"))
-    candidates = candidates.where(F.size("vector") == width).select("vec_id", "vector", own_column.alias("across"), every(down).alias("down"))
+    wanted = wanted.select("vec_id", "vector", "width", own_row.alias("down"), every(across).alias("across"))
+    candidates = candidates.select("vec_id", "vector", "width", own_column.alias("across"), every(down).alias("down"))
 
     def tile(left: pa.Table, right: pa.Table) -> pa.Table:
         def matrix(table: pa.Table) -> tuple[np.ndarray, Rounded]:
@@ -106,8 +104,8 @@ def nearest_neighbours(
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
 
     found = (
-        wanted.groupBy("down", "across")
-        .cogroup(candidates.groupBy("down", "across"))
+        wanted.groupBy("width", "down", "across")
+        .cogroup(candidates.groupBy("width", "down", "across"))
         .applyInArrow(tile, "query_id long, vec_id long, score double")
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -118,6 +118,12 @@ def test_nearest_neighbours(spark):
     assert nearest.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_each_vector_meets_all_of_its_own_length(spark):
+    table = spark.createDataFrame([(i, [float(i)] * (2 + i % 2)) for i in range(1, 9)] + [(9, [1.0] * 4)], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in nearest.nearest_neighbours(table, table, k=5).collect()}
+    assert got == {(i, j) for i in range(1, 9) for j in range(1, 9) if i != j and i % 2 == j % 2}
+
+
 def test_languages_of_unseen_texts(spark, nothing):
     """Made-up languages that differ in their syllables."""
     pick = random.Random(2)
