@@ -2,7 +2,7 @@
 
 Documents are cut into pieces of at most one sequence.  Only the histogram of
 piece lengths decides the packing: lengths are placed longest first, each into
-the fullest open patterns it fits in, whole counts at a time.  Patterns are then
+the open patterns with the most room, whole counts at a time.  Patterns are then
 joined back to the pieces by their rank among pieces of the same length.
 """
 
@@ -38,32 +38,30 @@ def pack_histogram(counts: dict[int, int], size: int) -> tuple[list[Slots], int]
     """Place all pieces of a length histogram; returns the slots and the number of sequences.
 
     A pattern is a run of neighbouring sequences with the same lengths in them,
-    so splitting one keeps both parts runs.  Each length fills whole patterns and
-    splits at most one per step, so there are at most a few slots per length.
+    so splitting one keeps both parts runs.  Each step uses up a pattern or ends a
+    length, so the slots grow with the lengths and not with the pieces.
     """
     open_patterns: dict[int, list[tuple[int, int]]] = defaultdict(list)  # free room: (first sequence, count)
     slots: list[Slots] = []
     sequences = 0
     for length in sorted(counts, reverse=True):
-        left, rank = counts[length], 0
+        left, rank, room = counts[length], 0, size
         while left:
-            # The fullest pattern with room for the piece, else new sequences.
-            room = next((r for r in range(length, size) if open_patterns.get(r)), None)
-            if room is None:
-                room, (first, count) = size, (sequences, -(-left // (size // length)))
+            if room < length:
+                # No pattern has room for the piece: as many new sequences as the rest fills.
+                count, room = -(-left // (size // length)), size
+                open_patterns[room].append((sequences, count))
                 sequences += count
-            else:
-                first, count = open_patterns[room].pop()
-            # As many of the piece as fit into each sequence, one layer at a time.
-            offset = size - room
-            while left and count and size - offset >= length:
-                used = min(left, count)
-                if used < count:
-                    open_patterns[size - offset].append((first + used, count - used))
-                slots.append(Slots(length, rank, used, first, offset))
-                rank, left, count, offset = rank + used, left - used, used, offset + length
-            if offset < size:
-                open_patterns[size - offset].append((first, count))
+            if not open_patterns[room]:
+                room -= 1
+                continue
+            first, count = open_patterns[room].pop()
+            used = min(left, count)
+            if used < count:
+                open_patterns[room].append((first + used, count - used))
+            open_patterns[room - length].append((first, used))
+            slots.append(Slots(length, rank, used, first, size - room))
+            rank, left = rank + used, left - used
     return slots, sequences
 
 

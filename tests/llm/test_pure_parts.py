@@ -74,6 +74,11 @@ def test_packed_lengths_fit_and_lose_nothing():
     assert {n: sum(s.count for s in slots if s.length == n) for n in counts} == counts
 
 
+def test_pieces_go_where_most_room_is():
+    slots, sequences = packing.pack_histogram({7: 1, 6: 1, 3: 2}, 10)
+    assert sequences == 2 and [(s.first_sequence, s.offset) for s in slots if s.length == 3] == [(1, 6), (0, 7)]
+
+
 def test_network_gradients_are_slopes():
     network = byte_network.ByteNetwork.fresh(5, 3, 1)
     data, labels = RANDOM.integers(0, 256, (7, 4)), np.array([0, 1, 2, 1])
