@@ -28,8 +28,8 @@ from nodepulse.llm.tables import small_batches
 from nodepulse.llm.word_ids import worker_encoder
 
 SHARD_TOKENS = 2_000_000
-# Each round counts all pairs once and replaces up to this many.
-ROUNDS, PAIRS_PER_ROUND, LEAST_COUNT = 3, 5000, 16
+# Each round counts all pairs once and replaces up to this many.  Replacing rarer ones makes shards larger, by more rules and wider symbols.
+PAIRS_PER_ROUND, LEAST_COUNT = 5000, 16
 SLOT_BITS = 17
 
 
@@ -47,14 +47,12 @@ def _slot(pairs: np.ndarray) -> np.ndarray:
     return ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def compress(ids: np.ndarray, vocabulary: int, rounds: int = ROUNDS) -> Grammar:
-    """Replace frequent pairs in ``ids`` (all below ``vocabulary``)."""
+def compress(ids: np.ndarray, vocabulary: int) -> Grammar:
+    """Replace pairs in ``ids`` (all below ``vocabulary``) until none is frequent."""
     symbols = ids.astype(np.uint32)
     rules, lengths = np.zeros((0, 2), np.uint32), np.zeros(0, np.uint32)
-    narrow = vocabulary + rounds * PAIRS_PER_ROUND <= 1 << 16
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
+        narrow = vocabulary + len(rules) <= 1 << 16
         if narrow:
             pairs = symbols[:-1] << np.uint32(16) | symbols[1:]
         else:

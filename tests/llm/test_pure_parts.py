@@ -64,6 +64,15 @@ def test_pair_grammar_round_trip(vocabulary):
         assert (pair_grammar.expand(grammar, 33, 50) == ids[33:83]).all()
 
 
+def test_no_frequent_pair_is_left():
+    passage = RANDOM.integers(0, 5000, 700)
+    for ids in (np.full(100_000, 7), np.tile(passage, 40), RANDOM.zipf(1.2, 300_000) % 60_000):
+        grammar = pair_grammar.compress(ids.astype(np.uint32), 60_000)
+        pairs = np.stack([grammar.symbols[:-1], grammar.symbols[1:]])
+        assert np.unique(pairs, axis=1, return_counts=True)[1].max(initial=0) < pair_grammar.LEAST_COUNT
+        assert (pair_grammar.expand(grammar) == ids).all()
+
+
 def test_packed_lengths_fit_and_lose_nothing():
     counts = {int(n): int(RANDOM.integers(1, 50)) for n in RANDOM.integers(1, 129, 60)}
     slots, sequences = packing.pack_histogram(counts, 128)
