@@ -19,6 +19,7 @@ from nodepulse.llm.near_duplicates import near_duplicate_groups
 from nodepulse.llm.nearest import nearest_neighbours
 from nodepulse.llm.packing import pack_documents
 from nodepulse.llm.pair_grammar import read_token_shards, write_token_shards
+from nodepulse.llm.periodic_runs import collapsed_text, periodic_runs
 from nodepulse.llm.repeated_text import remove_repeats
 from nodepulse.llm.tables import read_table
 from nodepulse.llm.url_reputation import judge_urls
@@ -85,3 +86,32 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_languages(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language_of(model, F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """How often words go round in circles in each of ``docs``: the number of runs, the one with most periods, and digests.
+
+    ``runs_sha256`` is over all runs, ``collapsed_sha256`` over the text with each
+    run cut to its first period.
+    """
+
+    def more_periods(a, b):
+        """Negative if run ``a`` comes before ``b``: by length / period, compared without rounding, then by start and period."""
+        more, less = a["length"] * b["period"], b["length"] * a["period"]
+        earlier = (a["start"] < b["start"]) | ((a["start"] == b["start"]) & (a["period"] < b["period"]))
+        return F.when((more > less) | ((more == less) & earlier), -1).otherwise(1)
+
+    found = periodic_runs(docs)
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    best = F.get(F.array_sort("runs", more_periods), F.lit(0))
+    found = found.select("doc.doc_id", "runs", best.alias("best"), lines.alias("lines"), collapsed_text(F.col("doc.text"), F.col("runs")).alias("rest"))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join("lines", ""), 256).alias("runs_sha256"),
+        F.sha2("rest", 256).alias("collapsed_sha256"),
+    )
