@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from nodepulse.session import scratch_path
 
-# Rows per Arrow batch handed to Python: texts can be long, so batches stay
-# small enough for a worker's memory.
-TEXT_ROWS_PER_BATCH = 500
+# Rows and bytes per Arrow batch handed to Python: texts can be long, so batches
+# stay small enough for a worker's memory.
+TEXT_ROWS_PER_BATCH, BYTES_PER_BATCH = 500, 32 << 20
 
 
 def small_batches(spark: SparkSession) -> None:
     """Hand long texts to Python workers in small Arrow batches."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXT_ROWS_PER_BATCH))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BYTES_PER_BATCH))
 
 
 def written(df: DataFrame, label: str) -> DataFrame:

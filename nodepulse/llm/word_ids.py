@@ -24,10 +24,18 @@ MAX_WORDS = 1_000_000
 
 
 class WordEncoder:
-    """Gives each text's ids, equal to encoding it whole without special tokens."""
+    """Gives each text's ids, equal to encoding it whole without adding special tokens.
 
-    def __init__(self, path: str):
+    The strings of special tokens inside a text have the ids of those, or with
+    ``plain`` are ordinary text.
+    """
+
+    def __init__(self, path: str, plain: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Such a token may take the white space around it, so texts that hold one are encoded in one piece.
+        self.whole = re.compile("|".join([UNUSUAL_SPACE.pattern, *([] if plain else map(re.escape, special))]))
+        self.special_tokens = not plain
         self.tokenizer.encode_special_tokens = True
         # Between words that are encoded together; its last id must mark it.
         newline = self._encode(["\n"])[0]
@@ -104,14 +112,16 @@ class WordEncoder:
         if len(self.places) > MAX_WORDS:
             self.forget()
         find = PIECE.findall if self.keeps_space else str.split
-        pieces = [None if UNUSUAL_SPACE.search(t or "") else find(t or "") for t in texts]
+        pieces = [None if self.whole.search(t or "") else find(t or "") for t in texts]
         new = {w for p in pieces if p for w in p}.difference(self.places)
         if new:
             self._learn(sorted(new))
         out = []
         for text, words in zip(texts, pieces):
             if words is None:
+                self.tokenizer.encode_special_tokens = not self.special_tokens
                 out.append(np.array(self._encode([text])[0], np.uint32))
+                self.tokenizer.encode_special_tokens = True
                 continue
             which = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
             starts, sizes = self.starts[which], self.starts[which + 1] - self.starts[which]
@@ -125,3 +135,9 @@ class WordEncoder:
 def worker_encoder(path: str) -> WordEncoder:
     """The encoder that all tasks of one Python worker share, with the words they have met."""
     return WordEncoder(path)
+
+
+@cache
+def plain_text_encoder(path: str) -> WordEncoder:
+    """The same, with the strings of special tokens as ordinary text."""
+    return WordEncoder(path, plain=True)

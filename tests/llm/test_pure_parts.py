@@ -13,16 +13,17 @@ from nodepulse.llm.word_ids import WordEncoder
 RANDOM = np.random.default_rng(0)
 
 
+@pytest.mark.parametrize("plain", [False, True])
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_word_by_word_ids_equal_those_of_whole_texts(name):
+def test_word_by_word_ids_equal_those_of_whole_texts(name, plain):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
+    whole.encode_special_tokens = plain
     pick = random.Random(1)
-    texts = ["", "<|endoftext|> a", "日本語 テ　ス", "\x1c x\x01 \x01", *("".join(pick.choices(" \n\tab'st.,1é\xa0\x01", k=n)) for n in range(400))]
+    texts = ["", "<|endoftext|> a", "a <|endoftext|>b <|endoftext|>", "a", "x<|startoftext|> <|", "日本語 テ　ス", "\x1c x\x01 \x01", *("".join(pick.choices(" \n\tab'st.,1é\xa0\x01", k=n)) for n in range(400))]
     # Accents as own characters, letters that change their length in lower case, and marks that follow letters.
     texts += ["".join(pick.choices(["a", "Zé", "e\u0301", "İ", "Σ", "ß", "д", "'ll", "=\u0338", "…", ".", "7", "_", " ", "\n"], k=n)) for n in range(200)]
-    assert [x.tolist() for x in WordEncoder(path).encode(texts)] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [x.tolist() for x in WordEncoder(path, plain).encode(texts)] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
 
 
 def test_words_two_bits_apart_share_a_codeword():
