@@ -24,8 +24,8 @@ from sentencepiece import SentencePieceProcessor
 from nodepulse.llm.tables import small_batches, written
 from nodepulse.llm.word_ids import plain_text_encoder
 
-# Links whose pairs of ids are counted together before they are shuffled.
-LINKS_PER_BLOCK = 1 << 21
+# Characters that are aligned together, and links whose pairs of ids are counted together before they are shuffled.
+CHARS_PER_MERGE, LINKS_PER_BLOCK = 1 << 19, 1 << 20
 PLACES = "array<struct<a: int, b: int>>"
 
 
@@ -41,6 +41,7 @@ class BytePairs:
         tokenizer = self.encoder.tokenizer
         tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
         self.tokens = [bytes(byte[c] for c in t) if t and byte.keys() >= set(t) else (t or "").encode() for t in tokens]
+        self.sizes = np.array([len(x) for x in self.tokens])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return self.encoder.encode(texts)
@@ -56,6 +57,7 @@ class Pieces:
             bytes([int(name[3:-1], 16)]) if self.model.is_byte(i) else name.replace("▁", " ").encode()
             for i, name in enumerate(names)
         ]
+        self.sizes = np.array([len(x) for x in self.tokens])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(ids, np.uint32) for ids in self.model.encode([t[1:] for t in texts], num_threads=1)]
@@ -97,7 +99,7 @@ def align(texts: list[str | None], a: BytePairs | Pieces, b: BytePairs | Pieces)
         data = text.encode()
         if not text or any(b"".join(map(t.tokens.__getitem__, ids[i].tolist())) != data for t, ids in zip((a, b), both)):
             both[0][i] = both[1][i] = np.zeros(0, np.uint32)
-    left, right = (_side(ids, np.array([len(x) for x in t.tokens])) for t, ids in zip((a, b), both))
+    left, right = (_side(ids, t.sizes) for t, ids in zip((a, b), both))
     # Places run on from document to document, so both sides are in order already.
     tables = [pd.DataFrame({"at": s.start, "doc": s.doc, name: np.arange(len(s.ids))}) for s, name in ((left, "a"), (right, "b"))]
     over = [pd.merge_asof(*pair, on="at", by="doc")[["a", "b"]].to_numpy() for pair in (tables, tables[::-1])]
@@ -108,6 +110,14 @@ def align(texts: list[str | None], a: BytePairs | Pieces, b: BytePairs | Pieces)
     return left, right, links, np.intersect1d(left.end, right.end, assume_unique=True)
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch by about ``CHARS_PER_MERGE`` characters of their texts."""
+    ends = np.cumsum(pa.compute.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False))
+    cuts = np.flatnonzero(np.diff(ends // CHARS_PER_MERGE)) + 1
+    for first, last in zip([0, *cuts], [*cuts, batch.num_rows]):
+        yield batch.slice(first, last - first)
+
+
 def _lists(counts: np.ndarray, values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), values)
 
@@ -153,7 +163,7 @@ def aligned_tokens(docs: DataFrame, a: str, b: str, doc_id: str = "doc_id", text
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole)):
             left, right, links, ends = align(batch.column(1).to_pylist(), worker_tokenizer(a), worker_tokenizer(b))
             first_a, first_b = (np.cumsum(s.counts) - s.counts for s in (left, right))
             closed = np.searchsorted(left.end, ends, side="right"), np.searchsorted(right.end, ends, side="right")
