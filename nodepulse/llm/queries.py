@@ -20,6 +20,7 @@ from nodepulse.llm.nearest import nearest_neighbours
 from nodepulse.llm.packing import pack_documents
 from nodepulse.llm.pair_grammar import read_token_shards, write_token_shards
 from nodepulse.llm.periodic_runs import collapsed_text, periodic_runs
+from nodepulse.llm.personal_data import KINDS, fit_personal_data, personal_data
 from nodepulse.llm.repeated_text import remove_repeats
 from nodepulse.llm.tables import read_table
 from nodepulse.llm.token_alignment import aligned_tokens, link_scores
@@ -126,3 +127,13 @@ def tokenizer_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     digest = F.when(F.col("notation") == "", "").otherwise(F.sha2("notation", 256)).alias("groups_sha256")
     scored = link_scores(aligned.select(F.struct("doc_id", *sizes, digest).alias("doc"), "a_ids", "b_ids", "links"))
     return scored.select("doc.doc_id", "doc.n_a", "doc.n_b", "doc.n_groups", "doc.n_links", "n_best", "count_sum", "doc.groups_sha256")
+
+
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data; counts and digest cover the usual spellings, ``spans`` all."""
+    docs = read_table(spark, folder, "documents")
+    found = docs.select("doc_id", personal_data(fit_personal_data(docs), F.col("text")).alias("found"))
+    found = found.select("doc_id", "found", F.filter("found", lambda s: s["known"]).alias("base"))
+    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("found").alias("spans"))
