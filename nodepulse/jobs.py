@@ -98,8 +98,8 @@ def delete_foreign_node_status(spark: SparkSession, base: str) -> DataFrame:
 def merge_node_status_state(spark: SparkSession, base: str) -> DataFrame:
     """Store each node's current status, then merge a run's changes into it."""
     t, cfg, wh = Tables(spark, base), RunConfig(), _warehouse(spark, "merge-status-state")
-    state = wh.table("state", "node_status", schemas.STATUS_COLUMNS, "changed_at")
-    state.replace_all(status.current_node_status(t.status_log))
+    state = wh.result("state", "node_status", schemas.STATUS_COLUMNS)
+    state.replace(status.current_node_status(t.status_log))
     return pipelines.merge_status_state_job(state, status.node_status_changes(t, cfg), cfg.as_of)
 
 
@@ -242,7 +242,7 @@ def refresh_node_health_view(spark: SparkSession, base: str) -> DataFrame:
     """Refresh the stored node health result in a fresh warehouse and read it back."""
     t, cfg = Tables(spark, base), RunConfig()
     wh = pipelines.Warehouse(spark, scratch_path(spark, "refresh-node-health"))
-    view = wh.table("view", "node_health", schemas.NODE_HEALTH_COLUMNS, "ingested_at")
+    view = wh.result("view", "node_health", schemas.NODE_HEALTH_COLUMNS)
     return pipelines.refresh_view(view, lambda: snapshots.node_health_snapshot(t, cfg))
 
 

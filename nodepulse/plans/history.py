@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from nodepulse.config import INTERFACE_TICKS, NODE_HEALTH_TICKS, RunConfig
 from nodepulse.functions.time import parse_local
 from nodepulse.plans.snapshots import interface_traffic_snapshot, node_health_snapshot
-from nodepulse.functions.scalars import truncate_to_long
-from nodepulse.plans.status import purge_expired
+from nodepulse.plans.status import new_statuses_by_run, purge_expired
 from nodepulse.plans.ticks import TickSpec
 from nodepulse.schemas import STATUS_COLUMNS, as_struct
 from nodepulse.sources.tables import Tables
@@ -114,9 +113,7 @@ def replay_status_changes(t: Tables, cfg: RunConfig, ticks: TickSpec = NODE_HEAL
 
 def new_statuses_per_tick(t: Tables, cfg: RunConfig, ticks: TickSpec) -> DataFrame:
     """Distinct (node, tick, status) of the node health backfill (truncate first, then de-duplicate)."""
-    snap = node_health_snapshot(t, cfg, ticks)
-    status = F.coalesce(truncate_to_long(F.col("availability")), F.lit(0).cast("long"))
-    return snap.select("node_id", "ingested_at", status.alias("status")).distinct()
+    return new_statuses_by_run(node_health_snapshot(t, cfg, ticks))
 
 
 def final_status_log(t: Tables, cfg: RunConfig, emitted: DataFrame, ticks: TickSpec = NODE_HEALTH_SCHEDULE) -> DataFrame:

@@ -1,9 +1,8 @@
 """Scheduled jobs with their sinks.
 
 Each job resolves one ``as_of``, composes the lazy plan, persists the batch
-once (it feeds several sinks), and commits to :class:`RunTable` tables
-under a warehouse folder, so a retry of the same run replaces its own rows
-and readers never see half a run.
+once (it feeds several sinks), and writes to tables under a warehouse folder.
+A retry of the same run replaces its own partition.
 """
 
 from __future__ import annotations
@@ -12,12 +11,12 @@ import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from nodepulse.config import RunConfig
 from nodepulse.functions.scalars import nan_to_null, site_id_text
-from nodepulse.functions.time import parse_local
+from nodepulse.functions.time import ntz, parse_local
 from nodepulse.plans import people, snapshots, status, tickets
 from nodepulse.schemas import (
     CPU_COLUMNS,
@@ -30,8 +29,8 @@ from nodepulse.schemas import (
     as_struct,
 )
 from nodepulse.sources.files import write_csv
-from nodepulse.sources.runtable import RunTable, run_id
 from nodepulse.sources.sinks import dual_write, write_batch_audit
+from nodepulse.sources.stored import PartitionedTable, RollingTable, SwappedTable, by_run, run_key
 from nodepulse.sources.tables import Tables, check_every_file, read_table, table_path
 
 SNAPSHOTS = {
@@ -49,20 +48,27 @@ class Warehouse:
     spark: SparkSession
     root: str
 
-    def table(self, kind: str, name: str, columns, ts_column: str | None = None) -> RunTable:
-        return RunTable(self.spark, f"{self.root.rstrip('/')}/{kind}/{name}", as_struct(columns), ts_column)
+    def path(self, kind: str, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{kind}/{name}"
 
-    def fact(self, name: str) -> RunTable:
-        return self.table("fact", name, SNAPSHOTS[name][1], "ingested_at")
+    def result(self, kind: str, name: str, columns) -> SwappedTable:
+        return SwappedTable(self.spark, self.path(kind, name), as_struct(columns))
 
-    def history(self, name: str) -> RunTable:
-        return self.table("history", name, SNAPSHOTS[name][1], "ingested_at")
+    def fact(self, name: str) -> PartitionedTable:
+        return by_run(self.spark, self.path("fact", name), as_struct(SNAPSHOTS[name][1]))
 
-    def audit(self, name: str) -> RunTable:
-        return self.table("audit", name, SNAPSHOTS[name][1], "ingested_at")
+    def history(self, name: str, keep_seconds: int = RunConfig.ttl_seconds) -> RollingTable:
+        return RollingTable.at(self.spark, self.path("history", name), as_struct(SNAPSHOTS[name][1]), keep_seconds)
 
-    def status_log(self) -> RunTable:
-        return self.table("state", "status_log", STATUS_COLUMNS, "changed_at")
+    def tickets(self) -> PartitionedTable:
+        return by_run(self.spark, self.path("fact", "tickets"), as_struct(TICKET_COLUMNS), "created_at")
+
+    def audit(self, name: str) -> SwappedTable:
+        return self.result("audit", name, SNAPSHOTS[name][1])
+
+    def status_log(self) -> SwappedTable:
+        """Changes of the last 24 hours, a few rows a node, so each run stores the log anew."""
+        return self.result("state", "status_log", STATUS_COLUMNS)
 
 
 def expiry_cutoff(cfg: RunConfig) -> _dt.datetime:
@@ -71,8 +77,8 @@ def expiry_cutoff(cfg: RunConfig) -> _dt.datetime:
 
 def seed_status_log(wh: Warehouse, log: DataFrame) -> None:
     """Load an existing status log as the starting state (once, before the first run)."""
-    if not wh.status_log().runs():
-        wh.status_log().write_run(log, "seed")
+    if not wh.status_log().exists():
+        wh.status_log().replace(log)
 
 
 def run_snapshot_job(t: Tables, cfg: RunConfig, wh: Warehouse, name: str) -> dict[str, int]:
@@ -81,41 +87,40 @@ def run_snapshot_job(t: Tables, cfg: RunConfig, wh: Warehouse, name: str) -> dic
     For node health, status changes are logged against the warehouse status log,
     which is purged at 24 h once everything else is stored.  A run that was
     already stored logs nothing new: the log it compared with is purged by then.
+    ``extracted`` and ``filled`` are counted while the batch is written.
     """
     compute, _ = SNAPSHOTS[name]
-    run = run_id(cfg.as_of)
     batch = compute(t, cfg).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = Observation()
     try:
         result = {}
+        log = wh.status_log()
+        if name == "node_health" and run_key(cfg.as_of) not in wh.fact(name).partitions():
+            known = log.read()
+            log.replace(known.unionByName(status.status_changes(batch, known, cfg.as_of)))
+        filled = F.count_if("is_filled")
+        dual_write(batch.observe(counts, (F.count(F.lit(1)) - filled).alias("extracted"), filled.alias("filled")), wh.fact(name), wh.history(name, cfg.ttl_seconds), cfg.as_of)
+        wh.history(name, cfg.ttl_seconds).expire_before(expiry_cutoff(cfg))
+        write_batch_audit(batch, wh.audit(name))
         if name == "node_health":
-            log_table = wh.status_log()
-            logged = log_table.runs().get(run)
-            if logged is None and run not in wh.fact(name).runs():
-                logged = log_table.write_run(status.status_changes(batch, log_table.read(), cfg.as_of), run)
-            result["changed"] = logged.rows if logged else 0
-        fact = dual_write(batch, wh.fact(name), wh.history(name), run)
-        wh.history(name).expire_before(expiry_cutoff(cfg))
-        write_batch_audit(batch, wh.audit(name), run)
-        if name == "node_health":
-            log_table.expire_before(expiry_cutoff(cfg))
-        return {"rows": fact.rows, **result}
+            kept = log.replace(status.purge_expired(log.read(), "changed_at", cfg.ttl_seconds, cfg.as_of))
+            result["changed"] = kept.where(F.col("changed_at") == ntz(cfg.as_of)).count()
+        return {"rows": sum(counts.get.values()), **counts.get, **result}
     finally:
         batch.unpersist()
 
 
-def backfill_history(wh: Warehouse, name: str, rows: DataFrame) -> RunTable:
+def backfill_history(wh: Warehouse, name: str, rows: DataFrame) -> RollingTable:
     """Store snapshots of many run times in a job's history, each run time replacing only its own rows."""
     table = wh.history(name)
-    table.write_runs(rows, "ingested_at")
+    table.write(rows)
     return table
 
 
 def replay_status_job(wh: Warehouse, log: DataFrame, emitted: DataFrame, last_run: str, ttl_seconds: int) -> DataFrame:
     """Store the status changes of a replay, and the log that it leaves; returns the changes."""
-    changes = wh.table("state", "status_changes", STATUS_COLUMNS, "changed_at")
-    changes.replace_all(emitted)
-    emitted = changes.read()
-    wh.status_log().replace_all(status.purge_expired(log.unionByName(emitted), "changed_at", ttl_seconds, last_run))
+    emitted = wh.result("state", "status_changes", STATUS_COLUMNS).replace(emitted)
+    wh.status_log().replace(status.purge_expired(log.unionByName(emitted), "changed_at", ttl_seconds, last_run))
     return emitted
 
 
@@ -123,22 +128,18 @@ def run_ticket_job(t: Tables, cfg: RunConfig, wh: Warehouse) -> dict[str, int]:
     """Append the run's ticket facts; report how many had no site id before defaulting."""
     tickets.check_cadence(cfg)
     rows = tickets.run_window(tickets.tenant_tickets(t.help_desk, cfg), cfg)
-    facts = rows.select(*tickets.fact_columns(cfg, F.lit(cfg.as_of).cast("timestamp_ntz")), site_id_text(F.col("description")).alias("_site"))
-    facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        without = facts.where(F.col("_site").isNull() | (F.col("_site") == "")).count()
-        entry = wh.table("fact", "tickets", TICKET_COLUMNS, "created_at").write_run(facts.drop("_site"), run_id(cfg.as_of))
-        return {"rows": entry.rows, "without_site": without}
-    finally:
-        facts.unpersist()
+    site = F.col("_site")
+    facts = rows.select(*tickets.fact_columns(cfg, ntz(cfg.as_of)), site_id_text(F.col("description")).alias("_site"))
+    counts = Observation()
+    facts = facts.observe(counts, F.count(F.lit(1)).alias("rows"), F.count_if(site.isNull() | (site == "")).alias("without_site"))
+    wh.tickets().write(facts, [run_key(cfg.as_of)])
+    return counts.get
 
 
 def run_leads_job(t: Tables, wh: Warehouse) -> int:
     """Type the leads table; any digit-text value that is not a whole number fails the job first."""
     typed = people.clean_leads(t.leads)
-    schema = typed.schema
-    table = RunTable(t.spark, f"{wh.root.rstrip('/')}/typed/leads", schema)
-    return table.replace_all(typed).rows
+    return SwappedTable(t.spark, wh.path("typed", "leads"), typed.schema).replace(typed).count()
 
 
 def run_reconcile_job(t: Tables, out_path: str) -> DataFrame:
@@ -163,25 +164,16 @@ def ingest_response_samples(spark: SparkSession, base: str, out_path: str | None
     return typed
 
 
-def refresh_view(table: RunTable, compute) -> DataFrame:
-    """Recompute a stored result and swap it in whole; on failure the previous result stays.
-
-    ``compute`` returns the new DataFrame.  Staging and the swap happen in
-    :meth:`RunTable.replace_all`; an exception before the commit leaves the
-    listing, and thus every reader, on the previous version.
-    """
-    table.replace_all(compute())
-    return table.read()
+def refresh_view(table: SwappedTable, compute) -> DataFrame:
+    """Recompute a stored result with ``compute()`` and swap it in whole; on failure the previous result stays."""
+    return table.replace(compute())
 
 
-def merge_status_state_job(state: RunTable, changes: DataFrame, as_of: str) -> DataFrame:
+def merge_status_state_job(state: SwappedTable, changes: DataFrame, as_of: str) -> DataFrame:
     """Upsert the current-status table with a run's changes and swap it in whole."""
-    merged = status.merge_status_state(state.read(), changes, as_of)
-    state.replace_all(merged)
-    return state.read()
+    return state.replace(status.merge_status_state(state.read(), changes, as_of))
 
 
-def rewrite_status_log(log_table: RunTable, transform) -> DataFrame:
+def rewrite_status_log(log_table: SwappedTable, transform) -> DataFrame:
     """Replace the status log with ``transform(current log)``, only once it is complete."""
-    log_table.replace_all(transform(log_table.read()))
-    return log_table.read()
+    return log_table.replace(transform(log_table.read()))

@@ -46,6 +46,12 @@ def new_statuses(batch: DataFrame) -> DataFrame:
     return batch.select("node_id", status.alias("status")).distinct()
 
 
+def new_statuses_by_run(batch: DataFrame) -> DataFrame:
+    """The same for the batches of many runs, with the run time ``ingested_at``."""
+    status = F.coalesce(truncate_to_long(F.col("availability")), F.lit(0).cast("long"))
+    return batch.select("node_id", "ingested_at", status.alias("status")).distinct()
+
+
 def status_changes(batch: DataFrame, log: DataFrame, as_of: str) -> DataFrame:
     """Rows to log: each new (node, status) whose node has no log row or another last status.
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from nodepulse.sources.runtable import RunEntry, RunTable
+from nodepulse.sources.stored import PartitionedTable, RollingTable, SwappedTable, run_key
 
 
 def append_rows(df: DataFrame, path: str, fields: Sequence[str] | None = None, fmt: str = "parquet") -> None:
@@ -15,16 +15,15 @@ def append_rows(df: DataFrame, path: str, fields: Sequence[str] | None = None, f
     out.write.mode("append").format(fmt).save(path)
 
 
-def dual_write(batch: DataFrame, fact: RunTable, history: RunTable, run: str) -> RunEntry:
-    """Write a run once and list it in both the fact table and its rolling history.
+def dual_write(batch: DataFrame, fact: PartitionedTable, history: RollingTable, as_of: str) -> None:
+    """Write a run to the fact table and to its rolling history.
 
-    A retry of the same run replaces that run in both tables.
+    A retry of the same run replaces that run in both tables, also if it finds nothing.
     """
-    entry = fact.write_run(batch, run)
-    history.adopt({run: entry})
-    return entry
+    fact.write(batch, [run_key(as_of)])
+    history.write(batch, [as_of])
 
 
-def write_batch_audit(batch: DataFrame, audit: RunTable, run: str) -> RunEntry:
+def write_batch_audit(batch: DataFrame, audit: SwappedTable) -> DataFrame:
     """Replace the audit copy of a target with exactly this batch (empty batches included)."""
-    return audit.replace_all(batch, run)
+    return audit.replace(batch)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from nodepulse.config import RunConfig
 from nodepulse.functions.scalars import nan_to_null
@@ -11,14 +12,25 @@ from nodepulse.operators.joins import band_join
 from nodepulse.operators.sequences import islands
 from nodepulse.plans import tickets
 from nodepulse.schemas import INPUT_SCHEMAS
-from nodepulse.sources.runtable import RunTable
+from nodepulse.sources.stored import PartitionedTable
 from nodepulse.streaming.sources import run_to_completion, stream_table
 
 PAIR_COLUMNS = ("node_id", "sampled_at", "cpu_sampled_at", "avg_response_time", "availability", "avg_load", "percent_memory_used")
 
 
-def _batch_run(batch_id: int) -> str:
-    return f"b{batch_id:012d}"
+def _by_batch(spark: SparkSession, path: str, schema, ts: str | None = None) -> PartitionedTable:
+    """A table whose rows have a ``batch``, partitioned by it and before it by the day of ``ts``, so a repeated batch replaces its own rows."""
+    days = {"day": F.to_date(ts)} if ts else {}
+    return PartitionedTable(spark, path, schema, {**days, "in_batch": F.col("batch")})
+
+
+def _tagged(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch", F.lit(batch_id).cast("long"))
+
+
+def _of_days(table: PartitionedTable, days: set[str]) -> DataFrame:
+    """Rows of these sample days; no other folder is read."""
+    return table.rows().where(F.col("day").isin(sorted(days))).drop("day", "in_batch")
 
 
 class PairStream:
@@ -33,18 +45,12 @@ class PairStream:
 
     def __init__(self, spark: SparkSession, root: str, cfg: RunConfig | None = None):
         self.spark, self.root, self.cfg = spark, root.rstrip("/"), cfg or RunConfig()
-        self.resp = RunTable(
-            spark, f"{self.root}/bronze/response",
-            _schema(spark, "node_id long, sampled_at timestamp_ntz, avg_response_time double, availability double"),
-            partition_column="_day",
-        )
-        self.cpu = RunTable(
-            spark, f"{self.root}/bronze/cpu",
-            _schema(spark, "node_id long, cpu_sampled_at timestamp_ntz, avg_load double, percent_memory_used double"),
-            partition_column="_day",
-        )
-        out = "node_id long, sampled_at timestamp_ntz, cpu_sampled_at timestamp_ntz, avg_response_time double, availability double, avg_load double, percent_memory_used double"
-        self.pairs = RunTable(spark, f"{self.root}/pairs", _schema(spark, out))
+        response = "node_id long, sampled_at timestamp_ntz, avg_response_time double, availability double, batch long"
+        cpu = "node_id long, cpu_sampled_at timestamp_ntz, avg_load double, percent_memory_used double, batch long"
+        self.resp = _by_batch(spark, f"{self.root}/raw/response", _schema(spark, response), "sampled_at")
+        self.cpu = _by_batch(spark, f"{self.root}/raw/cpu", _schema(spark, cpu), "cpu_sampled_at")
+        out = "node_id long, sampled_at timestamp_ntz, cpu_sampled_at timestamp_ntz, avg_response_time double, availability double, avg_load double, percent_memory_used double, batch long"
+        self.pairs = _by_batch(spark, f"{self.root}/pairs", _schema(spark, out))
 
     def source(self, base: str, max_files: int | None = None) -> DataFrame:
         r = stream_table(self.spark, base, "response_samples", max_files).select(
@@ -64,30 +70,34 @@ class PairStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Pair this batch's rows with each other and with the earlier rows of the days they touch.
 
-        Bronze is partitioned by sample day and each run records its days, so
-        the earlier rows read per batch are only those of the touched days
-        (a bounded set even with clock skew), not the whole history.
+        Raw rows are partitioned by sample day, so the earlier rows read per
+        batch are only those of the touched days (a bounded set even with clock
+        skew), not the whole history.
         """
-        run = _batch_run(batch_id)
-        batch = batch.persist()
+        batch = _tagged(batch, batch_id).persist()
         try:
             new_r = batch.where(F.col("_feed") == "r").select(*self.resp.schema.fieldNames())
             new_c = batch.where(F.col("_feed") == "c").select(*self.cpu.schema.fieldNames())
-            old_c = self.cpu.read_parts(self._days(new_r, "sampled_at"), before_run=run)
-            old_r = self.resp.read_parts(self._days(new_c, "cpu_sampled_at"), before_run=run)
+            before = F.col("batch") < batch_id
+            old_c = _of_days(self.cpu, self._days(new_r, "sampled_at")).where(before)
+            old_r = _of_days(self.resp, self._days(new_c, "cpu_sampled_at")).where(before)
             b, a = self.cfg.band_before_seconds, self.cfg.band_after_seconds
-            fresh = band_join(new_r, old_c.unionByName(new_c), ["node_id"], "sampled_at", "cpu_sampled_at", b, a)
-            late = band_join(old_r, new_c, ["node_id"], "sampled_at", "cpu_sampled_at", b, a)
-            self.pairs.write_run(fresh.unionByName(late).select(*PAIR_COLUMNS), run)
-            self.resp.write_run(new_r.withColumn("_day", F.to_date("sampled_at")), run)
-            self.cpu.write_run(new_c.withColumn("_day", F.to_date("cpu_sampled_at")), run)
+            loads, new_loads = old_c.unionByName(new_c).drop("batch"), new_c.drop("batch")
+            fresh = band_join(new_r.drop("batch"), loads, ["node_id"], "sampled_at", "cpu_sampled_at", b, a)
+            late = band_join(old_r.drop("batch"), new_loads, ["node_id"], "sampled_at", "cpu_sampled_at", b, a)
+            self.pairs.write(_tagged(fresh.unionByName(late).select(*PAIR_COLUMNS), batch_id))
+            self.resp.write(new_r)
+            self.cpu.write(new_c)
         finally:
             batch.unpersist()
 
     def run(self, base: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
         q = self.source(base, max_files).writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
         run_to_completion(q.trigger(availableNow=True).start())
-        return self.pairs.read()
+        return self.result()
+
+    def result(self) -> DataFrame:
+        return self.pairs.read().select(*PAIR_COLUMNS)
 
 
 def _schema(spark: SparkSession, ddl: str):
@@ -133,17 +143,17 @@ def sessions(df: DataFrame, gap_seconds: int) -> DataFrame:
 class SessionStream:
     """Sessions kept current as samples arrive.
 
-    Each batch writes the complete session list of the nodes it touched,
-    tagged with its batch number (only the stretch near the new rows is
-    recomputed from bronze); the result keeps, per node, the list of its
-    newest batch, so sessions closed before a stop are never emitted twice.
+    There is one current list of sessions, stored by the day on which they end.
+    Each batch rebuilds the stretch near its new rows and replaces the days from
+    the first that this touches on; earlier days are not read.
     """
 
     def __init__(self, spark: SparkSession, root: str, cfg: RunConfig | None = None):
         self.spark, self.root, self.cfg = spark, root.rstrip("/"), cfg or RunConfig()
-        self.bronze = RunTable(spark, f"{self.root}/bronze/response", INPUT_SCHEMAS["response_samples"], partition_column="_day")
-        ddl = "node_id long, session_start timestamp_ntz, session_end timestamp_ntz, samples long, avg_availability double, batch long"
-        self.out = RunTable(spark, f"{self.root}/sessions", _schema(spark, ddl))
+        raw = StructType([*INPUT_SCHEMAS["response_samples"], StructField("batch", LongType())])
+        self.raw = _by_batch(spark, f"{self.root}/raw/response", raw, "sampled_at")
+        ddl = "node_id long, session_start timestamp_ntz, session_end timestamp_ntz, samples long, avg_availability double"
+        self.out = PartitionedTable(spark, f"{self.root}/sessions", _schema(spark, ddl), {"day": F.to_date("session_end")})
 
     def source(self, base: str, max_files: int | None = None) -> DataFrame:
         ts = F.col("sampled_at")
@@ -153,48 +163,35 @@ class SessionStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Recompute only the stretch of each touched node's history that new rows can change.
 
-        New rows at times ``x0..x1`` can only merge with or split sessions
-        that come within the gap of that range; every row outside the
-        stretch from the first such session's start to the last one's end is
-        more than a gap away, so sessions there are carried over unchanged.
-        Bronze is partitioned by sample day and only the stretch's days are read.
+        New rows at times ``x0..x1`` can only merge with sessions that come
+        within the gap of that range; every row outside the stretch from the first
+        such session's start to the last one's end is more than a gap away, so
+        sessions there stay as they are.
         """
-        run = _batch_run(batch_id)
         gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(self.cfg.lookback_seconds))
-        self.bronze.write_run(batch.withColumn("_day", F.to_date("sampled_at")), run)
-        bounds = batch.groupBy("node_id").agg(F.min("sampled_at").alias("x0"), F.max("sampled_at").alias("x1"))
-        previous = self._current(before=batch_id).join(bounds.select("node_id"), "node_id", "left_semi")
-        near = (F.col("session_start") <= F.col("x1") + gap) & (F.col("session_end") >= F.col("x0") - gap)
-        tagged = previous.join(bounds, "node_id").withColumn("_near", near)
+        self.raw.write(_tagged(batch, batch_id))
+        bounds = batch.groupBy("node_id").agg(F.min("sampled_at").alias("x0"), F.max("sampled_at").alias("x1")).persist()
+        [first] = bounds.agg(F.to_date(F.min("x0") - gap).cast("string")).first()
+        if first is None:
+            return
+        near = F.coalesce((F.col("session_start") <= F.col("x1") + gap) & (F.col("session_end") >= F.col("x0") - gap), F.lit(False))
+        tagged = self.out.rows().where(F.col("day") >= first).join(bounds, "node_id", "left").withColumn("_near", near)
         stretch = (
             tagged.where(F.col("_near"))
             .groupBy("node_id")
             .agg(F.min("session_start").alias("s0"), F.max("session_end").alias("s1"))
             .join(bounds, "node_id", "right")
-            .select(
-                "node_id",
-                F.least(F.col("x0"), F.coalesce(F.col("s0"), F.col("x0"))).alias("lo"),
-                F.greatest(F.col("x1"), F.coalesce(F.col("s1"), F.col("x1"))).alias("hi"),
-            )
+            .select("node_id", F.least("x0", F.coalesce("s0", "x0")).alias("lo"), F.greatest("x1", F.coalesce("s1", "x1")).alias("hi"))
+            .persist()
         )
-        stretch = stretch.persist()
         days = stretch.select(F.explode(F.sequence(F.to_date("lo"), F.to_date("hi"))).alias("d")).distinct()
-        wanted = {str(r.d) for r in days.collect()}
-        rows = self.bronze.read_parts(wanted).join(stretch, "node_id").where(
-            (F.col("sampled_at") >= F.col("lo")) & (F.col("sampled_at") <= F.col("hi"))
-        )
-        rebuilt = sessions(rows.drop("lo", "hi"), self.cfg.lookback_seconds)
+        rows = _of_days(self.raw, {str(r.d) for r in days.collect()}).join(stretch, "node_id")
+        rows = rows.where((F.col("sampled_at") >= F.col("lo")) & (F.col("sampled_at") <= F.col("hi")))
+        rebuilt = sessions(rows.drop("lo", "hi", "batch"), self.cfg.lookback_seconds)
         kept = tagged.where(~F.col("_near")).select(*rebuilt.columns)
-        out = rebuilt.unionByName(kept).withColumn("batch", F.lit(batch_id).cast("long"))
-        self.out.write_run(out, run)
+        self.out.write(rebuilt.unionByName(kept), sorted(day for day in self.out.partitions() if day[0] >= first))
         stretch.unpersist()
-
-    def _current(self, before: int | None = None) -> DataFrame:
-        rows = self.out.read()
-        if before is not None:
-            rows = rows.where(F.col("batch") < before)
-        newest = F.max("batch").over(Window.partitionBy("node_id"))
-        return rows.withColumn("_newest", newest).where(F.col("batch") == F.col("_newest")).drop("batch", "_newest")
+        bounds.unpersist()
 
     def run(self, base: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
         q = self.source(base, max_files).writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
@@ -202,7 +199,7 @@ class SessionStream:
         return self.result()
 
     def result(self) -> DataFrame:
-        return self._current()
+        return self.out.read()
 
 
 class ErrorBurstStream:
@@ -219,7 +216,7 @@ class ErrorBurstStream:
         self.spark, self.root = spark, root.rstrip("/")
         self.threshold, self.window_seconds, self.watermark = threshold, window_seconds, watermark
         ddl = "interface_id long, window_start timestamp_ntz, errors double, samples long, batch long"
-        self.out = RunTable(spark, f"{self.root}/windows", _schema(spark, ddl))
+        self.out = _by_batch(spark, f"{self.root}/windows", _schema(spark, ddl))
 
     def aggregated(self, base: str, max_files: int | None = None) -> DataFrame:
         from nodepulse.config import SPAN_END, SPAN_START
@@ -236,7 +233,7 @@ class ErrorBurstStream:
         return agg.select("interface_id", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "errors", "samples")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.out.write_run(batch.withColumn("batch", F.lit(batch_id).cast("long")), _batch_run(batch_id))
+        self.out.write(_tagged(batch, batch_id))
 
     def run(self, base: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
         q = (

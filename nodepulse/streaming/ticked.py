@@ -2,14 +2,16 @@
 
 Per micro-batch:
 
-1. append the new rows of each feed to its bronze table (run = batch id);
+1. append the new rows of each feed to its raw table, by sample day and batch;
 2. find the ticks the new rows can change (a sample at ``ts`` is seen by
    ticks in ``[ts, ts + reach)``), plus every due tick not written yet, so
    silent entities get their default rows even when nothing arrives;
-3. recompute those ticks from bronze with the batch plan and replace them
-   in the fact and history tables; expire history older than 24 h;
-4. for node health with status logging, replay the status job from the
-   earliest changed tick forward and replace the emitted rows from there.
+3. recompute those ticks with the batch plan, from the raw rows of the days
+   that they can see, and replace them in the fact and history tables; expire
+   history older than 24 h;
+4. for node health with status logging, replay the status job from the day of
+   the earliest changed tick on.  The changes logged in the day before are all
+   the state that this needs, so earlier days are not read.
 
 The tick list handled per batch is schedule metadata (at most the number
 of ticks), never sample data.
@@ -20,12 +22,12 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodepulse.config import RunConfig
 from nodepulse.functions.time import parse_local, to_local_time
-from nodepulse.plans import history, snapshots
+from nodepulse.plans import history, snapshots, status
 from nodepulse.plans.ticks import TickSpec, visible_ticks
 from nodepulse.schemas import (
     CPU_COLUMNS,
@@ -36,24 +38,23 @@ from nodepulse.schemas import (
     TRAFFIC_COLUMNS,
     as_struct,
 )
-from nodepulse.sources.runtable import RunTable, run_id
+from nodepulse.sources.stored import PartitionedTable, RollingTable, SwappedTable, by_run, run_key
 from nodepulse.sources.tables import Tables
 from nodepulse.streaming.sources import run_to_completion, stream_table
 
 
-class BronzeTables:
-    """Tables view: streamed feeds come from bronze run tables, the rest from the static folder."""
+class RawDays:
+    """Tables view: streamed feeds hold the given sample days only, the rest come from the static folder."""
 
-    def __init__(self, static: Tables, bronze: dict[str, RunTable]):
+    def __init__(self, static: Tables, raw: dict[str, PartitionedTable], days: set[str]):
         self.spark = static.spark
-        self._static = static
-        self._bronze = bronze
+        self._static, self._raw, self._days = static, raw, sorted(days)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        if name in self._bronze:
-            return self._bronze[name].read()
+        if name in self._raw:
+            return self._raw[name].rows().where(F.col("day").isin(self._days)).drop("day", "batch")
         return getattr(self._static, name)
 
 
@@ -73,10 +74,8 @@ def _reach(job: str, feed: str, cfg: RunConfig) -> int:
     return cfg.lookback_seconds
 
 
-def _local_ts(df: DataFrame, feed: str, cfg: RunConfig) -> DataFrame:
-    if feed == "traffic_samples":
-        return df.withColumn("_ts", to_local_time(F.col("sampled_at_utc"), cfg.local_offset))
-    return df.withColumn("_ts", F.col("sampled_at"))
+def local_sample_time(feed: str, cfg: RunConfig) -> Column:
+    return to_local_time(F.col("sampled_at_utc"), cfg.local_offset) if feed == "traffic_samples" else F.col("sampled_at")
 
 
 class TickedStream:
@@ -99,13 +98,19 @@ class TickedStream:
         self.plan, self.feeds = plan, feeds
         self.schedule = schedule or default_schedule
         self.schema = as_struct(columns)
-        self.bronze = {f: RunTable(spark, f"{self.root}/bronze/{f}", INPUT_SCHEMAS[f]) for f in feeds}
-        self.fact = RunTable(spark, f"{self.root}/fact/{job}", self.schema, "ingested_at")
-        self.history = RunTable(spark, f"{self.root}/history/{job}", self.schema, "ingested_at")
+        self.raw = {f: self._raw_table(f, None) for f in feeds}
+        self.fact = by_run(spark, f"{self.root}/fact/{job}", self.schema)
+        self.history = RollingTable.at(spark, f"{self.root}/history/{job}", self.schema, self.cfg.ttl_seconds)
         self.log_status = log_status and job == "node_health"
-        self.emitted = RunTable(spark, f"{self.root}/state/status_changes", as_struct(STATUS_COLUMNS), "changed_at")
+        columns = as_struct(STATUS_COLUMNS)
+        self.emitted = PartitionedTable(spark, f"{self.root}/state/status_changes", columns, {"day": F.to_date("changed_at")})
+        self.status_log = SwappedTable(spark, f"{self.root}/state/status_log", columns)
         self.clock = clock or self._wall_clock
 
+    def _raw_table(self, feed: str, batch_id: int | None) -> PartitionedTable:
+        day = F.to_date(local_sample_time(feed, self.cfg))
+        return PartitionedTable(self.spark, f"{self.root}/raw/{feed}", INPUT_SCHEMAS[feed], {"day": day, "batch": F.lit(batch_id)})
+
     # ---------------------------------------------------------------- schedule
 
     def _wall_clock(self) -> _dt.datetime:
@@ -120,10 +125,14 @@ class TickedStream:
         now = self.clock()
         return [t for t in self._ticks() if t <= now]
 
+    def unwritten_ticks(self) -> list[_dt.datetime]:
+        written = self.fact.partitions()
+        return [t for t in self.due_ticks() if run_key(t) not in written]
+
     def affected_ticks(self, batch: DataFrame) -> set[_dt.datetime]:
         ticks: set[_dt.datetime] = set()
         for feed in self.feeds:
-            rows = _local_ts(batch.where(F.col("_feed") == feed), feed, self.cfg)
+            rows = batch.where(F.col("_feed") == feed).withColumn("_ts", local_sample_time(feed, self.cfg))
             seen = visible_ticks(rows.select("_ts"), "_ts", self.schedule, _reach(self.job, feed, self.cfg), "_tick")
             ticks |= {r[0] for r in seen.select("_tick").distinct().collect()}
         return ticks
@@ -142,12 +151,9 @@ class TickedStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            run = f"b{batch_id:012d}"
             for feed in self.feeds:
-                cols = INPUT_SCHEMAS[feed].fieldNames()
-                self.bronze[feed].write_run(batch.where(F.col("_feed") == feed).select(*cols), run)
-            written = set(self.fact.runs())
-            todo = self.affected_ticks(batch) | {t for t in self.due_ticks() if run_id(str(t)) not in written}
+                self._raw_table(feed, batch_id).write(batch.where(F.col("_feed") == feed))
+            todo = self.affected_ticks(batch) | set(self.unwritten_ticks())
             todo = {t for t in todo if t <= self.clock()}
         finally:
             batch.unpersist()
@@ -158,28 +164,34 @@ class TickedStream:
         fmt = "%Y-%m-%d %H:%M:%S"
         span = TickSpec(ticks[0].strftime(fmt), ticks[-1].strftime(fmt), self.schedule.step_seconds)
         span = span.restricted([t.strftime(fmt) for t in ticks])
-        rows = self.plan(BronzeTables(self.static, self.bronze), self.cfg, span)
-        names = {run_id(t.strftime(fmt)) for t in ticks}
-        written = self.fact.write_runs(rows, "ingested_at", replace=names)
-        self.history.adopt(written, replace=names)
-        newest = max(_dt.datetime.strptime(r, "%Y%m%dT%H%M%S") for r in self.fact.runs())
-        self.history.expire_before(newest - _dt.timedelta(seconds=self.cfg.ttl_seconds))
+        reach = _dt.timedelta(seconds=max(_reach(self.job, feed, self.cfg) for feed in self.feeds))
+        ahead = _dt.timedelta(seconds=self.cfg.band_after_seconds)
+        days = {str(at.date()) for t in ticks for at in (t - reach, t, t + ahead)}
+        rows = self.plan(RawDays(self.static, self.raw, days), self.cfg, span)
+        self.fact.write(rows, [run_key(t) for t in ticks])
+        newest = max(run for _, run in self.fact.partitions())
+        cutoff = _dt.datetime.strptime(newest, "%Y%m%dT%H%M%S") - _dt.timedelta(seconds=self.cfg.ttl_seconds)
+        if recent := sorted({run_key(t)[0] for t in ticks if t >= cutoff}):
+            stored = self.fact.rows().where(F.col("day").isin(recent) & F.col("run").isin([run_key(t)[1] for t in ticks if t >= cutoff]))
+            self.history.write(stored, [t.strftime(fmt) for t in ticks if t >= cutoff])
+        self.history.expire_before(cutoff)
         if self.log_status:
             self.replay_status(ticks[0])
 
     def replay_status(self, start: _dt.datetime) -> None:
-        """Re-run the status job from ``start`` on, over the ticks written so far."""
-        fmt = "%Y-%m-%d %H:%M:%S"
-        cut = F.lit(start.strftime(fmt)).cast("timestamp_ntz")
-        earlier = self.emitted.read().where(F.col("changed_at") < cut)
-        log = self.static.status_log.unionByName(earlier)
-        snaps = self.fact.read().where(F.col("ingested_at") >= cut)
-        status = F.coalesce(F.col("availability").try_cast("long"), F.lit(0).cast("long"))
-        batch = snaps.select("node_id", "ingested_at", status.alias("status")).distinct()
+        """Re-run the status job from the day of ``start`` on, over the ticks written so far."""
+        first = start.replace(hour=0, minute=0, second=0, microsecond=0)
+        day = F.col("day")
+        # Of the changes logged earlier, a run sees those that the run before it kept.
+        since = first - _dt.timedelta(seconds=self.cfg.ttl_seconds + self.schedule.step_seconds)
+        earlier = self.emitted.rows().where((day >= str(since.date())) & (day < str(first.date()))).drop("day")
+        batch = status.new_statuses_by_run(self.fact.rows().where(day >= str(first.date())))
         fn = history._replay_node(parse_local(self.schedule.first), self.schedule.step_seconds, self.cfg.ttl_seconds)
+        log = self.static.status_log.unionByName(earlier)
         emitted = batch.groupBy("node_id").cogroup(log.groupBy("node_id")).applyInPandas(fn, as_struct(STATUS_COLUMNS))
-        stale = {r for r in self.emitted.runs() if r >= run_id(start.strftime(fmt))}
-        self.emitted.write_runs(emitted, "changed_at", replace=stale)
+        days = {(d,) for d, _ in self.fact.partitions() if d >= str(first.date())}
+        self.emitted.write(emitted, sorted(days))
+        self.status_log.replace(self.final_status_log())
 
     # ---------------------------------------------------------------- driving
 
@@ -194,18 +206,15 @@ class TickedStream:
         )
         run_to_completion(query)
         # Due ticks without any batch (idle stream) still get their rows.
-        written = set(self.fact.runs())
-        missing = [t for t in self.due_ticks() if run_id(str(t)) not in written]
-        if missing:
+        if missing := self.unwritten_ticks():
             self.recompute(missing)
 
     def result(self) -> DataFrame:
         return self.fact.read()
 
     def final_status_log(self) -> DataFrame:
-        """The status log carried forward: original plus emitted rows, expired at 24 h."""
-        from nodepulse.plans.status import purge_expired
-
-        return purge_expired(
-            self.static.status_log.unionByName(self.emitted.read()), "changed_at", self.cfg.ttl_seconds, self.schedule.last_tick
-        )
+        """The status log carried forward: original plus emitted rows, expired at 24 h after the last run."""
+        last = max(run for _, run in self.fact.partitions())
+        last = _dt.datetime.strptime(last, "%Y%m%dT%H%M%S")
+        log = self.static.status_log.unionByName(self.emitted.read())
+        return status.purge_expired(log, "changed_at", self.cfg.ttl_seconds, str(last))

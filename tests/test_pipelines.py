@@ -13,7 +13,7 @@ from nodepulse.plans import people, pipelines, snapshots, status
 from nodepulse.plans.pipelines import Warehouse
 from nodepulse.schemas import INPUT_SCHEMAS, NODE_HEALTH_COLUMNS, as_struct
 from nodepulse.sources.files import read_csv_back
-from nodepulse.sources.runtable import RunTable
+from nodepulse.sources.stored import SwappedTable, by_run, run_key
 from nodepulse.sources.tables import SchemaMismatch, Tables
 
 
@@ -41,28 +41,25 @@ def test_history_expires_whole_runs(spark, sf0001, warehouse):
     late = RunConfig(as_of="2026-03-03 01:00:01")
     for cfg in (early, late):
         pipelines.run_snapshot_job(t, cfg, warehouse, "cpu")
-    runs = warehouse.history("cpu").runs()
-    assert list(runs) == ["20260303T010001"]
-    assert len(warehouse.fact("cpu").runs()) == 2
+    kept = warehouse.history("cpu").read().select("ingested_at").distinct().collect()
+    assert [r.ingested_at for r in kept] == [dt.datetime(2026, 3, 3, 1, 0, 1)]
+    assert warehouse.fact("cpu").partitions() == {run_key(early.as_of), run_key(late.as_of)}
 
 
-def test_expiry_keeps_boundary_and_null_rows(spark):
+def test_expiry_keeps_boundary_and_null_rows(spark, warehouse):
     # Made-up status rows around a 24 h cut-off.
-    root = tempfile.mkdtemp(prefix="nodepulse-log-")
-    schema = spark.createDataFrame([], "node_id long, status long, changed_at timestamp_ntz").schema
-    table = RunTable(spark, root, schema, "changed_at")
     rows = spark.createDataFrame(
         [(1, 100, "2026-03-02 12:00:00"), (2, 0, "2026-03-02 11:59:59.999999"), (3, 50, None), (4, 100, "2026-03-03 11:00:00")],
         "node_id long, status long, changed_at string",
     ).withColumn("changed_at", F.col("changed_at").cast("timestamp_ntz"))
-    table.write_run(rows, "seed")
-    table.expire_before(dt.datetime(2026, 3, 2, 12, 0, 0))
-    assert sorted(r.node_id for r in table.read().collect()) == [1, 3, 4]
+    pipelines.seed_status_log(warehouse, rows)
+    kept = pipelines.rewrite_status_log(warehouse.status_log(), lambda log: status.purge_expired(log, "changed_at", 86400, "2026-03-03 12:00:00"))
+    assert sorted(r.node_id for r in kept.collect()) == [1, 3, 4]
 
 
 def test_refresh_failure_keeps_previous_result(spark, sf0001, warehouse):
     t, cfg = Tables(spark, sf0001), RunConfig()
-    view = warehouse.table("view", "node_health", NODE_HEALTH_COLUMNS, "ingested_at")
+    view = warehouse.result("view", "node_health", NODE_HEALTH_COLUMNS)
     before = pipelines.refresh_view(view, lambda: snapshots.node_health_snapshot(t, cfg)).count()
 
     def broken():
@@ -110,8 +107,7 @@ def test_leads_fail_on_junk_and_write_nothing(spark, warehouse):
 
     with pytest.raises(Exception):
         pipelines.run_leads_job(OneTable(leads), warehouse)
-    table = RunTable(spark, f"{warehouse.root}/typed/leads", people.clean_leads(leads).schema)
-    assert table.runs() == {}
+    assert not SwappedTable(spark, warehouse.path("typed", "leads"), people.clean_leads(leads).schema).exists()
 
 
 def test_ticket_job_rejects_short_lookback(spark, sf0001, warehouse):
@@ -137,10 +133,19 @@ def test_empty_batch_replaces_audit_copy(spark, warehouse):
     from nodepulse.sources.sinks import write_batch_audit
 
     schema = spark.createDataFrame([], "id long, ingested_at timestamp_ntz").schema
-    audit = RunTable(spark, f"{warehouse.root}/audit/x", schema, "ingested_at")
-    write_batch_audit(spark.createDataFrame([(1, dt.datetime(2026, 3, 2))], schema), audit, "r1")
-    write_batch_audit(spark.createDataFrame([], schema), audit, "r2")
-    assert audit.read().count() == 0 and list(audit.runs()) == ["r2"]
+    audit = SwappedTable(spark, warehouse.path("audit", "x"), schema)
+    assert write_batch_audit(spark.createDataFrame([(1, dt.datetime(2026, 3, 2))], schema), audit).count() == 1
+    assert write_batch_audit(spark.createDataFrame([], schema), audit).count() == 0
+
+
+def test_rerun_that_finds_nothing_replaces_its_rows(spark, warehouse):
+    from nodepulse.sources.sinks import dual_write
+
+    at = dt.datetime(2026, 3, 2, 12)
+    tables = warehouse.fact("node_health"), warehouse.history("node_health")
+    dual_write(_health(spark, (1, at), (2, at)), *tables, str(at))
+    dual_write(_health(spark), *tables, str(at))
+    assert [t.read().count() for t in tables] == [0, 0] and tables[0].partitions() == {run_key(at)}
 
 
 def test_rerun_of_status_job_logs_nothing_new(spark, sf0001, warehouse):
@@ -163,22 +168,20 @@ def _health(spark, *rows):
 def test_backfill_rerun_replaces_only_its_run_times(spark, warehouse):
     early, late = dt.datetime(2026, 3, 2, 0, 4), dt.datetime(2026, 3, 3, 0, 8)
     table = pipelines.backfill_history(warehouse, "node_health", _health(spark, (1, early), (2, early), (1, late)))
-    assert len(table.runs()) == 2
     pipelines.backfill_history(warehouse, "node_health", _health(spark, (3, late), (4, late)))
     assert sorted(r.node_id for r in table.read().collect()) == [1, 2, 3, 4]
     table.expire_before(pipelines.expiry_cutoff(RunConfig(as_of="2026-03-03 00:08:00")))
     assert sorted(r.node_id for r in table.read().collect()) == [3, 4]
-    assert len(table.runs()) == 1
 
 
 def test_large_run_is_written_by_several_tasks(spark, warehouse):
     at = F.lit("2026-03-02 00:04:00").cast("timestamp_ntz")
     schema = as_struct((("v", LongType()), ("ingested_at", TimestampNTZType())))
-    table = RunTable(spark, f"{warehouse.root}/large", schema, "ingested_at")
+    table = by_run(spark, warehouse.path("fact", "large"), schema)
     size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
     try:
-        table.write_runs(spark.range(200_000, numPartitions=8).select(F.xxhash64("id").alias("v"), at.alias("ingested_at")), "ingested_at")
+        table.write(spark.range(200_000, numPartitions=8).select(F.xxhash64("id").alias("v"), at.alias("ingested_at")))
     finally:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
     assert table.read().count() == 200_000 and len(table.read().inputFiles()) > 1
@@ -198,8 +201,8 @@ def test_replay_stores_changes_and_log(spark, warehouse):
 def test_merging_the_same_changes_again_alters_nothing(spark, warehouse):
     columns = INPUT_SCHEMAS["status_log"]
     old, now = dt.datetime(2026, 3, 1), "2026-03-02 12:00:00"
-    state = RunTable(spark, f"{warehouse.root}/state/node_status", columns, "changed_at")
-    state.replace_all(spark.createDataFrame([(1, 100, old), (2, None, old)], columns))
+    state = SwappedTable(spark, warehouse.path("state", "node_status"), columns)
+    state.replace(spark.createDataFrame([(1, 100, old), (2, None, old)], columns))
     changes = spark.createDataFrame([(1, 0, None), (1, 50, None), (3, 100, None)], columns)
     once = sorted(map(tuple, pipelines.merge_status_state_job(state, changes, now).collect()))
     at = dt.datetime(2026, 3, 2, 12)

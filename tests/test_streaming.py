@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nodepulse.config import RunConfig
-from nodepulse.plans import history, lookups, snapshots, tickets
+from nodepulse.plans import history, lookups, snapshots, status, tickets
 from nodepulse.plans.ticks import TickSpec
 from nodepulse.sources.tables import Tables
 from nodepulse.streaming import continuous, ticked
@@ -82,7 +82,7 @@ def test_streams_resume_and_equal_batch(spark, split, sf0001):
     _same(nh.result(), history.backfill_node_health(full, cfg, SCHEDULE))
     _same(nh.emitted.read(), history.replay_status_changes(full, cfg, SCHEDULE))
     _same(cpu.result(), snapshots.cpu_snapshot(full, cfg, IF_SCHEDULE))
-    _same(pairs.pairs.read(), lookups.response_cpu_band_join(full, cfg))
+    _same(pairs.result(), lookups.response_cpu_band_join(full, cfg))
     expected_tickets = tickets.tenant_tickets(full.help_desk, cfg).select(*tickets.fact_columns(cfg, None))
     _same(ticket_rows, expected_tickets)
 
@@ -92,7 +92,10 @@ def test_streams_resume_and_equal_batch(spark, split, sf0001):
     )
     _same(sess.result(), continuous.sessions(in_range, cfg.lookback_seconds))
     _same(bursts.result(), _batch_bursts(full, 10.0))
-    assert nh.history.runs() and len(nh.fact.runs()) == SCHEDULE.count
+    assert len(nh.fact.partitions()) == SCHEDULE.count
+    _same(nh.history.read(), nh.result())
+    replayed = t.status_log.unionByName(nh.emitted.read())
+    _same(nh.status_log.read(), status.purge_expired(replayed, "changed_at", cfg.ttl_seconds, SCHEDULE.last_tick))
 
 
 def _batch_bursts(t, threshold):
@@ -143,4 +146,4 @@ def test_pairs_survive_batches_of_one_feed_and_empty_ones(spark):
     stream.process(spark.createDataFrame([("r", 1, first, 5.0, 100.0, None, None, None)], columns), 0)
     stream.process(spark.createDataFrame([], columns), 1)
     stream.process(spark.createDataFrame([("c", 1, None, None, None, later, 7.0, 8.0)], columns), 2)
-    assert [tuple(r) for r in stream.pairs.read().collect()] == [(1, first, later, 5.0, 100.0, 7.0, 8.0)]
+    assert [tuple(r) for r in stream.result().collect()] == [(1, first, later, 5.0, 100.0, 7.0, 8.0)]
