@@ -113,7 +113,7 @@ def run_snapshot_job(t: Tables, cfg: RunConfig, wh: Warehouse, name: str) -> dic
 def backfill_history(wh: Warehouse, name: str, rows: DataFrame) -> RollingTable:
     """Store snapshots of many run times in a job's history, each run time replacing only its own rows."""
     table = wh.history(name)
-    table.write(rows)
+    table.write(rows, many=True)
     return table
 
 

@@ -58,17 +58,21 @@ class PartitionedTable:
     def read(self) -> DataFrame:
         return self.rows().drop(*self.keys)
 
-    def write(self, rows: DataFrame, emptied: list[tuple[str, ...]] = ()) -> None:
-        """Replace the partitions of ``rows``, and those ``emptied`` for which there are none."""
+    def write(self, rows: DataFrame, emptied: list[tuple[str, ...]] = (), many: bool = False) -> None:
+        """Replace the partitions of ``rows``, and those ``emptied`` for which there are none.
+
+        With ``many`` partitions, they are dealt to all tasks, one task for each;
+        otherwise a large partition is split.
+        """
         kept = rows.select(*self.schema.fieldNames(), F.lit(False).alias(EMPTY), *[c.cast("string").alias(k) for k, c in self.keys.items()])
         if emptied:
             # A row without values takes the place of the old ones.
             marks = self.spark.createDataFrame(list(emptied), ", ".join(f"{k} string" for k in self.keys))
             kept = kept.unionByName(marks.withColumn(EMPTY, F.lit(True)), allowMissingColumns=True)
-        # Rows of a partition are brought together, and Spark splits partitions that are large.
-        kept.hint("rebalance", *map(F.col, self.keys)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            *self.keys
-        ).parquet(self.path)
+        # Rows of a partition are brought together.  Left to itself, Spark has one task write hundreds of small files.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        dealt = kept.repartition(tasks, *self.keys) if many else kept.hint("rebalance", *map(F.col, self.keys))
+        dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*self.keys).parquet(self.path)
 
     def partitions(self) -> set[tuple[str, ...]]:
         """The values of the partition columns that have a folder."""
@@ -140,14 +144,14 @@ class RollingTable:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def write(self, rows: DataFrame, runs: list[str] = ()) -> None:
+    def write(self, rows: DataFrame, runs: list[str] = (), many: bool = False) -> None:
         """Replace the runs in ``rows``, and those of ``runs`` (run times) for which there are none."""
         seconds = [calendar.timegm(parse_local(run).timetuple()) for run in runs]
-        self.table.write(rows, [(str(s % (2 * self.keep_seconds)),) for s in seconds])
+        self.table.write(rows, [(str(s % (2 * self.keep_seconds)),) for s in seconds], many)
 
     def expire_before(self, cutoff: _dt.datetime) -> None:
         """Empty the partitions of runs before ``cutoff``; a run exactly at it stays."""
         old = self.table.rows().where(F.col(self.ts) < F.lit(str(cutoff)).cast("timestamp_ntz")).select(*self.table.keys).distinct()
         # At most one row a slot.
         if slots := [tuple(r) for r in old.collect()]:
-            self.table.write(self.table.spark.createDataFrame([], self.table.schema), slots)
+            self.table.write(self.table.spark.createDataFrame([], self.table.schema), slots, many=True)

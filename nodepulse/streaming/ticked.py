@@ -168,12 +168,12 @@ class TickedStream:
         ahead = _dt.timedelta(seconds=self.cfg.band_after_seconds)
         days = {str(at.date()) for t in ticks for at in (t - reach, t, t + ahead)}
         rows = self.plan(RawDays(self.static, self.raw, days), self.cfg, span)
-        self.fact.write(rows, [run_key(t) for t in ticks])
+        self.fact.write(rows, [run_key(t) for t in ticks], many=True)
         newest = max(run for _, run in self.fact.partitions())
         cutoff = _dt.datetime.strptime(newest, "%Y%m%dT%H%M%S") - _dt.timedelta(seconds=self.cfg.ttl_seconds)
         if recent := sorted({run_key(t)[0] for t in ticks if t >= cutoff}):
             stored = self.fact.rows().where(F.col("day").isin(recent) & F.col("run").isin([run_key(t)[1] for t in ticks if t >= cutoff]))
-            self.history.write(stored, [t.strftime(fmt) for t in ticks if t >= cutoff])
+            self.history.write(stored, [t.strftime(fmt) for t in ticks if t >= cutoff], many=True)
         self.history.expire_before(cutoff)
         if self.log_status:
             self.replay_status(ticks[0])
