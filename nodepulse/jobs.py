@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodepulse import schemas
-from nodepulse.config import RunConfig
-from nodepulse.plans import capacity, history, inventory, learning, lookups, people, pipelines, reports, service_levels, sketches, snapshots, status, tickets
+from nodepulse.config import SPAN_END, SPAN_START, RunConfig
+from nodepulse.plans import capacity, history, inventory, learning, lookups, people, pipelines, reports, schedule, service_levels, sketches, snapshots, status, tickets
 from nodepulse.session import scratch_path
 from nodepulse.streaming import continuous, ticked
 from nodepulse.sources.tables import Tables
@@ -258,6 +258,11 @@ def batch_audit_copy(spark: SparkSession, base: str) -> DataFrame:
     return counts
 
 
+def scheduled_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Run all polling and ticket jobs over the telemetry span into a fresh warehouse and report each run."""
+    return schedule.run_period(Tables(spark, base), RunConfig(), _warehouse(spark, "scheduled-runs"), SPAN_START, SPAN_END)
+
+
 def ingest_response_samples(spark: SparkSession, base: str) -> DataFrame:
     """Load the response feed into a typed table in a fresh folder and read it back."""
     out = scratch_path(spark, "ingest-response")
@@ -276,6 +281,10 @@ def stream_node_health(spark: SparkSession, base: str) -> DataFrame:
     return _ticked(spark, base, "node_health").result()
 
 
+def stream_cpu_response_health(spark: SparkSession, base: str) -> DataFrame:
+    return _ticked(spark, base, "node_health_keep_unpaired", log_status=True).result()
+
+
 def stream_cpu_snapshots(spark: SparkSession, base: str) -> DataFrame:
     return _ticked(spark, base, "cpu").result()
 

@@ -102,18 +102,14 @@ def replay_status_changes(t: Tables, cfg: RunConfig, ticks: TickSpec = NODE_HEAL
     and its own log rows, so it grows with the number of ticks, not with
     the sample volume.
     """
-    batch = new_statuses_per_tick(t, cfg, ticks)
-    fn = _replay_node(parse_local(ticks.first), ticks.step_seconds, cfg.ttl_seconds)
-    return (
-        batch.groupBy("node_id")
-        .cogroup(t.status_log.groupBy("node_id"))
-        .applyInPandas(fn, as_struct(STATUS_COLUMNS))
-    )
+    return replay_status(node_health_snapshot(t, cfg, ticks), t.status_log, ticks, cfg.ttl_seconds)
 
 
-def new_statuses_per_tick(t: Tables, cfg: RunConfig, ticks: TickSpec) -> DataFrame:
-    """Distinct (node, tick, status) of the node health backfill (truncate first, then de-duplicate)."""
-    return new_statuses_by_run(node_health_snapshot(t, cfg, ticks))
+def replay_status(snapshots: DataFrame, log: DataFrame, ticks: TickSpec, ttl_seconds: int) -> DataFrame:
+    """The same over the node health rows of all ticks, as computed or as stored."""
+    fn = _replay_node(parse_local(ticks.first), ticks.step_seconds, ttl_seconds)
+    batch = new_statuses_by_run(snapshots)
+    return batch.groupBy("node_id").cogroup(log.groupBy("node_id")).applyInPandas(fn, as_struct(STATUS_COLUMNS))
 
 
 def final_status_log(t: Tables, cfg: RunConfig, emitted: DataFrame, ticks: TickSpec = NODE_HEALTH_SCHEDULE) -> DataFrame:

@@ -122,31 +122,45 @@ def traffic_forecast(t: Tables, cfg: RunConfig, horizon_hours: int = 6) -> DataF
 
 
 def traffic_anomaly_detector(t: Tables, cfg: RunConfig, threshold: float = 3.0) -> DataFrame:
-    """Hours whose bytes depart from the interface's other hours by more than ``threshold`` deviations.
+    """Hours whose bytes depart from the interface's other hours by more than ``threshold`` deviations; see :func:`departures`."""
+    return departures(hourly_bytes(t, cfg), threshold)
 
-    Each hour is judged against the mean and standard deviation of the others,
-    so that it cannot hide in its own profile.  With fewer than two differing
-    others there is nothing to depart from.
+
+def departures(hourly: DataFrame, threshold: float) -> DataFrame:
+    """Hours judged against the mean and standard deviation of the interface's other hours, of which there must be two.
+
+    The others are those before and those after, so an hour of any size never
+    enters its own profile.  Where all others are equal, every other value departs,
+    with an infinite ``z``.
     """
-    hourly = hourly_bytes(t, cfg)
-    profile = hourly.groupBy("interface_id").agg(
-        F.avg("bytes").alias("_mean"), F.var_pop("bytes").alias("_var"), F.count(F.lit(1)).alias("_n")
-    )
-    # Mean and variance without the hour itself, from those of all hours.
-    n, off = F.col("_n"), F.col("bytes") - F.col("_mean")
-    scored = hourly.join(profile.where("_n > 2"), "interface_id").select(
-        "interface_id", "hour", "bytes",
-        (F.col("_mean") - off / (n - 1)).alias("expected_bytes"),
-        (n / (n - 1) * (F.col("_var") - off * off / (n - 1))).alias("_others"),
-        (F.col("_var") * 1e-9).alias("_least"),
-    )
-    z = (F.col("bytes") - F.col("expected_bytes")) / F.sqrt("_others")
-    return scored.where("_others > _least").select("interface_id", "hour", "bytes", "expected_bytes", z.alias("z")).where(F.abs(F.col("z")) > threshold)
+    sides = []
+    for side, order in (("before", F.col("hour")), ("after", F.col("hour").desc())):
+        others = Window.partitionBy("interface_id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        sides += [
+            F.count("bytes").over(others).alias(f"n_{side}"),
+            F.coalesce(F.avg("bytes").over(others), F.lit(0.0)).alias(f"mean_{side}"),
+            F.coalesce(F.var_pop("bytes").over(others), F.lit(0.0)).alias(f"var_{side}"),
+        ]
+    n1, n2, m1, m2 = (F.col(c) for c in ("n_before", "n_after", "mean_before", "mean_after"))
+    n, apart = n1 + n2, m1 - m2
+    # Where one side is empty its mean has no weight; equal means stay exactly equal.
+    mean = F.when(n1 == 0, m2).when(n2 == 0, m1).otherwise(m1 - apart * n2 / n)
+    variance = (n1 * F.col("var_before") + n2 * F.col("var_after") + n1 * n2 / n * apart * apart) / n
+    profile = hourly.select("interface_id", "hour", "bytes", *sides).where(n > 1)
+    off = F.col("bytes") - F.col("expected_bytes")
+    z = F.when(F.col("_var") > 0, off / F.sqrt("_var")).when(off != 0, F.signum(off) * F.lit(float("inf"))).otherwise(0.0)
+    scored = profile.select("interface_id", "hour", "bytes", mean.alias("expected_bytes"), variance.alias("_var"))
+    return scored.select("interface_id", "hour", "bytes", "expected_bytes", z.alias("z")).where(F.abs("z") > threshold)
 
 
 # --------------------------------------------------------------------------- tickets
 
 
+FAULT_COLUMNS = (
+    "incident_number string, fault_category string, predicted_category string, predicted_fault_type_id int, method string, confidence double"
+)
+
+
 def _fault_pipeline() -> Pipeline:
     tokens = RegexTokenizer(inputCol="description_text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 14)
@@ -204,8 +218,11 @@ def ticket_fault_classifier(t: Tables, cfg: RunConfig) -> DataFrame:
     prediction of a classifier trained on the canonical rows from the
     description and the impact, priority and status codes (``method = 'model'``),
     or the most common category (``method = 'most_common'``) unless the classifier
-    is right more often than that on incidents it has not seen.
+    is right more often than that on incidents it has not seen.  Without any
+    canonical row there is nothing to learn from, and no row is returned.
     """
+    if t.help_desk.where(F.col("fault_category").isin(list(CANONICAL_FAULTS))).isEmpty():
+        return t.spark.createDataFrame([], FAULT_COLUMNS)
     model, labels = fit_fault_classifier(t.help_desk)
     canon = t.spark.createDataFrame([(c,) for c in CANONICAL_FAULTS], "canonical string").select(
         spelling_key(F.col("canonical")).alias("_key"), "canonical"
@@ -274,11 +291,43 @@ def fit_outage_model(features: DataFrame):
 
 
 def node_outage_predictor(t: Tables, cfg: RunConfig, threshold: float = 0.5) -> DataFrame:
-    """Per node, the probability that it answers with total loss in the hour after its latest hour."""
-    feats = node_hour_features(t)
-    model = fit_outage_model(feats)
+    """Per node, the probability that it answers with total loss in the hour after its latest hour.
+
+    ``method`` is ``model`` where a model of all features predicts held-out hours
+    better than the nodes' own shares of hours with an outage, drawn towards the
+    share of all nodes.  Otherwise it is ``own_rate`` and that share is the
+    probability.  Without samples there are no rows.
+    """
+    feats = node_hour_features(t).persist()
+    rates = outage_rates(feats)
     latest = feats.withColumn("_newest", F.max("hour").over(Window.partitionBy("node_id"))).where(F.col("hour") == F.col("_newest"))
-    scored = model.transform(latest).withColumn("_p", vector_to_array("probability")[1])
+    if predicts_better(feats):
+        scored = fit_outage_model(feats).transform(latest).withColumn("_p", vector_to_array("probability")[1])
+        method = "model"
+    else:
+        scored, method = latest.join(rates, "node_id", "left").withColumn("_p", F.col("rate")), "own_rate"
     return scored.select(
-        "node_id", "hour", F.col("_p").alias("outage_probability"), (F.col("_p") >= F.lit(threshold)).alias("predicted_outage")
+        "node_id", "hour", F.col("_p").alias("outage_probability"), (F.col("_p") >= F.lit(threshold)).alias("predicted_outage"),
+        F.lit(method).alias("method"),
     )
+
+
+def outage_rates(features: DataFrame, weight: float = 10.0) -> DataFrame:
+    """Each node's share of hours followed by an outage; the share of all nodes counts for ``weight`` hours."""
+    overall = features.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
+    own = features.groupBy("node_id").agg(F.coalesce(F.sum("label"), F.lit(0.0)).alias("outages"), F.count("label").alias("hours"))
+    share = (F.col("outages") + weight * overall) / (F.col("hours") + weight)
+    return own.select("node_id", share.alias("rate"))
+
+
+def predicts_better(features: DataFrame) -> bool:
+    """Whether the model, fitted on four fifths of the hours, has a smaller squared error on the rest than the nodes' own rates."""
+    known = features.where("label is not null")
+    held_out = F.pmod(F.xxhash64("node_id", "hour"), F.lit(5)) == 0
+    seen, rest = known.where(~held_out), known.where(held_out)
+    if seen.select("label").distinct().count() < 2 or rest.isEmpty():
+        return False
+    scored = fit_outage_model(seen).transform(rest).join(outage_rates(seen), "node_id")
+    error = lambda p: F.avg(F.pow(p - F.col("label"), 2))
+    model, rate = scored.agg(error(vector_to_array("probability")[1]), error(F.col("rate"))).first()
+    return model is not None and model < rate

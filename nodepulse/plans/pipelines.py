@@ -17,18 +17,21 @@ from pyspark.sql import functions as F
 from nodepulse.config import RunConfig
 from nodepulse.functions.scalars import nan_to_null, site_id_text
 from nodepulse.functions.time import ntz, parse_local
+from nodepulse.operators.upsert import update_by_key
 from nodepulse.plans import people, snapshots, status, tickets
 from nodepulse.schemas import (
     CPU_COLUMNS,
     ERROR_COLUMNS,
     INPUT_SCHEMAS,
     NODE_HEALTH_COLUMNS,
+    REJECTED_REVIEW_COLUMNS,
+    REVIEW_COLUMNS,
     STATUS_COLUMNS,
     TICKET_COLUMNS,
     TRAFFIC_COLUMNS,
     as_struct,
 )
-from nodepulse.sources.files import write_csv
+from nodepulse.sources.files import read_delimited, write_csv
 from nodepulse.sources.sinks import dual_write, write_batch_audit
 from nodepulse.sources.stored import PartitionedTable, RollingTable, SwappedTable, by_run, run_key
 from nodepulse.sources.tables import Tables, check_every_file, read_table, table_path
@@ -63,6 +66,12 @@ class Warehouse:
     def tickets(self) -> PartitionedTable:
         return by_run(self.spark, self.path("fact", "tickets"), as_struct(TICKET_COLUMNS), "created_at")
 
+    def reviews(self) -> SwappedTable:
+        return self.result("typed", "reviews", REVIEW_COLUMNS)
+
+    def rejected_reviews(self) -> SwappedTable:
+        return self.result("rejected", "reviews", REJECTED_REVIEW_COLUMNS)
+
     def audit(self, name: str) -> SwappedTable:
         return self.result("audit", name, SNAPSHOTS[name][1])
 
@@ -136,6 +145,11 @@ def run_ticket_job(t: Tables, cfg: RunConfig, wh: Warehouse) -> dict[str, int]:
     return counts.get
 
 
+def run_update_job(table: SwappedTable, changes: DataFrame, key: str, order_by: str, columns: list[str]) -> DataFrame:
+    """Overwrite ``columns`` of the rows whose key has a change, the last one winning, and swap the table in whole."""
+    return table.replace(update_by_key(table.read(), changes, key, order_by, columns))
+
+
 def run_leads_job(t: Tables, wh: Warehouse) -> int:
     """Type the leads table; any digit-text value that is not a whole number fails the job first."""
     typed = people.clean_leads(t.leads)
@@ -149,6 +163,24 @@ def run_reconcile_job(t: Tables, out_path: str) -> DataFrame:
     return people.revision_counts(flagged)
 
 
+def import_review_file(spark: SparkSession, path: str, master: DataFrame, wh: Warehouse) -> dict[str, int]:
+    """Load a ``|``-delimited review file: accepted records typed and flagged, rejected ones beside them with the reason.
+
+    Both tables are replaced whole.  Returns how many records were accepted,
+    rejected and found in the master list, counted while they are written.
+    """
+    records = read_delimited(spark, path, INPUT_SCHEMAS["bp_records"])
+    checked = people.checked_reviews(records).persist(StorageLevel.MEMORY_AND_DISK)
+    accepted, rejected = people.accepted_reviews(checked, master), people.rejected_reviews(checked)
+    kept, aside = Observation(), Observation()
+    try:
+        wh.rejected_reviews().replace(rejected.observe(aside, F.count(F.lit(1)).alias("rejected")))
+        wh.reviews().replace(accepted.observe(kept, F.count(F.lit(1)).alias("accepted"), F.count_if("in_master").alias("matched")))
+        return {**kept.get, **aside.get}
+    finally:
+        checked.unpersist()
+
+
 def ingest_response_samples(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
     """Typed response feed with NaN measures as NULL, optionally written partitioned by local sample date.
 

@@ -27,6 +27,7 @@ from nodepulse.functions.scalars import (
 from nodepulse.functions.time import epoch_of_local, epoch_to_local, format_epoch, stamp_now
 from nodepulse.operators.aggregates import value_counts
 from nodepulse.operators.filters import filter_tenant
+from nodepulse.plans.ticks import TickSpec
 from nodepulse.sources.tables import Tables
 
 
@@ -95,6 +96,19 @@ def ticket_facts(t: Tables, cfg: RunConfig) -> DataFrame:
     return rows.orderBy(F.col("submit_date").desc()).select(*fact_columns(cfg, stamp_now(cfg.as_of)))
 
 
+def ticket_facts_of_runs(t: Tables, cfg: RunConfig, ticks: TickSpec) -> DataFrame:
+    """The fact rows of every run of a schedule; a ticket is in each run whose window holds it."""
+    check_cadence(cfg)
+    first, step = epoch_of_local(ticks.first, cfg.local_offset), ticks.step_seconds
+    since = F.col("submit_date") - F.lit(first)
+    lowest = F.greatest(F.ceil(since / step), F.lit(0)).cast("long")
+    highest = F.least(F.floor((since + cfg.ticket_lookback_seconds) / step), F.lit(ticks.count - 1)).cast("long")
+    last = first + (ticks.count - 1) * step
+    rows = tenant_tickets(t.help_desk, cfg).where(F.col("submit_date").between(first - cfg.ticket_lookback_seconds, last))
+    runs = rows.where(lowest <= highest).withColumn("_run", F.explode(F.sequence(lowest, highest)))
+    return runs.select(*fact_columns(cfg, ticks.tick_at(F.col("_run"))))
+
+
 def site_ids_from_descriptions(t: Tables, cfg: RunConfig) -> DataFrame:
     """The site id each incident description names, as digit text and as a number."""
     site = site_id_text(F.col("description"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BooleanType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -19,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 L, D, S, I, B = LongType(), DoubleType(), StringType(), IntegerType(), BooleanType()
-NTZ, TZ = TimestampNTZType(), TimestampType()
+NTZ, TZ, DATE = TimestampNTZType(), TimestampType(), DateType()
 
 
 def _struct(*fields: tuple[str, object]) -> StructType:
@@ -114,3 +115,9 @@ TICKET_COLUMNS = (
 def as_struct(columns) -> StructType:
     """StructType of a column list such as :data:`NODE_HEALTH_COLUMNS`."""
     return _struct(*columns)
+
+# The customer review file once typed, and the records set aside from it.
+REVIEW_COLUMNS = (
+    ("bp", S), ("full_name", S), ("branch", S), ("product", S), ("amount", D), ("review_date", DATE), ("in_master", B),
+)
+REJECTED_REVIEW_COLUMNS = (*[(name, S) for name, _ in REVIEW_COLUMNS[:6]], ("record", S), ("reason", S))

@@ -6,19 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str = "|", schema: StructType | None = None) -> DataFrame:
-    """Delimited text with a header row; columns are text unless a schema is given."""
-    reader = spark.read.option("header", True).option("sep", sep).option("escape", '"')
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+MALFORMED = "_malformed"
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Comma-separated text with a header: quotes escaped by doubling, spaces kept, NULL as empty."""
+def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = "|") -> DataFrame:
+    """Delimited text with a header row: quotes are escaped by doubling, and values keep their line breaks and spaces.
+
+    A record with too few or too many fields has its text in ``_malformed``, which
+    is NULL for the others.  A header with other names fails the read.
+    """
+    return (
+        spark.read.schema(StructType(list(schema)).add(MALFORMED, "string"))
+        .option("header", True)
+        .option("enforceSchema", False)
+        .option("sep", sep)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("columnNameOfCorruptRecord", MALFORMED)
+        .csv(path)
+    )
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", sep: str = ",") -> None:
+    """Delimited text with a header: quotes escaped by doubling, spaces kept, NULL as empty."""
     (
         df.write.mode(mode)
         .option("header", True)
+        .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)

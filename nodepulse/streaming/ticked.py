@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +62,9 @@ class RawDays:
 # name -> (plan, output columns, feeds, schedule)
 JOBS: dict[str, tuple[Callable, tuple, tuple[str, ...], TickSpec]] = {
     "node_health": (snapshots.node_health_snapshot, NODE_HEALTH_COLUMNS, ("response_samples", "cpu_samples"), history.NODE_HEALTH_SCHEDULE),
+    "node_health_keep_unpaired": (
+        partial(snapshots.node_health_snapshot, keep_unpaired=True), NODE_HEALTH_COLUMNS, ("response_samples", "cpu_samples"), history.NODE_HEALTH_SCHEDULE,
+    ),
     "cpu": (snapshots.cpu_snapshot, CPU_COLUMNS, ("cpu_samples",), history.INTERFACE_SCHEDULE),
     "traffic": (snapshots.interface_traffic_snapshot, TRAFFIC_COLUMNS, ("traffic_samples",), history.INTERFACE_SCHEDULE),
     "errors": (snapshots.interface_error_snapshot, ERROR_COLUMNS, ("error_samples",), history.INTERFACE_SCHEDULE),
@@ -69,7 +73,7 @@ JOBS: dict[str, tuple[Callable, tuple, tuple[str, ...], TickSpec]] = {
 
 def _reach(job: str, feed: str, cfg: RunConfig) -> int:
     """How long after its time a sample can still change a tick of ``job``."""
-    if job == "node_health" and feed == "cpu_samples":
+    if job.startswith("node_health") and feed == "cpu_samples":
         return cfg.lookback_seconds + cfg.band_before_seconds
     return cfg.lookback_seconds
 
@@ -101,7 +105,7 @@ class TickedStream:
         self.raw = {f: self._raw_table(f, None) for f in feeds}
         self.fact = by_run(spark, f"{self.root}/fact/{job}", self.schema)
         self.history = RollingTable.at(spark, f"{self.root}/history/{job}", self.schema, self.cfg.ttl_seconds)
-        self.log_status = log_status and job == "node_health"
+        self.log_status = log_status and job.startswith("node_health")
         columns = as_struct(STATUS_COLUMNS)
         self.emitted = PartitionedTable(spark, f"{self.root}/state/status_changes", columns, {"day": F.to_date("changed_at")})
         self.status_log = SwappedTable(spark, f"{self.root}/state/status_log", columns)
@@ -185,10 +189,8 @@ class TickedStream:
         # Of the changes logged earlier, a run sees those that the run before it kept.
         since = first - _dt.timedelta(seconds=self.cfg.ttl_seconds + self.schedule.step_seconds)
         earlier = self.emitted.rows().where((day >= str(since.date())) & (day < str(first.date()))).drop("day")
-        batch = status.new_statuses_by_run(self.fact.rows().where(day >= str(first.date())))
-        fn = history._replay_node(parse_local(self.schedule.first), self.schedule.step_seconds, self.cfg.ttl_seconds)
-        log = self.static.status_log.unionByName(earlier)
-        emitted = batch.groupBy("node_id").cogroup(log.groupBy("node_id")).applyInPandas(fn, as_struct(STATUS_COLUMNS))
+        snaps = self.fact.rows().where(day >= str(first.date()))
+        emitted = history.replay_status(snaps, self.static.status_log.unionByName(earlier), self.schedule, self.cfg.ttl_seconds)
         days = {(d,) for d, _ in self.fact.partitions() if d >= str(first.date())}
         self.emitted.write(emitted, sorted(days))
         self.status_log.replace(self.final_status_log())

@@ -1,11 +1,14 @@
 """Learned reports: closed-form models against brute force, classifiers on held-out rows."""
 
+import datetime
+
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from nodepulse.config import RunConfig
 from nodepulse.plans import learning
+from nodepulse.schemas import INPUT_SCHEMAS
 from nodepulse.sources.tables import Tables
 
 
@@ -38,12 +41,34 @@ def test_anomalies_match_brute_force(t):
     for iface, g in pdf.groupby("interface_id"):
         for i, row in g.iterrows():
             others = g["bytes"].drop(i)
-            if len(others) > 1 and others.std(ddof=0) > 0 and abs(row["bytes"] - others.mean()) > 3 * others.std(ddof=0):
+            if len(others) > 1 and abs(row["bytes"] - others.mean()) > 3 * others.std(ddof=0):
                 want.add((iface, row["hour"]))
     got = {(r.interface_id, r.hour) for r in learning.traffic_anomaly_detector(t, RunConfig()).collect()}
     assert got == {(i, h.to_pydatetime()) for i, h in want}
 
 
+@pytest.mark.parametrize("usual", [(0, 1), (0, 0), (7, 7), (1e9, 1.1e9)])
+@pytest.mark.parametrize("spike", [50, 10_000, 1_000_000, 1_000_000_000, 1e15])
+def test_single_hours_of_any_size_stand_out(spark, usual, spike):
+    """Made-up links that carry the usual bytes but for one hour, which is missed by none of the sizes."""
+    start = datetime.datetime(2026, 3, 2)
+    values = [float(usual[i % 2]) for i in range(24)]
+    values[9] = float(spike)
+    rows = [(1, start + datetime.timedelta(hours=i), v) for i, v in enumerate(values)]
+    hourly = spark.createDataFrame(rows, "interface_id long, hour timestamp_ntz, bytes double")
+    [found] = learning.departures(hourly, 3.0).collect() if spike != 1e9 or usual[0] < 1e9 else [None]
+    assert found is None or found.hour == rows[9][1]
+
+
+def test_learned_reports_accept_empty_tables(spark):
+    class Nothing:
+        def __getattr__(self, name):
+            return spark if name == "spark" else spark.createDataFrame([], INPUT_SCHEMAS[name])
+
+    for report in (learning.traffic_anomaly_detector, learning.traffic_forecast, learning.ticket_fault_classifier, learning.node_outage_predictor):
+        assert report(Nothing(), RunConfig()).count() == 0
+
+
 def test_fault_fill_recovers_respelled_held_out_categories(spark, t):
     # Held-out canonical rows respelled the way variants appear (case, accents, padding).
     rows = t.help_desk.dropDuplicates().where(F.col("fault_category").isin(list(learning.CANONICAL_FAULTS)))
