@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from nodepulse.sources.tables import Tables
 INTERVALS = {"node_health": 240, "cpu": 300, "traffic": 300, "errors": 300, "tickets": 3600}
 
 
+REPORT_COLUMNS = "job string, run_at timestamp_ntz, extracted long, filled long, history_rows long"
+
+
 def run_times(start: str, end: str, step_seconds: int) -> TickSpec:
     """Whole multiples of the interval after midnight, later than ``start`` and up to ``end``."""
     begin = parse_local(start)
@@ -42,17 +46,21 @@ def run_period(t: Tables, cfg: RunConfig, wh: Warehouse, start: str, end: str) -
     of the node health job left.  ``history_rows`` counts the rows of the runs
     within 24 hours before each run.
     """
-    reports = [_run_snapshots(t, cfg, wh, name, run_times(start, end, INTERVALS[name])) for name in SNAPSHOTS]
-    hourly = INTERVALS["tickets"]
-    ticks = run_times(start, end, hourly)
-    own = replace(cfg, ticket_lookback_seconds=hourly, ticket_cadence_seconds=hourly)
+    times = {name: run_times(start, end, step) for name, step in INTERVALS.items()}
+    # A short period may hold no run of a job.
+    times = {name: ticks for name, ticks in times.items() if parse_local(ticks.first) <= parse_local(end)}
+    reports = [_run_tickets(t, cfg, wh, ticks) if name == "tickets" else _run_snapshots(t, cfg, wh, name, ticks) for name, ticks in times.items()]
+    return reduce(DataFrame.unionByName, reports, t.spark.createDataFrame([], REPORT_COLUMNS))
+
+
+def _run_tickets(t: Tables, cfg: RunConfig, wh: Warehouse, ticks: TickSpec) -> DataFrame:
+    own = replace(cfg, ticket_lookback_seconds=ticks.step_seconds, ticket_cadence_seconds=ticks.step_seconds)
     wh.tickets().write(tickets.ticket_facts_of_runs(t, own, ticks), _keys(ticks), many=True)
     loaded = wh.tickets().read().groupBy(F.col("created_at").alias("run_at")).agg(F.count(F.lit(1)).alias("extracted"))
-    report = _every_run(t, "tickets", ticks, loaded).select("job", "run_at", F.coalesce("extracted", F.lit(0)).alias("extracted"), F.lit(0).cast("long").alias("filled"))
-    out = report.withColumn("history_rows", F.lit(None).cast("long"))
-    for other in reports:
-        out = out.unionByName(other)
-    return out
+    none = F.lit(0).cast("long")
+    return _every_run(t, "tickets", ticks, loaded).select(
+        "job", "run_at", F.coalesce("extracted", none).alias("extracted"), none.alias("filled"), F.lit(None).cast("long").alias("history_rows")
+    )
 
 
 def _every_run(t: Tables, name: str, ticks: TickSpec, loaded: DataFrame) -> DataFrame:
