@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nodepulse.llm.tables import small_batches
-from nodepulse.llm.word_ids import worker_encoder
+from nodepulse.llm.word_ids import joined_ranges, worker_encoder
 
 SHARD_TOKENS = 2_000_000
 # Each round counts all pairs once and replaces up to this many.  Replacing rarer ones makes shards larger, by more rules and wider symbols.
@@ -102,13 +102,22 @@ def expand(grammar: Grammar, start: int = 0, count: int | None = None) -> np.nda
     a, b = np.searchsorted(ends, start, side="right"), np.searchsorted(ends, stop, side="left") + 1
     skipped = start - int(ends[a] - sizes[symbols[a]])
     symbols = symbols[a:b].astype(np.int64)
+    # Each new symbol is expanded once, behind the ids that stand for themselves.
+    table = np.concatenate([np.arange(grammar.first), _expanded_rules(grammar)])
+    places = np.cumsum(sizes) - sizes
+    return table[joined_ranges(places[symbols], sizes[symbols])][skipped : skipped + stop - start].astype(np.uint32)
+
+
+def _expanded_rules(grammar: Grammar) -> np.ndarray:
+    """The ids that all new symbols stand for, one symbol after the other."""
+    symbols = grammar.rules.ravel().astype(np.int64)
     while (new := symbols >= grammar.first).any():
         wide = np.repeat(symbols, new + 1)
         second = np.cumsum(new + 1)[new] - 1
         pairs = grammar.rules[symbols[new] - grammar.first]
         wide[second - 1], wide[second] = pairs[:, 0], pairs[:, 1]
         symbols = wide
-    return symbols[skipped : skipped + stop - start].astype(np.uint32)
+    return symbols
 
 
 def _shard_row(schema: pa.Schema, part: int, shard: int, keys: list, ids: list[np.ndarray], vocabulary: int) -> pa.RecordBatch:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from functools import cache
+from itertools import repeat
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -32,10 +33,8 @@ class WordEncoder:
 
     def __init__(self, path: str, plain: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
-        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         # Such a token may take the white space around it, so texts that hold one are encoded in one piece.
-        self.whole = re.compile("|".join([UNUSUAL_SPACE.pattern, *([] if plain else map(re.escape, special))]))
-        self.special_tokens = not plain
+        self.special_tokens = [] if plain else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.tokenizer.encode_special_tokens = True
         # Between words that are encoded together; its last id must mark it.
         newline = self._encode(["\n"])[0]
@@ -107,30 +106,42 @@ class WordEncoder:
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.array(ends, np.int64)])
         self.ids = np.concatenate([self.ids, np.array(flat, np.uint32)])
 
+    def _is_unusual(self, text: str) -> bool:
+        return UNUSUAL_SPACE.search(text) is not None or any(token in text for token in self.special_tokens)
+
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; a NULL text has none."""
         if len(self.places) > MAX_WORDS:
             self.forget()
         find = PIECE.findall if self.keeps_space else str.split
-        pieces = [None if self.whole.search(t or "") else find(t or "") for t in texts]
-        new = {w for p in pieces if p for w in p}.difference(self.places)
-        if new:
-            self._learn(sorted(new))
+        pieces = [None if self._is_unusual(t or "") else find(t or "") for t in texts]
+        get, unknown = self.places.get, repeat(-1)
+        found = [None if p is None else np.fromiter(map(get, p, unknown), np.int64, len(p)) for p in pieces]
+        missing = [(i, at) for i, which in enumerate(found) if which is not None and len(at := np.flatnonzero(which < 0))]
+        if missing:
+            new = [[pieces[i][j] for j in at.tolist()] for i, at in missing]
+            self._learn(sorted({w for words in new for w in words}))
+            for (i, at), words in zip(missing, new):
+                found[i][at] = [self.places[w] for w in words]
         out = []
-        for text, words in zip(texts, pieces):
-            if words is None:
-                self.tokenizer.encode_special_tokens = not self.special_tokens
+        for text, which in zip(texts, found):
+            if which is None:
+                self.tokenizer.encode_special_tokens = not self.special_tokens  # The strings as ordinary text.
                 out.append(np.array(self._encode([text])[0], np.uint32))
                 self.tokenizer.encode_special_tokens = True
                 continue
-            which = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
-            starts, sizes = self.starts[which], self.starts[which + 1] - self.starts[which]
-            ends = np.cumsum(sizes)
-            total = int(ends[-1]) if len(ends) else 0
-            out.append(self.ids[np.arange(total) + np.repeat(starts - (ends - sizes), sizes)])
+            starts = self.starts[which]
+            out.append(self.ids[joined_ranges(starts, self.starts[which + 1] - starts)])
         return out
 
 
+def joined_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places ``start, start + 1, ...`` of each range, one range after the other."""
+    ends = np.cumsum(sizes)
+    total = int(ends[-1]) if len(ends) else 0
+    return np.arange(total) + np.repeat(starts - (ends - sizes), sizes)
+
+
 @cache
 def worker_encoder(path: str) -> WordEncoder:
     """The encoder that all tasks of one Python worker share, with the words they have met."""
