@@ -19,24 +19,40 @@ from nodepulse.llm.queries import tokenizer_file
 from nodepulse.llm.repeated_text import remove_repeats
 from nodepulse.llm.tables import read_table, written
 
-# A text whose bytes don't agree on any language this much is in none of those known.
-LEAST_LANGUAGE_SCORE = 0.3
+# A longer text whose bytes don't agree on any language this much is in none of those known: with a language left out
+# of training, half or more of its texts score less in most cases, and of texts in known languages hardly any.
+LEAST_LANGUAGE_SCORE, SHORT_TEXT = 0.6, 200
 MAX_REPEATS = 2.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those in no language that the corpus is labelled with."""
+    """Drop documents without letters and those in no language that the corpus is labelled with.
+
+    Short texts score low in any language, so these stay.
+    """
     found = language_of(fit_languages(docs), F.col("text"))
     judged = docs.select(F.struct("*").alias("doc"), found.alias("found"))
-    known = (F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)
+    sure = (F.col("found.score") >= LEAST_LANGUAGE_SCORE) | (F.length("doc.text") < SHORT_TEXT)
+    known = (F.col("found.lang") != UNDETERMINED) & sure
     return judged.where(known).select("doc.*")
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """``doc, key, text, source``: the key tells rows apart that differ in id or text; those without an id come last."""
+    key = F.struct(F.isnull("doc_id").alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash"))
+    return docs.select(F.struct("*").alias("doc"), key.alias("key"), "text", "source")
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = near_duplicate_groups(docs, words_per_shingle=3)
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Of rows that are equal in id and text one stays.  Different texts under one
+    id, or without an id, are different documents.
+    """
+    rows = with_keys(docs)
+    groups = near_duplicate_groups(rows, words_per_shingle=3, doc_id="key")
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -52,9 +68,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_document_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Use every document once, and those of small sources up to twice."""
-    uses = mix_sources(docs, max_repeats=MAX_REPEATS).select("doc_id")
-    return docs.join(uses, "doc_id").select(docs.columns)
+    """Use every document once, and those of small sources up to twice, in the order of the mixture, by which they are packed."""
+    rows, order = with_keys(docs), ["pass", "block_rank", "place"]
+    uses = mix_sources(rows, max_repeats=MAX_REPEATS, doc_id="key").select(F.col("doc_id").alias("key"), *order).distinct()
+    return rows.join(uses, "key").repartitionByRange(*order).sortWithinPartitions(*order).select("doc.*")
 
 
 def pack_training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
