@@ -19,9 +19,9 @@ from nodepulse.llm.queries import tokenizer_file
 from nodepulse.llm.repeated_text import remove_repeats
 from nodepulse.llm.tables import read_table, written
 
-# A longer text whose bytes don't agree on any language this much is in none of those known: with a language left out
-# of training, half or more of its texts score less in most cases, and of texts in known languages hardly any.
-LEAST_LANGUAGE_SCORE, SHORT_TEXT = 0.6, 200
+# A longer text whose bytes don't agree on any language this much is in none of those known.  With a language left out
+# of training, from a twentieth to half of its texts score less; a higher bound would cost texts in known languages.
+LEAST_LANGUAGE_SCORE, SHORT_TEXT = 0.5, 200
 MAX_REPEATS = 2.0
 
 
