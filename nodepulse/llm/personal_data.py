@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nodepulse.llm.tables import small_batches
+from nodepulse.llm.tables import small_batches, written
 from nodepulse.llm.tagging_network import TaggingNetwork, characters, train
 
 KINDS = ("email", "ip", "card", "phone")
@@ -129,7 +129,7 @@ class PersonalDataModel:
 
 
 def fit_personal_data(docs: DataFrame, text: str = "text", windows: int = 4000, seed: int = 0) -> PersonalDataModel:
-    """Learn from at most ``windows`` labelled windows of ``docs``, chosen by a hash; that bounds what reaches the driver.
+    """Learn from about ``windows`` labelled windows of ``docs``, chosen by a hash; that bounds what reaches the driver.
 
     Without any labelled span the model adds nothing.
     """
@@ -146,7 +146,10 @@ def fit_personal_data(docs: DataFrame, text: str = "text", windows: int = 4000,
 
     some = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]"))
     found = some.mapInPandas(labelled, "chance double, part string, kinds array<int>, starts array<int>, ends array<int>")
-    rows = found.orderBy("chance", "part").limit(windows).collect()
+    # Written first, so that their number is known and each task sends only its share to the driver.
+    found = written(found, "labelled-windows")
+    rows = found.where(F.col("chance") * max(1, found.count()) < windows).limit(2 * windows).collect()
+    rows.sort(key=lambda r: (r.chance, r.part))
     if not any(r.kinds for r in rows):
         return PersonalDataModel(None)
     labels = np.zeros((WINDOW, len(rows)), np.int64)
