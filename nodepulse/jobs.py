@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nodepulse import schemas
 from nodepulse.config import SPAN_END, SPAN_START, RunConfig
-from nodepulse.plans import capacity, history, inventory, learning, lookups, people, pipelines, reports, schedule, service_levels, sketches, snapshots, status, tickets
+from nodepulse.plans import capacity, history, inventory, learning, lookups, outages, people, pipelines, reports, schedule, service_levels, sketches, snapshots, status, tickets, timeline
 from nodepulse.session import scratch_path
 from nodepulse.streaming import continuous, ticked
 from nodepulse.sources.tables import Tables
@@ -362,3 +362,23 @@ def inventory_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def ticket_backlog_by_age(spark: SparkSession, base: str) -> DataFrame:
     return tickets.ticket_backlog_by_age(Tables(spark, base), RunConfig())
+
+
+def repeat_incidents(spark: SparkSession, base: str) -> DataFrame:
+    return tickets.repeat_incidents(Tables(spark, base), RunConfig())
+
+
+def mass_outages(spark: SparkSession, base: str) -> DataFrame:
+    return outages.mass_outages(Tables(spark, base), RunConfig())
+
+
+def nodes_failing_together(spark: SparkSession, base: str) -> DataFrame:
+    return outages.nodes_failing_together(Tables(spark, base), RunConfig())
+
+
+def node_timeline(spark: SparkSession, base: str) -> DataFrame:
+    return timeline.node_timeline(Tables(spark, base), RunConfig())
+
+
+def load_audit(spark: SparkSession, base: str) -> DataFrame:
+    return timeline.load_audit(Tables(spark, base), RunConfig())

@@ -114,3 +114,16 @@ def consecutive_gaps(
     return pairs.where(micros > F.lit(min_gap_seconds * 1_000_000)).select(
         *keys, "gap_start", "gap_end", F.floor(micros / F.lit(1_000_000)).cast("long").alias("gap_seconds")
     )
+
+
+def with_next_time(df: DataFrame, keys: Sequence[str], ts: str, name: str, chunk_seconds: int = 3600) -> DataFrame:
+    """``df``, which has one row per ``(keys, ts)``, with each key's following ``ts`` (NULL after the last).
+
+    It is looked up within a chunk, and across chunks among their first times.
+    """
+    rows = df.withColumn("_chunk", _chunk(ts, chunk_seconds))
+    firsts = rows.groupBy(*keys, "_chunk").agg(F.min(ts).alias("_first"))
+    later = F.lead("_first").over(Window.partitionBy(*keys).orderBy("_chunk"))
+    rows = rows.withColumn("_inside", F.lead(ts).over(Window.partitionBy(*keys, "_chunk").orderBy(ts)))
+    rows = rows.join(firsts.select(*keys, "_chunk", later.alias("_later")), [*keys, "_chunk"])
+    return rows.withColumn(name, F.coalesce("_inside", "_later")).drop("_chunk", "_inside", "_later")

@@ -56,6 +56,7 @@ INCLUDES = {
     "backfill_node_health": "backfill_node_health",
     "backfill_interface_traffic": "backfill_interface_traffic",
     "band_join": "response_cpu_band_join",
+    "outages": "node_outage_intervals",
 }
 
 

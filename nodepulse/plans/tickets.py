@@ -7,7 +7,7 @@ row is one projection inside whole-stage codegen.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nodepulse.config import RunConfig
@@ -189,3 +189,34 @@ def ticket_backlog_by_age(t: Tables, cfg: RunConfig, min_age_hours: tuple[int, .
     return every.join(counted, "min_age_hours", "left").select(
         "min_age_hours", F.coalesce("tickets", F.lit(0)).alias("tickets"), "oldest_hours"
     )
+
+
+def repeat_incidents(t: Tables, cfg: RunConfig, within_days: int = 7) -> DataFrame:
+    """Tenant incidents submitted for a site within days after an earlier one there was closed.
+
+    Each comes with the earlier incident closed last.  That one is the best of all
+    closed so far, so it is kept as a running minimum within a day and carried over
+    from the days before; incidents of a site are never paired with each other.
+    """
+    rows = tenant_tickets(t.help_desk, cfg).select(
+        "incident_number", site_id_number(site_id_text(F.col("description"))).alias("site_id"), "submit_date", "closed_date",
+        fault_type_id(F.col("fault_category")).alias("fault"),
+    )
+    rows = rows.where(F.col("site_id") != 0).dropDuplicates(["incident_number"])
+    order = F.struct((-F.col("closed_date")).alias("closed"), (-F.col("submit_date")).alias("submitted"), "incident_number", "fault")
+    # An incident counts as earlier from the second after its own submission on.
+    closed = rows.where(F.col("closed_date").isNotNull()).select(
+        "site_id", F.greatest("closed_date", F.col("submit_date") + 1).alias("at"), order.alias("done")
+    )
+    events = rows.withColumn("at", F.col("submit_date")).unionByName(closed, allowMissingColumns=True)
+    events = events.withColumn("day", F.floor(F.col("at") / 86400))
+    before = Window.partitionBy("site_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("site_id", "day").agg(F.min("done").alias("best"))
+    days = days.select("site_id", "day", F.min("best").over(before).alias("carried"))
+    today = F.min("done").over(Window.partitionBy("site_id", "day").orderBy("at"))
+    asked = events.withColumn("today", today).where(F.col("incident_number").isNotNull()).join(days, ["site_id", "day"])
+    asked = asked.withColumn("last", F.least("today", "carried")).withColumn("passed", F.col("submit_date") + F.col("last.closed"))
+    return asked.where(F.col("passed") <= within_days * 86400).select(
+        "incident_number", "site_id", F.col("last.incident_number").alias("previous_incident"),
+        (F.col("passed") / 3600).alias("hours_since_closed"), (F.col("fault") == F.col("last.fault")).alias("same_fault"),
+    )
