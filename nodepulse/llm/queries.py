@@ -23,7 +23,7 @@ from nodepulse.llm.periodic_runs import collapsed_text, periodic_runs
 from nodepulse.llm.personal_data import KINDS, fit_personal_data, personal_data
 from nodepulse.llm.repeated_text import remove_repeats
 from nodepulse.llm.tables import read_table
-from nodepulse.llm.token_alignment import aligned_tokens, link_scores
+from nodepulse.llm.token_alignment import overlap_report
 from nodepulse.llm.url_reputation import judge_urls
 from nodepulse.session import scratch_path
 
@@ -122,11 +122,7 @@ def periodic_run_report(docs: DataFrame) -> DataFrame:
 def tokenizer_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers overlap in each document, and how common these overlaps are in the corpus."""
     docs = read_table(spark, folder, "documents")
-    aligned = aligned_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
-    sizes = [F.size(F.col(c)).cast("long").alias(n) for c, n in (("a_ids", "n_a"), ("b_ids", "n_b"), ("groups", "n_groups"), ("links", "n_links"))]
-    digest = F.when(F.col("notation") == "", "").otherwise(F.sha2("notation", 256)).alias("groups_sha256")
-    scored = link_scores(aligned.select(F.struct("doc_id", *sizes, digest).alias("doc"), "a_ids", "b_ids", "links"))
-    return scored.select("doc.doc_id", "doc.n_a", "doc.n_b", "doc.n_groups", "doc.n_links", "n_best", "count_sum", "doc.groups_sha256")
+    return overlap_report(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
 
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:

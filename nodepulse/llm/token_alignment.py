@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,7 @@ from nodepulse.llm.word_ids import plain_text_encoder
 # Characters that are aligned together, and links whose pairs of ids are counted together before they are shuffled.
 CHARS_PER_MERGE, LINKS_PER_BLOCK = 1 << 19, 1 << 20
 PLACES = "array<struct<a: int, b: int>>"
+BLOCKS = "block long, docs array<{}>, n_links array<int>, pairs array<long>, times array<int>, places binary"
 
 
 class BytePairs:
@@ -149,6 +151,24 @@ def _notation(left: Side, right: Side, closed: tuple[np.ndarray, np.ndarray]) ->
     return pa.StringArray.from_buffers(len(last), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(digits[shown]))
 
 
+def _aligned_batches(batches: Iterator[pa.RecordBatch], a: str, b: str) -> Iterator[pa.RecordBatch]:
+    """The rows of :func:`aligned_tokens` for batches of ids and texts."""
+    for batch in (part for whole in batches for part in _parts(whole)):
+        left, right, links, ends = align(batch.column(1).to_pylist(), worker_tokenizer(a), worker_tokenizer(b))
+        first_a, first_b = (np.cumsum(s.counts) - s.counts for s in (left, right))
+        closed = np.searchsorted(left.end, ends, side="right"), np.searchsorted(right.end, ends, side="right")
+        of_link, of_group = left.doc[links[:, 0]], left.doc[closed[0] - 1] if len(ends) else ends
+        columns = [
+            batch.column(0),
+            _lists(left.counts, pa.array(left.ids, pa.int32())),
+            _lists(right.counts, pa.array(right.ids, pa.int32())),
+            _lists(np.bincount(of_group, minlength=batch.num_rows), _places(closed[0] - first_a[of_group], closed[1] - first_b[of_group])),
+            _lists(np.bincount(of_link, minlength=batch.num_rows), _places(links[:, 0] - first_a[of_link], links[:, 1] - first_b[of_link])),
+            _notation(left, right, closed),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "a_ids", "b_ids", "groups", "links", "notation"])
+
+
 def aligned_tokens(docs: DataFrame, a: str, b: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, a_ids, b_ids, groups, links, notation`` of every row of ``docs``.
 
@@ -161,26 +181,10 @@ def aligned_tokens(docs: DataFrame, a: str, b: str, doc_id: str = "doc_id", text
     """
     small_batches(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-
-    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in _parts(whole)):
-            left, right, links, ends = align(batch.column(1).to_pylist(), worker_tokenizer(a), worker_tokenizer(b))
-            first_a, first_b = (np.cumsum(s.counts) - s.counts for s in (left, right))
-            closed = np.searchsorted(left.end, ends, side="right"), np.searchsorted(right.end, ends, side="right")
-            of_link, of_group = left.doc[links[:, 0]], left.doc[closed[0] - 1] if len(ends) else ends
-            columns = [
-                batch.column(0),
-                _lists(left.counts, pa.array(left.ids, pa.int32())),
-                _lists(right.counts, pa.array(right.ids, pa.int32())),
-                _lists(np.bincount(of_group, minlength=batch.num_rows), _places(closed[0] - first_a[of_group], closed[1] - first_b[of_group])),
-                _lists(np.bincount(of_link, minlength=batch.num_rows), _places(links[:, 0] - first_a[of_link], links[:, 1] - first_b[of_link])),
-                _notation(left, right, closed),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "a_ids", "b_ids", "groups", "links", "notation"])
-
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(
-        per_batch, f"doc_id {kind}, a_ids array<int>, b_ids array<int>, groups {PLACES}, links {PLACES}, notation string"
+        lambda batches: _aligned_batches(batches, a, b),
+        f"doc_id {kind}, a_ids array<int>, b_ids array<int>, groups {PLACES}, links {PLACES}, notation string",
     )
 
 
@@ -243,9 +247,11 @@ def link_scores(aligned: DataFrame) -> DataFrame:
     shuffled once a block.
     """
     kind = aligned.schema["doc"].dataType.simpleString()
-    blocks = aligned.select("doc", "a_ids", "b_ids", "links").mapInArrow(
-        _link_blocks, f"block long, docs array<{kind}>, n_links array<int>, pairs array<long>, times array<int>, places binary"
-    )
+    return _scored(aligned.select("doc", "a_ids", "b_ids", "links").mapInArrow(_link_blocks, BLOCKS.format(kind)), kind)
+
+
+def _scored(blocks: DataFrame, kind: str) -> DataFrame:
+    """Count the pairs of all blocks and give each document its scores."""
     blocks = written(blocks, "link-blocks")
     each = blocks.select("block", F.explode(F.arrays_zip("pairs", "times")).alias("p"))
     counts = each.groupBy(F.col("p.pairs").alias("pair")).agg(F.sum("p.times").alias("n"))
@@ -258,3 +264,27 @@ def link_scores(aligned: DataFrame) -> DataFrame:
     none = F.array().cast("array<struct<place: int, n: bigint, best: int>>")
     found = found.select("docs", "n_links", "places", F.coalesce("known", none).alias("known"))
     return found.mapInArrow(_scores, f"doc {kind}, n_best long, count_sum long")
+
+
+def _summary(aligned: pa.RecordBatch) -> pa.RecordBatch:
+    """Documents with how many tokens, groups and links they have and a digest of their groups, for ``_link_blocks``."""
+    sizes = [pa.compute.list_value_length(aligned.column(i)).cast(pa.int64()) for i in (1, 2, 3, 4)]
+    digests = pa.array([sha256(x.as_buffer()).hexdigest() if x.as_buffer().size else "" for x in aligned.column(5)], pa.string())
+    docs = pa.StructArray.from_arrays([aligned.column(0), *sizes, digests], ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"])
+    return pa.RecordBatch.from_arrays([docs, *(aligned.column(i) for i in (1, 2, 4))], ["doc", "a_ids", "b_ids", "links"])
+
+
+def overlap_report(docs: DataFrame, a: str, b: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Counts of :func:`aligned_tokens`, a SHA-256 of its ``notation`` and the scores of :func:`link_scores` per row.
+
+    Links are many times larger than the texts, so they are counted in the Python
+    worker that finds them and never handed to Spark.
+    """
+    small_batches(docs.sparkSession)
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    kind = f"struct<doc_id: {kind}, n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, groups_sha256: string>"
+    blocks = rows.mapInArrow(lambda batches: _link_blocks(map(_summary, _aligned_batches(batches, a, b))), BLOCKS.format(kind))
+    return _scored(blocks, kind).select(
+        "doc.doc_id", "doc.n_a", "doc.n_b", "doc.n_groups", "doc.n_links", "n_best", "count_sum", "doc.groups_sha256"
+    )

@@ -66,9 +66,16 @@ def test_alignment_and_scores(spark, texts, monkeypatch, block):
     assert Counter((r.doc.doc_id, r.n_best, r.count_sum) for r in found.collect()) == Counter(
         (i, sum(n == best[second] for n, second in own), sum(n for n, _ in own)) for i, own in counts
     )
+    sizes = [F.size(c).cast("long").alias(c) for c in ("a_ids", "b_ids", "groups", "links")]
+    described = aligned.select("doc_id", *sizes, F.when(F.col("notation") == "", "").otherwise(F.sha2("notation", 256))).collect()
+    scored = {i: (sum(n == best[second] for n, second in own), sum(n for n, _ in own)) for i, own in counts if i not in (9, None)}
+    report = token_alignment.overlap_report(docs, *FILES).collect()
+    assert Counter((*r[:5], r.groups_sha256) for r in report) == Counter(map(tuple, described))
+    assert {r.doc_id: (r.n_best, r.count_sum) for r in report if r.doc_id not in (9, None)} == scored
 
 
 def test_without_documents_there_is_nothing(spark):
     aligned = token_alignment.aligned_tokens(spark.createDataFrame([], "doc_id long, text string"), *FILES)
     assert aligned.count() == 0
+    assert token_alignment.overlap_report(spark.createDataFrame([], "doc_id long, text string"), *FILES).count() == 0
     assert token_alignment.link_scores(aligned.select(F.struct("doc_id").alias("doc"), "a_ids", "b_ids", "links")).count() == 0
