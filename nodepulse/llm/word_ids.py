@@ -31,7 +31,8 @@ class WordEncoder:
     ``plain`` are ordinary text.
     """
 
-    def __init__(self, path: str, plain: bool = False):
+    def __init__(self, path: str, plain: bool = False, max_words: int = MAX_WORDS):
+        self.max_words = max_words
         self.tokenizer = Tokenizer.from_file(path)
         # Such a token may take the white space around it, so texts that hold one are encoded in one piece.
         self.special_tokens = [] if plain else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -111,7 +112,7 @@ class WordEncoder:
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; a NULL text has none."""
-        if len(self.places) > MAX_WORDS:
+        if len(self.places) > self.max_words:
             self.forget()
         find = PIECE.findall if self.keeps_space else str.split
         pieces = [None if self._is_unusual(t or "") else find(t or "") for t in texts]
@@ -150,5 +151,5 @@ def worker_encoder(path: str) -> WordEncoder:
 
 @cache
 def plain_text_encoder(path: str) -> WordEncoder:
-    """The same, with the strings of special tokens as ordinary text."""
-    return WordEncoder(path, plain=True)
+    """The same, with the strings of special tokens as ordinary text and fewer words kept, as aligning needs memory too."""
+    return WordEncoder(path, plain=True, max_words=250_000)
