@@ -8,7 +8,7 @@ grouped aggregations.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -19,6 +19,7 @@ from nodepulse.config import RunConfig
 from nodepulse.functions.scalars import FAULT_TYPE_CODES, fault_type_id, nan_to_null
 from nodepulse.plans.reports import dedupe_by_group, hour_of
 from nodepulse.plans.snapshots import local_traffic
+from nodepulse.session import scratch_path
 from nodepulse.sources.tables import Tables
 
 # Fault categories the classifier learns; every other value (spelling
@@ -161,6 +162,17 @@ FAULT_COLUMNS = (
 )
 
 
+def fit_stored(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
+    """Fit ``pipeline`` and return the model as stored in the scratch space.
+
+    A model of two classes that was just fitted refers to its session, which can't be
+    sent to tasks once it has observed a query.  A stored model doesn't.
+    """
+    path = scratch_path(rows.sparkSession, "model")
+    pipeline.fit(rows).save(path)
+    return PipelineModel.load(path)
+
+
 def _fault_pipeline() -> Pipeline:
     tokens = RegexTokenizer(inputCol="description_text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True)
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 14)
@@ -188,7 +200,7 @@ def fit_fault_classifier(help_desk: DataFrame):
     """
     labelled = _ticket_features(help_desk.dropDuplicates()).where(F.col("fault_category").isin(list(CANONICAL_FAULTS)))
     indexer = StringIndexer(inputCol="fault_category", outputCol="label").fit(labelled)
-    return _fault_pipeline().fit(indexer.transform(labelled)), list(indexer.labels)
+    return fit_stored(_fault_pipeline(), indexer.transform(labelled)), list(indexer.labels)
 
 
 def beats_most_common(help_desk: DataFrame) -> bool:
@@ -287,7 +299,7 @@ def node_hour_features(t: Tables) -> DataFrame:
 def fit_outage_model(features: DataFrame):
     assembler = VectorAssembler(inputCols=list(OUTAGE_FEATURES), outputCol="features")
     lr = LogisticRegression(maxIter=50, regParam=0.01)
-    return Pipeline(stages=[assembler, lr]).fit(features.where("label is not null"))
+    return fit_stored(Pipeline(stages=[assembler, lr]), features.where("label is not null"))
 
 
 def node_outage_predictor(t: Tables, cfg: RunConfig, threshold: float = 0.5) -> DataFrame:

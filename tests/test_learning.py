@@ -4,6 +4,7 @@ import datetime
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from nodepulse.config import RunConfig
@@ -110,6 +111,14 @@ def test_outage_predictor_beats_no_skill_on_held_out_hours(spark):
     assert auc > 0.5
 
 
+def test_outages_are_predicted_after_a_query_was_observed(spark):
+    hours = spark.range(40).select("id", *[(F.col("id") % 7).cast("double").alias(c) for c in learning.OUTAGE_FEATURES], (F.col("id") % 2).cast("double").alias("label"))
+    counts = Observation()
+    hours.observe(counts, F.count("*").alias("n")).collect()
+    assert counts.get == {"n": 40}
+    assert learning.fit_outage_model(hours).transform(hours).where("probability is not null").count() == 40
+
+
 def test_other_weeks_are_learned_from_too(t):
     """The same rows a month later give the same models, a month later."""
 
