@@ -2,8 +2,10 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -79,3 +81,18 @@ def test_without_documents_there_is_nothing(spark):
     assert aligned.count() == 0
     assert token_alignment.overlap_report(spark.createDataFrame([], "doc_id long, text string"), *FILES).count() == 0
     assert token_alignment.link_scores(aligned.select(F.struct("doc_id").alias("doc"), "a_ids", "b_ids", "links")).count() == 0
+
+
+def test_long_texts_take_little_memory():
+    """Made-up words; a worker holds the tokens of some texts at a time."""
+    pick = random.Random(2)
+    words = ["".join(pick.choices("aeinorst", k=5)) for _ in range(2000)]
+    texts = [" ".join(pick.choices(words, k=5000)) for _ in range(30)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(30)), pa.array(texts)], ["doc_id", "text"])
+    list(token_alignment._aligned_batches([batch.slice(0, 1)], *FILES))
+    tracemalloc.start()
+    try:
+        assert sum(part.num_rows for part in token_alignment._aligned_batches([batch], *FILES)) == 30
+        assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    finally:
+        tracemalloc.stop()
