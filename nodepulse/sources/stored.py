@@ -74,6 +74,14 @@ class PartitionedTable:
         dealt = kept.repartition(tasks, *self.keys) if many else kept.hint("rebalance", *map(F.col, self.keys))
         dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*self.keys).parquet(self.path)
 
+    def write_partition(self, rows: DataFrame, *values: str) -> None:
+        """Replace the partition with these key values by ``rows``, which must all belong to it.
+
+        Each task writes the rows that it computed; they are neither shuffled nor sorted.
+        """
+        folder = "/".join(f"{key}={value}" for key, value in zip(self.keys, values, strict=True))
+        rows.select(*self.schema.fieldNames(), F.lit(False).alias(EMPTY)).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+
     def partitions(self) -> set[tuple[str, ...]]:
         """The values of the partition columns that have a folder."""
         names = _names(self.spark, self.path + "/*=*" * len(self.keys))

@@ -85,7 +85,8 @@ class PairStream:
             loads, new_loads = old_c.unionByName(new_c).drop("batch"), new_c.drop("batch")
             fresh = band_join(new_r.drop("batch"), loads, ["node_id"], "sampled_at", "cpu_sampled_at", b, a)
             late = band_join(old_r.drop("batch"), new_loads, ["node_id"], "sampled_at", "cpu_sampled_at", b, a)
-            self.pairs.write(_tagged(fresh.unionByName(late).select(*PAIR_COLUMNS), batch_id))
+            # Pairs can be far more than samples, so they are stored where they are found.
+            self.pairs.write_partition(_tagged(fresh.unionByName(late).select(*PAIR_COLUMNS), batch_id), str(batch_id))
             self.resp.write(new_r)
             self.cpu.write(new_c)
         finally:

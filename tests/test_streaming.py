@@ -147,3 +147,21 @@ def test_pairs_survive_batches_of_one_feed_and_empty_ones(spark):
     stream.process(spark.createDataFrame([], columns), 1)
     stream.process(spark.createDataFrame([("c", 1, None, None, None, later, 7.0, 8.0)], columns), 2)
     assert [tuple(r) for r in stream.result().collect()] == [(1, first, later, 5.0, 100.0, 7.0, 8.0)]
+
+
+def test_pairs_are_stored_by_the_tasks_that_find_them(spark):
+    """Made-up rows: bringing all pairs of a batch together would move far more than the samples."""
+    stream = continuous.PairStream(spark, tempfile.mkdtemp(prefix="nodepulse-pairs-"))
+    at = "timestamp_ntz'2026-03-02 12:00:00'"
+    responses = spark.range(400).selectExpr("'r' _feed", "id node_id", f"{at} sampled_at", "5D avg_response_time", "100D availability")
+    loads = spark.range(400).selectExpr("'c' _feed", "id node_id", f"{at} cpu_sampled_at", "7D avg_load", "8D percent_memory_used")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for _ in range(2):  # A repeated batch replaces its pairs.
+            stream.process(responses.unionByName(loads, allowMissingColumns=True), 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert stream.result().count() == 400
+    assert stream.pairs.read().select(F.input_file_name()).distinct().count() > 1
