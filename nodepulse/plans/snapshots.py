@@ -46,7 +46,15 @@ def _ticks(cfg: RunConfig, ticks: TickSpec | None) -> TickSpec:
 
 
 def _grid(catalog: DataFrame, keys: list[str], ticks: TickSpec) -> DataFrame:
-    return entity_ticks(catalog.select(*keys).distinct(), ticks, TICK)
+    """Every different catalog entity once per tick.
+
+    Entities are few but have many ticks, so they are dealt to all tasks before that,
+    and repeated ones are dropped while they are few.
+    """
+    entities = catalog.select(*keys)
+    if ticks.count > 1:
+        entities = entities.repartition(int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return entity_ticks(entities.distinct(), ticks, TICK)
 
 
 # --------------------------------------------------------------------------- node health
@@ -170,8 +178,7 @@ def _latest_interface_rows(samples: DataFrame, t: Tables, cfg: RunConfig, ticks:
 
 
 def _interface_grid(t: Tables, ticks: TickSpec) -> DataFrame:
-    cat = interface_catalog(t.iface_catalog, t.node_catalog).select("interface_id", "node_id")
-    return entity_ticks(cat, ticks, TICK)
+    return _grid(interface_catalog(t.iface_catalog, t.node_catalog), ["interface_id", "node_id"], ticks)
 
 
 def latest_traffic(t: Tables, cfg: RunConfig, ticks: TickSpec | None = None) -> DataFrame:

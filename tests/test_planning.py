@@ -4,12 +4,15 @@ import datetime as dt
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from nodepulse.config import RunConfig
 from nodepulse.plans.capacity import daily_traffic, link_capacity_outlook
 from nodepulse.plans.inventory import inventory_audit
 from nodepulse.plans.service_levels import tenant_sla_report
+from nodepulse.plans.snapshots import _grid
 from nodepulse.plans.tickets import ticket_backlog_by_age
+from nodepulse.plans.ticks import TickSpec
 from nodepulse.schemas import INPUT_SCHEMAS
 
 NAN = float("nan")
@@ -117,3 +120,11 @@ def test_backlog_has_every_bucket(spark):
     t = SimpleNamespace(spark=spark, help_desk=table(spark, "help_desk", *rows))
     got = sorted(map(tuple, ticket_backlog_by_age(t, cfg).collect()))
     assert got == [(0, 1, 0.0), (4, 0, None), (24, 2, 30.5), (168, 0, None), (720, 1, 1000.0)]
+
+
+def test_expected_runs_of_all_entities_are_spread_over_tasks(spark):
+    """Made-up catalog with repeated rows in one file."""
+    nodes = table(spark, "node_catalog", *({"node_id": i % 50} for i in range(60))).coalesce(1)
+    grid = _grid(nodes, ["node_id"], TickSpec("2026-03-02 00:00:00", "2026-03-02 02:00:00", 60))
+    assert grid.count() == grid.distinct().count() == 50 * 121
+    assert grid.groupBy(F.spark_partition_id()).count().count() > 1
