@@ -81,7 +81,10 @@ def _stretches(batch: DataFrame, log: DataFrame, ticks: TickSpec) -> DataFrame:
     logged = log.where(F.col("changed_at").isNotNull()).groupBy("node_id", first_seen.alias("run")).agg(F.max(row).alias("row"))
 
     order = Window.partitionBy("node_id").orderBy("run", F.col("statuses").isNotNull())
-    events = runs.unionByName(logged, allowMissingColumns=True).withColumn("row", F.last("row", ignorenulls=True).over(order))
+    # Equal runs compress so well that Spark would merge far too many nodes into one task.
+    tasks = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    events = runs.unionByName(logged, allowMissingColumns=True).repartition(tasks, "node_id")
+    events = events.withColumn("row", F.last("row", ignorenulls=True).over(order))
     runs = events.where(F.col("statuses").isNotNull())
     order = Window.partitionBy("node_id").orderBy("run")
     single, top = F.size("statuses") == 1, F.element_at("statuses", -1)

@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from nodepulse.config import RunConfig
+from nodepulse.plans import history
 from nodepulse.plans.history import replay_status, replay_status_changes
 from nodepulse.plans.snapshots import node_health_snapshot
 from nodepulse.plans.status import purge_expired, status_changes
@@ -130,3 +131,12 @@ def test_restricted_schedule_equals_full_backfill_rows(spark, sf0001):
         got = sorted(map(str, plan(t, cfg, spec.restricted(picks)).collect()))
         want = sorted(map(str, plan(t, cfg, spec).where(F.col("ingested_at").isin(*marks)).collect()))
         assert got == want and got
+
+
+def test_nodes_are_replayed_by_several_tasks(spark):
+    """Made-up runs of nodes that never change."""
+    ticks = TickSpec("2026-03-02 00:00:00", "2026-03-02 02:00:00", 240)
+    batch = ticks.frame(spark).crossJoin(spark.range(40).toDF("node_id")).withColumn("status", F.lit(100).cast("long"))
+    log = spark.createDataFrame([], "node_id long, status long, changed_at timestamp_ntz")
+    parts = history._stretches(batch, log, ticks).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts) == 40 and len(parts) > 1
