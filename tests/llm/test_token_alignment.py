@@ -96,3 +96,10 @@ def test_long_texts_take_little_memory():
         assert tracemalloc.get_traced_memory()[1] < 40 << 20
     finally:
         tracemalloc.stop()
+
+
+def test_ids_spell_the_texts_they_were_made_of():
+    """Made-up texts, one of them empty."""
+    texts = [" café 日本 a\tb", "", " 12 %"]
+    for tokenizer in map(token_alignment.worker_tokenizer, FILES):
+        assert [tokenizer.spell(ids) for ids in tokenizer.encode(texts)] == [t.encode() for t in texts]
