@@ -59,3 +59,12 @@ def test_a_long_run_is_stitched_from_its_tiles(spark, monkeypatch):
     docs = spark.createDataFrame([(1, "a b c " * 20_000 + "d")], "doc_id long, text string")
     [row] = periodic_runs.periodic_runs(docs).collect()
     assert [tuple(r) for r in row.runs] == [(0, 60_000, 3)]
+
+
+def test_runs_reach_the_texts_of_any_corpus_in_the_same_way(spark):
+    """A few made-up words: even runs that would fit a broadcast are merged with their texts."""
+    docs = spark.createDataFrame([(1, "a b " * 9), (2, "c d e"), (3, None)], "doc_id long, text string")
+    found = periodic_runs.periodic_runs(docs)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert {r.doc.doc_id: [tuple(x) for x in r.runs] for r in found.collect()} == {1: [(0, 18, 2)], 2: [], 3: []}
