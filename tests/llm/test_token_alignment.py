@@ -2,8 +2,11 @@
 
 import os
 import random
+import subprocess
+import sys
 import tracemalloc
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -103,3 +106,23 @@ def test_ids_spell_the_texts_they_were_made_of():
     texts = [" café 日本 a\tb", "", " 12 %"]
     for tokenizer in map(token_alignment.worker_tokenizer, FILES):
         assert [tokenizer.spell(ids) for ids in tokenizer.encode(texts)] == [t.encode() for t in texts]
+
+
+ALIGN_STREAM = """
+import sys
+import pyarrow as pa
+from nodepulse.llm.token_alignment import _aligned_batches
+rows = pa.ipc.open_stream(sys.stdin.buffer)
+print(*(i for batch in _aligned_batches(rows, *sys.argv[1:]) for i in batch.column(0).to_pylist()))
+"""
+
+
+def test_a_new_worker_aligns_what_it_is_sent():
+    """A worker that has made no array of its own yet."""
+    rows = pa.RecordBatch.from_pydict({"doc_id": [7], "text": ["the thing"]})
+    sent = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sent, rows.schema) as stream:
+        stream.write_batch(rows)
+    folder = Path(token_alignment.__file__).parents[2]
+    found = subprocess.run([sys.executable, "-c", ALIGN_STREAM, *FILES], cwd=folder, input=sent.getvalue().to_pybytes(), capture_output=True, check=True)
+    assert found.stdout.split() == [b"7"]
