@@ -171,3 +171,11 @@ def test_preference_pairs(spark):
     assert got[1].prompt == "<|user|>\nhi<|end|>\n" and got[1].chosen == "<|assistant|>\nyes<|end|>\n"
     [(start, length)] = got[1].rejected_spans
     assert got[1].rejected[start : start + length] == "no<|end|>\n"
+
+
+def test_a_filter_on_what_is_left_does_not_cut_texts_again(spark, capsys):
+    docs = spark.createDataFrame([(1, "abcdefgh"), (2, "xabcdefx")], "doc_id long, text string")
+    rest = repeated_text.remove_repeats(docs, span=4).where("cut.n_removed < cut.n_bytes").select("doc.doc_id", "cut.kept")
+    rest.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert {tuple(r) for r in rest.collect()} == {(1, b"gh"), (2, b"xx")}
