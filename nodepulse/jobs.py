@@ -210,19 +210,19 @@ def approx_heavy_interfaces(spark: SparkSession, base: str) -> DataFrame:
 
 def backfill_node_health(spark: SparkSession, base: str) -> DataFrame:
     rows = history.backfill_node_health(Tables(spark, base), RunConfig())
-    return pipelines.backfill_history(_warehouse(spark, "backfill-node-health"), "node_health", rows).read()
+    return pipelines.backfill_history(_warehouse(spark, "backfill-node-health"), "node_health", rows, history.NODE_HEALTH_SCHEDULE.times).read()
 
 
 def backfill_interface_traffic(spark: SparkSession, base: str) -> DataFrame:
     rows = history.backfill_interface_traffic(Tables(spark, base), RunConfig())
-    return pipelines.backfill_history(_warehouse(spark, "backfill-traffic"), "traffic", rows).read()
+    return pipelines.backfill_history(_warehouse(spark, "backfill-traffic"), "traffic", rows, history.INTERFACE_SCHEDULE.times).read()
 
 
 def history_retention_sweep(spark: SparkSession, base: str) -> DataFrame:
     """Build the node health history of the whole schedule, then drop run times over a day before its end."""
     cfg = RunConfig(as_of=history.NODE_HEALTH_SCHEDULE.last_tick)
     rows = history.backfill_node_health(Tables(spark, base), cfg)
-    table = pipelines.backfill_history(_warehouse(spark, "retention-sweep"), "node_health", rows)
+    table = pipelines.backfill_history(_warehouse(spark, "retention-sweep"), "node_health", rows, history.NODE_HEALTH_SCHEDULE.times)
     table.expire_before(pipelines.expiry_cutoff(cfg))
     return table.read()
 

@@ -119,10 +119,13 @@ def run_snapshot_job(t: Tables, cfg: RunConfig, wh: Warehouse, name: str) -> dic
         batch.unpersist()
 
 
-def backfill_history(wh: Warehouse, name: str, rows: DataFrame) -> RollingTable:
-    """Store snapshots of many run times in a job's history, each run time replacing only its own rows."""
+def backfill_history(wh: Warehouse, name: str, rows: DataFrame, runs: list[str] = ()) -> RollingTable:
+    """Store snapshots of many run times in a job's history, each run time replacing only its own rows.
+
+    Those of ``runs`` (run times) without rows are emptied.
+    """
     table = wh.history(name)
-    table.write(rows, many=True)
+    table.write(rows, runs, many=True)
     return table
 
 

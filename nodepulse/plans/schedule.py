@@ -33,8 +33,7 @@ def run_times(start: str, end: str, step_seconds: int) -> TickSpec:
 
 
 def _keys(ticks: TickSpec) -> list[tuple[str, str]]:
-    first, step = parse_local(ticks.first), _dt.timedelta(seconds=ticks.step_seconds)
-    return [run_key(first + i * step) for i in range(ticks.count)]
+    return [run_key(at) for at in ticks.times]
 
 
 def run_period(t: Tables, cfg: RunConfig, wh: Warehouse, start: str, end: str) -> DataFrame:
@@ -74,7 +73,7 @@ def _run_snapshots(t: Tables, cfg: RunConfig, wh: Warehouse, name: str, ticks: T
     cutoff = parse_local(ticks.last_tick) - _dt.timedelta(seconds=cfg.ttl_seconds)
     recent = fact.rows().where((F.col("day") >= str(cutoff.date())) & (F.col("run") >= run_key(cutoff)[1]) & (F.col("run") <= run_key(ticks.last_tick)[1]))
     kept = wh.history(name, cfg.ttl_seconds)
-    kept.write(recent, many=True)
+    kept.write(recent, [at for at in ticks.times if at >= str(cutoff)], many=True)
     kept.expire_before(cutoff)
     if name == "node_health":
         emitted = history.replay_status(fact.rows(), t.status_log, ticks, cfg.ttl_seconds)

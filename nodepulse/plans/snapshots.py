@@ -37,6 +37,8 @@ from nodepulse.schemas import (
 from nodepulse.sources.tables import Tables
 
 TICK = "ingested_at"
+# So many ticks' share of the expected rows makes up one task.
+TICKS_PER_TASK = 4
 _TRUNCATED_CPU = ("min_load", "max_load", "avg_load", "total_memory")
 _TRUNCATED_RESPONSE = ("min_response_time", "max_response_time", "avg_response_time", "percent_loss")
 
@@ -49,12 +51,16 @@ def _grid(catalog: DataFrame, keys: list[str], ticks: TickSpec) -> DataFrame:
     """Every different catalog entity once per tick.
 
     Entities are few but have many ticks, so they are dealt to all tasks before that,
-    and repeated ones are dropped while they are few.
+    and repeated ones are dropped while they are few.  The grid of many ticks is dealt
+    to more tasks by its first key and the tick; samples joined on these follow it.
     """
     entities = catalog.select(*keys)
-    if ticks.count > 1:
-        entities = entities.repartition(int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-    return entity_ticks(entities.distinct(), ticks, TICK)
+    if ticks.count == 1:
+        return entity_ticks(entities.distinct(), ticks, TICK)
+    tasks = int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grid = entity_ticks(entities.repartition(tasks, *keys).distinct(), ticks, TICK)
+    runs = ticks.count if ticks.only is None else len(ticks.only)
+    return grid.repartition(max(tasks, runs // TICKS_PER_TASK), keys[0], TICK)
 
 
 # --------------------------------------------------------------------------- node health

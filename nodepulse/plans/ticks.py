@@ -10,6 +10,7 @@ join of samples with ticks.
 
 from __future__ import annotations
 
+import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,12 +52,16 @@ class TickSpec:
             raise ValueError("last tick precedes the first")
         return int(span // self.step_seconds) + 1
 
+    @property
+    def times(self) -> list[str]:
+        """All ticks from the first to the last on the schedule."""
+        first, step = parse_local(self.first), _dt.timedelta(seconds=self.step_seconds)
+        return [(first + i * step).strftime("%Y-%m-%d %H:%M:%S") for i in range(self.count)]
+
     @property
     def last_tick(self) -> str:
         """The last tick actually on the schedule (``last`` rounded down to a step)."""
-        from datetime import timedelta
-
-        t = parse_local(self.first) + timedelta(seconds=(self.count - 1) * self.step_seconds)
+        t = parse_local(self.first) + _dt.timedelta(seconds=(self.count - 1) * self.step_seconds)
         return t.strftime("%Y-%m-%d %H:%M:%S")
 
     def tick_at(self, index: Column) -> Column:

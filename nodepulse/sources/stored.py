@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from nodepulse.functions.time import parse_local
 
 EMPTY = "_empty"
+# Rows dealt to more tasks are sorted in memory first (spark.shuffle.sort.bypassMergeThreshold).
+MOST_TASKS = 200
 
 
 def _stored(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
@@ -61,8 +63,9 @@ class PartitionedTable:
     def write(self, rows: DataFrame, emptied: list[tuple[str, ...]] = (), many: bool = False) -> None:
         """Replace the partitions of ``rows``, and those ``emptied`` for which there are none.
 
-        With ``many`` partitions, they are dealt to all tasks, one task for each;
-        otherwise a large partition is split.
+        With ``many`` partitions, they are dealt to all tasks, one task for each; the more
+        of them ``emptied`` names, the more tasks, so that none has to sort a large share
+        of the rows.  Otherwise a large partition is split.
         """
         kept = rows.select(*self.schema.fieldNames(), F.lit(False).alias(EMPTY), *[c.cast("string").alias(k) for k, c in self.keys.items()])
         if emptied:
@@ -70,7 +73,7 @@ class PartitionedTable:
             marks = self.spark.createDataFrame(list(emptied), ", ".join(f"{k} string" for k in self.keys))
             kept = kept.unionByName(marks.withColumn(EMPTY, F.lit(True)), allowMissingColumns=True)
         # Rows of a partition are brought together.  Left to itself, Spark has one task write hundreds of small files.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), min(len(emptied), MOST_TASKS))
         dealt = kept.repartition(tasks, *self.keys) if many else kept.hint("rebalance", *map(F.col, self.keys))
         dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*self.keys).parquet(self.path)
 

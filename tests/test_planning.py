@@ -14,6 +14,7 @@ from nodepulse.plans.snapshots import _grid
 from nodepulse.plans.tickets import ticket_backlog_by_age
 from nodepulse.plans.ticks import TickSpec
 from nodepulse.schemas import INPUT_SCHEMAS
+from nodepulse.sources.stored import RollingTable
 
 NAN = float("nan")
 
@@ -128,3 +129,16 @@ def test_expected_runs_of_all_entities_are_spread_over_tasks(spark):
     grid = _grid(nodes, ["node_id"], TickSpec("2026-03-02 00:00:00", "2026-03-02 02:00:00", 60))
     assert grid.count() == grid.distinct().count() == 50 * 121
     assert grid.groupBy(F.spark_partition_id()).count().count() > 1
+
+
+def test_many_runs_are_dealt_to_more_tasks_than_few(spark, tmp_path):
+    """Made-up nodes and runs; the name of a stored file holds the number of its task."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ticks = TickSpec("2026-03-02 00:00:00", "2026-03-02 02:00:00", 60)
+    grid = _grid(table(spark, "node_catalog", *({"node_id": i} for i in range(50))), ["node_id"], ticks)
+    assert grid.groupBy(F.spark_partition_id()).count().count() > tasks
+    stored = RollingTable.at(spark, str(tmp_path / "history"), grid.schema, 24 * 3600)
+    stored.write(grid, ticks.times, many=True)
+    assert stored.read().count() == 50 * 121
+    writers = stored.read().select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).distinct().count()
+    assert writers > 4 * tasks
